@@ -9,14 +9,74 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators import reports
+from creditloom.operators import dimensions as dims
+from creditloom.operators import reports, scoring
 from creditloom.operators.star import Star, recent_years, star_from_feeds
+from creditloom.plans.pipeline import GOLD_TABLES, Pipeline
+from creditloom.sources.storage import store_for_source
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
     return star_from_feeds(spark, source_dir)
 
 
+def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
+    return Pipeline(spark, store_for_source(spark, source_dir), source_dir)
+
+
+def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Build one gold table from the raw feeds in one plan, store it, read it back."""
+    _, builder, layout, order = next(t for t in GOLD_TABLES if t[0] == name)
+    pipe = _pipeline(spark, source_dir)
+    return pipe.load_gold(name, builder(_star(spark, source_dir)), layout, order)
+
+
+# --- Silver layer --------------------------------------------------------------------
+
+
+def ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer feed to ``dim_customer``, laid out by country and state."""
+    return _pipeline(spark, source_dir).load_dimension(dims.CUSTOMER)
+
+
+def ingest_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account feed to ``dim_account``."""
+    return _pipeline(spark, source_dir).load_dimension(dims.ACCOUNT)
+
+
+def ingest_investor_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investor feed to ``dim_investor_loan``, laid out by investor country and state."""
+    return _pipeline(spark, source_dir).load_dimension(dims.INVESTOR_LOAN)
+
+
+def ingest_loan_defaulters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit-history feed to ``dim_loan_defaulter``."""
+    return _pipeline(spark, source_dir).load_dimension(dims.LOAN_DEFAULTER)
+
+
+def ingest_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment feed to ``dim_payment``, laid out by payment month."""
+    return _pipeline(spark, source_dir).load_dimension(dims.PAYMENT)
+
+
+def clean_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan feed cleaned for the fact build; not stored."""
+    return _pipeline(spark, source_dir).clean_loans()
+
+
+def build_fact_loan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the five dimensions, then build ``fact_loan`` from what they stored."""
+    pipe = _pipeline(spark, source_dir)
+    for spec in dims.DIMENSIONS:
+        pipe.load_dimension(spec)
+    return pipe.load_fact()
+
+
+def dim_customer_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension under the documented age bands and key."""
+    return _pipeline(spark, source_dir).build_dimension(dims.documented_customer_spec())
+
+
 # --- Borrower campaign ---------------------------------------------------------------
 
 
@@ -56,8 +116,8 @@ def late_fees_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def borrower_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten borrower measures per state, employment length, age bracket and month."""
-    return reports.borrower_campaign(_star(spark, source_dir))
+    """Ten borrower measures per state, employment length, age bracket and month, stored."""
+    return _gold(spark, source_dir, "borrower_campaign")
 
 
 def hardship_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +133,8 @@ def premium_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def premium_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.premium_campaign(_star(spark, source_dir))
+    """Premium rows against all rows per state, age bracket and month, stored."""
+    return _gold(spark, source_dir, "premium_campaign")
 
 
 def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,3 +174,46 @@ def premium_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def premium_percentage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.premium_percentage_by_region(_star(spark, source_dir))
+
+
+# --- Scorecard -----------------------------------------------------------------------
+
+
+def payment_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.payment_points(_star(spark, source_dir))
+
+
+def default_history_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.default_history_points(_star(spark, source_dir))
+
+
+def financial_health_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.financial_health_points(_star(spark, source_dir))
+
+
+def loan_score_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan score gold table under the member linkage, stored."""
+    return _gold(spark, source_dir, "loan_score")
+
+
+def loan_score_by_loan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.loan_score_by_loan(_star(spark, source_dir))
+
+
+def customer_total_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.customer_total_score(_star(spark, source_dir))
+
+
+def loan_score_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan score gold with the documented customer key, payment cleaning and points."""
+    star = star_from_feeds(spark, source_dir, customer_spec=dims.documented_customer_spec(),
+                           payment_spec=dims.documented_payment_spec())
+    return scoring.loan_score(star, scoring.DOCUMENTED)
+
+
+def grade_distribution_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.grade_distribution_by_state(_star(spark, source_dir))
+
+
+def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.score_vs_platform_grade(_star(spark, source_dir))

@@ -1,0 +1,156 @@
+"""Bronze to silver to gold for one environment.
+
+Dimensions are written first, then the fact is built from the stored
+dimensions, then the gold tables from the stored star.  Every table is
+replaced as a whole, so rerunning any step, or the whole refresh after a
+stop, ends in the same state.  Writing each layer to storage also cuts the
+lineage: gold plans start from stored files, not from the raw feeds.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from creditloom.operators import dimensions as dims
+from creditloom.operators import reports, scoring
+from creditloom.operators.star import FACT_COLUMNS, Star, build_fact_loan
+from creditloom.sources.feeds import read_feed
+from creditloom.sources.storage import TableStore
+
+SILVER, GOLD = "silver", "gold"
+
+# Gold tables: name, builder over the star, layout columns, ordering of the read-back.
+GOLD_TABLES = (
+    ("borrower_campaign", reports.borrower_campaign, ("year_month", "state"), "year_month"),
+    ("loan_score", scoring.loan_score, (), None),
+    ("premium_campaign", reports.premium_campaign, (), "month"),
+)
+
+
+@dataclass(frozen=True)
+class Pipeline:
+    """Loads one environment's tables from one landing folder of raw feeds."""
+
+    spark: SparkSession
+    store: TableStore
+    source_dir: str
+    source_format: str = "parquet"
+    at: dt.datetime | None = None
+
+    # --- reading ---------------------------------------------------------------------
+
+    def raw(self, feed: str) -> DataFrame:
+        return read_feed(self.spark, self.source_dir, feed, self.source_format)
+
+    def read(self, layer: str, name: str, like: DataFrame) -> DataFrame:
+        """Read a stored table back with the schema and column order it was built with."""
+        return self.store.read(layer, name, columns=like.columns, schema=_schema(like))
+
+    # --- silver ----------------------------------------------------------------------
+
+    def build_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
+        return dims.build_dimension(self.raw(spec.feed), spec, self.at)
+
+    def load_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
+        """Write one dimension, replacing it, and return what reads back."""
+        df = self.build_dimension(spec)
+        self.store.overwrite(df, SILVER, spec.table, spec.partition_by)
+        return self.read(SILVER, spec.table, df)
+
+    def stored_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
+        return self.read(SILVER, spec.table, self.build_dimension(spec))
+
+    def clean_loans(self) -> DataFrame:
+        return dims.clean_loans(self.raw("loan_details"), self.at)
+
+    def load_fact(self) -> DataFrame:
+        """Build the fact from the stored dimensions and replace ``fact_loan``."""
+        loaded = {spec.table: self.stored_dimension(spec) for spec in dims.DIMENSIONS}
+        fact = build_fact_loan(
+            self.clean_loans(), loaded["dim_customer"], loaded["dim_account"],
+            loaded["dim_investor_loan"], loaded["dim_loan_defaulter"], loaded["dim_payment"])
+        self.store.overwrite(fact, SILVER, "fact_loan")
+        return self.read(SILVER, "fact_loan", fact)
+
+    def stored_star(self) -> Star:
+        d = {spec.table: self.stored_dimension(spec) for spec in dims.DIMENSIONS}
+        fact_schema = _fact_like(self)
+        fact = self.read(SILVER, "fact_loan", fact_schema)
+        return Star(d["dim_customer"], d["dim_account"], d["dim_investor_loan"],
+                    d["dim_loan_defaulter"], d["dim_payment"], fact)
+
+    # --- gold ------------------------------------------------------------------------
+
+    def load_gold(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
+                  order_by: str | None = None) -> DataFrame:
+        self.store.overwrite(df, GOLD, name, partition_by)
+        out = self.read(GOLD, name, df)
+        return out.orderBy(F.col(order_by).asc_nulls_first()) if order_by else out
+
+    # --- the daily refresh -----------------------------------------------------------
+
+    def refresh(self, resume: bool = False) -> DataFrame:
+        """Rebuild every silver and gold table; one row per table with its row count.
+
+        With ``resume``, tables already completed by an earlier attempt of the
+        same run (same ``at``) are kept; the rest are rebuilt in order.
+        """
+        if self.at is None:
+            raise ValueError("a refresh needs a fixed run timestamp")
+        written: list[tuple[str, DataFrame]] = []
+        for spec in dims.DIMENSIONS:
+            written.append((spec.table, self._step(
+                SILVER, spec.table, resume, lambda s=spec: self.load_dimension(s),
+                lambda s=spec: self.stored_dimension(s))))
+        written.append(("fact_loan", self._step(
+            SILVER, "fact_loan", resume, self.load_fact,
+            lambda: self.read(SILVER, "fact_loan", _fact_like(self)))))
+        star = self.stored_star()
+        for name, builder, layout, order in GOLD_TABLES:
+            built = builder(star)
+            written.append((name, self._step(
+                GOLD, name, resume,
+                lambda n=name, b=built, lay=layout, o=order: self.load_gold(n, b, lay, o),
+                lambda n=name, b=built: self.read(GOLD, n, b))))
+        counts = [(name, df.count()) for name, df in written]
+        return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+    def _step(self, layer, name, resume, build, stored) -> DataFrame:
+        if resume and self._completed(layer, name):
+            return stored()
+        out = build()
+        self._mark(layer, name)
+        return out
+
+    def _marker(self, layer: str, name: str) -> str:
+        stamp = self.at.strftime("%Y%m%dT%H%M%S%f") if self.at else "adhoc"
+        return self.store.path("_runs", f"{stamp}/{layer}/{name}")
+
+    def _mark(self, layer: str, name: str) -> None:
+        self.spark.createDataFrame([(layer, name)], "layer string, table string") \
+            .coalesce(1).write.mode("overwrite").json(self._marker(layer, name))
+
+    def _completed(self, layer: str, name: str) -> bool:
+        try:
+            return self.spark.read.json(self._marker(layer, name)).count() == 1
+        except AnalysisException:
+            return False
+
+
+def _schema(df: DataFrame) -> StructType:
+    return df.schema
+
+
+def _fact_like(p: Pipeline) -> DataFrame:
+    """An unevaluated fact plan, used only for its schema and column order."""
+    empty = {spec.table: p.build_dimension(spec).limit(0) for spec in dims.DIMENSIONS}
+    fact = build_fact_loan(p.clean_loans().limit(0), empty["dim_customer"], empty["dim_account"],
+                           empty["dim_investor_loan"], empty["dim_loan_defaulter"],
+                           empty["dim_payment"])
+    return fact.select(*FACT_COLUMNS)
