@@ -7,13 +7,19 @@ folder's table store and return what can be read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditloom.operators import approx, portfolio, privacy, quality, reports, risk_model, scoring
 from creditloom.operators import dimensions as dims
-from creditloom.operators import reports, scoring
+from creditloom.operators import status as status_ops
 from creditloom.operators.star import Star, recent_years, star_from_feeds
-from creditloom.plans.pipeline import GOLD_TABLES, Pipeline
-from creditloom.sources.storage import store_for_source
+from creditloom.plans.pipeline import GOLD_TABLES, Pipeline, publish_table
+from creditloom.sources.feeds import FEEDS, LOAN_BOOK_FEEDS, feed_path, read_feed
+from creditloom.sources.storage import checkpoint_dir, read_or_none, store_for_source
+from creditloom.streaming import status_stream
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -217,3 +223,253 @@ def grade_distribution_by_state(spark: SparkSession, source_dir: str) -> DataFra
 
 def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.score_vs_platform_grade(_star(spark, source_dir))
+
+
+# --- Loan book and investors ---------------------------------------------------------
+
+
+def _silver(spark: SparkSession, source_dir: str, spec: dims.DimensionSpec) -> DataFrame:
+    return _pipeline(spark, source_dir).build_dimension(spec)
+
+
+def investor_visible_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each investor sees only the loans it holds a line in."""
+    pipe = _pipeline(spark, source_dir)
+    return portfolio.investor_visible_loans(pipe.build_dimension(dims.INVESTOR_LOAN),
+                                            pipe.clean_loans())
+
+
+def investor_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    return portfolio.investor_exposure(pipe.build_dimension(dims.INVESTOR_LOAN),
+                                       pipe.clean_loans())
+
+
+def top_investors_by_funded(spark: SparkSession, source_dir: str) -> DataFrame:
+    return portfolio.top_investors_by_funded(investor_exposure(spark, source_dir))
+
+
+def monthly_issuance_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return portfolio.monthly_issuance_volume(_pipeline(spark, source_dir).clean_loans())
+
+
+def interest_by_sub_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    return portfolio.interest_by_sub_grade(pipe.clean_loans(), pipe.build_dimension(dims.ACCOUNT))
+
+
+def vintage_charge_off_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    return portfolio.vintage_charge_off_rate(pipe.clean_loans(),
+                                             pipe.build_dimension(dims.ACCOUNT))
+
+
+def repeat_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return portfolio.repeat_borrowers(_pipeline(spark, source_dir).clean_loans())
+
+
+def purpose_mix_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    return portfolio.purpose_mix_by_state(pipe.clean_loans(), pipe.build_dimension(dims.CUSTOMER))
+
+
+def hardship_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return portfolio.hardship_summary(_silver(spark, source_dir, dims.LOAN_DEFAULTER))
+
+
+def installment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    return portfolio.installment_mismatch(pipe.clean_loans(), pipe.build_dimension(dims.PAYMENT))
+
+
+def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return portfolio.state_risk_summary(reports.late_loans(star), reports.premium_by_month(star),
+                                        scoring.loan_score_by_loan(star))
+
+
+def pii_masked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with names hashed and the age dropped."""
+    return privacy.pii_masked_customers(_silver(spark, source_dir, dims.CUSTOMER))
+
+
+# --- Approximate aggregates ----------------------------------------------------------
+
+
+def approx_distinct_members_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_members_by_state(
+        read_feed(spark, source_dir, "loan_customer_data"))
+
+
+def approx_income_quantiles_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_income_quantiles_by_grade(_silver(spark, source_dir, dims.ACCOUNT))
+
+
+def heavy_hitter_investors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.heavy_hitter_investors(read_feed(spark, source_dir, "loan_investors"))
+
+
+# --- Feed and table quality ----------------------------------------------------------
+
+
+def _raw_feeds(spark: SparkSession, source_dir: str, names=tuple(FEEDS)) -> dict[str, DataFrame]:
+    return {name: read_feed(spark, source_dir, name) for name in names}
+
+
+def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_completeness(_raw_feeds(spark, source_dir))
+
+
+def duplicate_rows_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_rows(_raw_feeds(spark, source_dir))
+
+
+def feed_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _raw_feeds(spark, source_dir)
+    return quality.feed_validation(feeds, feeds["loan_details"])
+
+
+def quarantine_bad_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split cleaned loans into loadable and quarantined rows, store both, return the split."""
+    pipe = _pipeline(spark, source_dir)
+    annotated = quality.annotate_quarantine(pipe.clean_loans())
+    loadable = annotated.where(~F.col("quarantined")).drop("reason", "quarantined")
+    rejected = annotated.where(F.col("quarantined")).drop("quarantined")
+    pipe.store.overwrite(loadable, "silver", "loans_loadable")
+    pipe.store.overwrite(rejected, "silver", "loans_quarantine")
+    back_ok = pipe.store.read("silver", "loans_loadable").select(
+        "loan_id", F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason"))
+    back_bad = pipe.store.read("silver", "loans_quarantine").select(
+        "loan_id", F.lit(True).alias("quarantined"), "reason")
+    return back_ok.unionByName(back_bad)
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    d = {
+        "investor": pipe.build_dimension(dims.INVESTOR_LOAN),
+        "payment": pipe.build_dimension(dims.PAYMENT),
+        "defaulter": pipe.build_dimension(dims.LOAN_DEFAULTER),
+        "account": pipe.build_dimension(dims.ACCOUNT),
+        "customer": pipe.build_dimension(dims.CUSTOMER),
+    }
+    return quality.fact_reconciliation(pipe.clean_loans(), d)
+
+
+def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    pipe = _pipeline(spark, source_dir)
+    return quality.surrogate_key_collisions({
+        spec.table: (pipe.build_dimension(spec), spec.key_name, spec.key)
+        for spec in dims.DIMENSIONS})
+
+
+def funding_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.funding_reconciliation(read_feed(spark, source_dir, "loan_details"),
+                                          read_feed(spark, source_dir, "loan_investors"))
+
+
+def validate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks on the stored borrower campaign and loan score gold tables."""
+    campaign = _gold(spark, source_dir, "borrower_campaign")
+    score = _gold(spark, source_dir, "loan_score")
+    return quality.validate_gold(campaign, score)
+
+
+# --- Status change feed --------------------------------------------------------------
+
+
+def _status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_feed(spark, source_dir, "loan_status_updates")
+
+
+def status_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the change feed into the stored current-state table and return it."""
+    pipe = _pipeline(spark, source_dir)
+    checkpoint_dir(spark)
+    table = pipe.store.path("silver", "loan_status_current")
+    current = read_or_none(spark, table)
+    merged = status_ops.merge_current_state(current, _status_feed(spark, source_dir))
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).select(*status_ops.CURRENT_COLUMNS)
+
+
+def late_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_ops.late_updates(_status_feed(spark, source_dir))
+
+
+def loan_status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the change feed into the stored status points and versioned history."""
+    pipe = _pipeline(spark, source_dir)
+    checkpoint_dir(spark)
+    messages = _status_feed(spark, source_dir)
+    points_path = pipe.store.path("silver", "loan_status_points")
+    history_path = pipe.store.path("silver", "loan_status_history")
+    points = status_ops.merge_status_points(read_or_none(spark, points_path), messages)
+    points = points.checkpoint(eager=True)
+    history = status_ops.merge_history(read_or_none(spark, history_path), points, messages)
+    history = history.checkpoint(eager=True)
+    points.write.mode("overwrite").parquet(points_path)
+    history.write.mode("overwrite").parquet(history_path)
+    return spark.read.parquet(history_path).select(
+        "loan_id", "version", "loan_status", "valid_from", "valid_to", "is_current")
+
+
+def status_snapshot_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = status_ops.latest_status(_status_feed(spark, source_dir))
+    return status_ops.status_snapshot_drift(_pipeline(spark, source_dir).clean_loans(), current)
+
+
+def streaming_loan_status_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the change feed as a stream into the stored current-state table."""
+    pipe = _pipeline(spark, source_dir)
+    table = pipe.store.path("stream", "loan_status_latest")
+    progress = pipe.store.path("_streams", "loan_status_latest")
+    status_stream.stream_latest_status(
+        spark, feed_path(source_dir, "loan_status_updates"), table, progress)
+    return spark.read.parquet(table).select(*status_ops.CURRENT_COLUMNS)
+
+
+def daily_status_counts_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the change feed as a stream into per-day accepted and dropped counts."""
+    pipe = _pipeline(spark, source_dir)
+    base = pipe.store.path("stream", "daily_status_counts")
+    progress = pipe.store.path("_streams", "daily_status_counts")
+    status_stream.stream_daily_counts(
+        spark, feed_path(source_dir, "loan_status_updates"), base, progress)
+    return status_stream.daily_counts_table(spark, base)
+
+
+# --- Model -----------------------------------------------------------------------------
+
+
+def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on settled loans issued before 2019, save the model, score the later ones."""
+    pipe = _pipeline(spark, source_dir)
+    labelled = risk_model.labelled_loans(pipe.clean_loans(),
+                                         pipe.build_dimension(dims.ACCOUNT),
+                                         pipe.build_dimension(dims.LOAN_DEFAULTER))
+    model_path = pipe.store.path("models", "charge_off")
+    risk_model.train_charge_off_model(labelled, model_path)
+    return risk_model.score_charge_off(labelled, model_path)
+
+
+# --- Operations ------------------------------------------------------------------------
+
+
+def daily_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every silver and gold table of the environment; rows written per table."""
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    store = store_for_source(spark, source_dir)
+    return Pipeline(spark, store, source_dir, at=at).refresh()
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the three gold tables and register each under its name in the catalog."""
+    pipe = _pipeline(spark, source_dir)
+    counts = []
+    for name, *_ in GOLD_TABLES:
+        built = _gold(spark, source_dir, name)
+        table = publish_table(spark, name, pipe.store.path("gold", name), built)
+        counts.append((name, table.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

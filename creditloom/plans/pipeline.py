@@ -154,3 +154,27 @@ def _fact_like(p: Pipeline) -> DataFrame:
                            empty["dim_investor_loan"], empty["dim_loan_defaulter"],
                            empty["dim_payment"])
     return fact.select(*FACT_COLUMNS)
+
+
+def publish_table(spark: SparkSession, name: str, path: str, like: DataFrame,
+                  fmt: str = "parquet") -> DataFrame:
+    """Register the files at ``path`` as the catalog table ``name``, replacing it.
+
+    The table is external: dropping the previous registration never deletes
+    data, and the declared schema keeps folder values such as ``202001``
+    typed as they were written.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=like.schema)
+    return spark.table(name).select(*like.columns)
+
+
+def reload_with_new_columns(store: TableStore, layer: str, name: str, df: DataFrame,
+                            partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace a silver table whose feed gained columns, and read it back merged.
+
+    Readers that merge schemas see the added columns; readers that ask for
+    the older schema keep working, because Parquet binds columns by name.
+    """
+    store.overwrite(df, layer, name, partition_by)
+    return store.read(layer, name, merge_schema=True)

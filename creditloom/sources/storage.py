@@ -98,6 +98,16 @@ class TableStore:
         return spark
 
 
+def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    try:
+        df = spark.read.format(fmt).load(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
 def default_root(spark: SparkSession) -> str:
     """Storage root: ``spark.creditloom.root`` if set, else under the warehouse folder."""
     root = spark.conf.get(ROOT_CONF, None)
