@@ -89,7 +89,7 @@ class Pipeline:
 
     def load_gold(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                   order_by: str | None = None) -> DataFrame:
-        self.store.overwrite(df, GOLD, name, partition_by)
+        self.store.overwrite(df, GOLD, name, partition_by, many_small_folders=True)
         out = self.read(GOLD, name, df)
         return out.orderBy(F.col(order_by).asc_nulls_first()) if order_by else out
 

@@ -36,17 +36,28 @@ class TableStore:
         name: str,
         partition_by: tuple[str, ...] | list[str] = (),
         merge_schema: bool = False,
+        many_small_folders: bool = False,
     ) -> str:
         """Replace the whole table, optionally laid out by ``partition_by``.
 
         Partition overwrite mode is forced to ``static`` for this write, so
-        folders of values that no longer occur disappear.  Rows are rebalanced
-        on the layout columns first, so each value folder gets few, large files
-        instead of one small file per task.
+        folders of values that no longer occur disappear.  Rows are shuffled
+        on the layout columns first, so each value folder gets one file per
+        writing task instead of one per input task.  Large tables use a
+        rebalance, which lets adaptive execution split a folder that holds a
+        hot value across several tasks.  Aggregated tables with many small
+        folders (``many_small_folders``) are hash-partitioned into the
+        session's shuffle partition count instead, because adaptive
+        coalescing would otherwise write thousands of folders from one task.
         """
         path = self.path(layer, name)
         cols = list(partition_by)
-        out = df.hint("rebalance", *cols) if cols else df
+        out = df
+        if cols and many_small_folders:
+            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            out = df.repartition(n, *cols)
+        elif cols:
+            out = df.hint("rebalance", *cols)
         writer = (
             out.write.format(self.fmt)
             .mode("overwrite")
