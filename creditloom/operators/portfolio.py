@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 from creditloom.functions.cleaning import is_charged_off, issue_month
 
 
-def distinct_rows(df: DataFrame, ignore: tuple[str, ...] = ("ingestion_date",)) -> DataFrame:
-    """Distinct rows over every column except the load stamp."""
+# The load stamp and the surrogate keys, which are derived from other columns of the row.
+DERIVED = ("ingestion_date", "loan_key", "investor_loan_key", "account_key", "payment_key",
+           "loan_defaulter_key", "customer_key")
+
+
+def distinct_rows(df: DataFrame, ignore: tuple[str, ...] = DERIVED) -> DataFrame:
+    """Distinct rows over the feed columns.
+
+    The load stamp is ignored, and the surrogate keys are left out of the
+    shuffle: each is a function of columns already compared, so the result is
+    the same while 64 hex characters per key stay off the wire and no hash
+    is computed.
+    """
     return df.select(*[c for c in df.columns if c not in ignore]).distinct()
 
 
@@ -70,9 +81,9 @@ def monthly_issuance_volume(loans: DataFrame) -> DataFrame:
 
 
 def _loans_with_accounts(loans: DataFrame, accounts: DataFrame) -> DataFrame:
-    loan_rows = distinct_rows(loans, ("ingestion_date", "loan_key")).select(
+    loan_rows = distinct_rows(loans).select(
         "loan_id", "account_id", "interest", "issue_date", "loan_status")
-    account_rows = distinct_rows(accounts, ("ingestion_date", "account_key")).select(
+    account_rows = distinct_rows(accounts).select(
         "loan_id", "account_id", "grade", "sub_grade")
     return loan_rows.join(account_rows, ["loan_id", "account_id"])
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.cleaning import issue_month
 from creditloom.operators import dimensions as dims
 from creditloom.sources.feeds import read_feed
+from creditloom.sources.storage import checkpoint_dir
 
 FACT_COLUMNS = (
     "investor_loan_key", "payment_key", "loan_defaulter_key", "account_key", "customer_key",
@@ -69,6 +70,15 @@ class Star:
         return Star(self.customer, self.account, self.investor_loan, self.loan_defaulter,
                     self.payment, fact)
 
+    def with_materialized_fact(self) -> Star:
+        """The same star with the fact computed once into the shared checkpoint folder.
+
+        Used where one plan reads the fact twice (its latest issue year and
+        its rows), so the five-way join runs once instead of twice.
+        """
+        checkpoint_dir(self.fact.sparkSession)
+        return self.with_fact(self.fact.checkpoint(eager=True))
+
 
 def star_from_dimensions(
     loans: DataFrame,

@@ -26,6 +26,11 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return star_from_feeds(spark, source_dir)
 
 
+def _recent_star(spark: SparkSession, source_dir: str) -> Star:
+    """The star with its fact materialized, for queries over the two latest years."""
+    return _star(spark, source_dir).with_materialized_fact()
+
+
 def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
     return Pipeline(spark, store_for_source(spark, source_dir), source_dir)
 
@@ -151,35 +156,35 @@ def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def recent_two_years_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent_years(_star(spark, source_dir).fact, 2)
+    return recent_years(_recent_star(spark, source_dir).fact, 2)
 
 
 def top_states_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_states_on_time(_star(spark, source_dir))
+    return reports.top_states_on_time(_recent_star(spark, source_dir))
 
 
 def top_states_debt_to_income(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_states_debt_to_income(_star(spark, source_dir))
+    return reports.top_states_debt_to_income(_recent_star(spark, source_dir))
 
 
 def customers_by_employment_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customers_by_employment_length(_star(spark, source_dir))
+    return reports.customers_by_employment_length(_recent_star(spark, source_dir))
 
 
 def low_delinquency_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.low_delinquency_customers(_star(spark, source_dir))
+    return reports.low_delinquency_customers(_recent_star(spark, source_dir))
 
 
 def derogatory_percentage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.derogatory_percentage(_star(spark, source_dir))
+    return reports.derogatory_percentage(_recent_star(spark, source_dir))
 
 
 def premium_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.premium_ratio(_star(spark, source_dir))
+    return reports.premium_ratio(_recent_star(spark, source_dir))
 
 
 def premium_percentage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.premium_percentage_by_region(_star(spark, source_dir))
+    return reports.premium_percentage_by_region(_recent_star(spark, source_dir))
 
 
 # --- Scorecard -----------------------------------------------------------------------
@@ -207,7 +212,7 @@ def loan_score_by_loan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_total_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.customer_total_score(_star(spark, source_dir))
+    return scoring.customer_total_score(_recent_star(spark, source_dir))
 
 
 def loan_score_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
