@@ -74,7 +74,7 @@ SELECT c.state, CAST(sum(d.total_received_late_fee) AS BIGINT) AS total_received
 GROUP BY c.state, {MONTH}""")
 
 # The borrower campaign gold table.
-BORROWER_CAMPAIGN_GOLD_SQL = with_silver(f"""
+BORROWER_CAMPAIGN_SELECT = f"""
 SELECT c.state, a.employment_length, c.age_bracket, {MONTH} AS year_month,
        {HALF_UP_AVG_AGE} AS average_age,
        count(*) FILTER (WHERE c.premium_status = 'TRUE') AS total_premium_borrowers,
@@ -89,7 +89,8 @@ SELECT c.state, a.employment_length, c.age_bracket, {MONTH} AS year_month,
        round(sum(CAST(f.installment AS DOUBLE)), 2) AS total_debt
 {FDC} JOIN dim_account a ON a.account_key = f.account_key
 WHERE f.issue_date IS NOT NULL
-GROUP BY c.state, a.employment_length, c.age_bracket, {MONTH}""")
+GROUP BY c.state, a.employment_length, c.age_bracket, {MONTH}"""
+BORROWER_CAMPAIGN_GOLD_SQL = with_silver(BORROWER_CAMPAIGN_SELECT)
 
 # Defaulter rows of borrowers on a hardship plan.
 HARDSHIP_BORROWERS_SQL = with_silver(

@@ -4,6 +4,7 @@ An independent statement of ``creditloom.operators.scoring`` for the tests.
 Floats are compared as doubles, credit limits and weights in exact decimals.
 """
 
+from creditloom.operators.reports_sql import BORROWER_CAMPAIGN_SELECT
 from creditloom.operators.star_sql import with_silver
 
 
@@ -97,8 +98,8 @@ scored AS (SELECT *, {_SCORE} AS loan_score FROM fh)
 """
 
 
-def _stage(select: str, half_paid: int = 100) -> str:
-    return with_silver(f", {_member_stages(half_paid)}\n{select}")
+def _stage(select: str, half_paid: int = 100, documented: bool = False) -> str:
+    return with_silver(f", {_member_stages(half_paid)}\n{select}", documented)
 
 
 # First scorecard stage.
@@ -108,9 +109,34 @@ DEFAULT_HISTORY_POINTS_SQL = _stage("SELECT * FROM dh")
 # Third scorecard stage.
 FINANCIAL_HEALTH_POINTS_SQL = _stage("SELECT * FROM fh")
 # The loan score gold table, member linkage.
-LOAN_SCORE_GOLD_SQL = _stage(
-    "SELECT member_id, first_name, last_name, state, country, loan_score, "
-    f"{_grade('loan_score')} AS loan_final_grade FROM scored")
+LOAN_SCORE_SELECT = ("SELECT member_id, first_name, last_name, state, country, loan_score, "
+                     f"{_grade('loan_score')} AS loan_final_grade FROM scored")
+LOAN_SCORE_GOLD_SQL = _stage(LOAN_SCORE_SELECT)
+
+# The loan score gold table under the documented rule set.
+LOAN_SCORE_DOCUMENTED_RULES_SQL = _stage(LOAN_SCORE_SELECT, half_paid=650, documented=True)
+
+# Five named checks over the borrower campaign and loan score gold tables.
+VALIDATE_GOLD_SQL = with_silver(f""", {_member_stages(100)},
+campaign AS ({BORROWER_CAMPAIGN_SELECT}),
+score AS ({LOAN_SCORE_SELECT}),
+grain AS (
+  SELECT count(*) AS n FROM campaign
+  GROUP BY state, employment_length, age_bracket, year_month
+)
+SELECT 'campaign_grain_unique' AS check_name,
+       CAST((SELECT COALESCE(sum(n) FILTER (WHERE n > 1), 0) FROM grain) AS BIGINT) AS violations
+UNION ALL SELECT 'campaign_subcount_le_total', CAST((SELECT count(*) FROM campaign
+  WHERE total_premium_borrowers > total_borrowers OR total_late_borrowers > total_borrowers
+     OR total_home_owners > total_borrowers
+     OR total_derogatory_borrowers > total_borrowers) AS BIGINT)
+UNION ALL SELECT 'score_present',
+  CAST((SELECT count(*) FROM score WHERE loan_score IS NULL) AS BIGINT)
+UNION ALL SELECT 'score_in_range', CAST((SELECT count(*) FROM score
+  WHERE loan_score < 147.5 OR loan_score > 3112.5) AS BIGINT)
+UNION ALL SELECT 'grade_matches_score', CAST((SELECT count(*) FROM score
+  WHERE loan_score IS NOT NULL
+    AND loan_final_grade IS DISTINCT FROM ({_grade('loan_score')})) AS BIGINT)""")
 
 _BY_LOAN = f"""
 loans AS (
@@ -168,3 +194,31 @@ FROM by_loan_scored GROUP BY state, loan_final_grade""")
 SCORE_VS_PLATFORM_GRADE_SQL = _by_loan("""
 SELECT grade, loan_final_grade, count(*) AS scored_rows
 FROM by_loan_scored GROUP BY grade, loan_final_grade""")
+
+# One risk line per borrower state: late share, premium share and mean loan-linked score.
+STATE_RISK_SUMMARY_SQL = _by_loan(""",
+dated AS (
+  SELECT c.state, d.delinquency_2yrs, c.premium_status
+  FROM fact_loan f
+  JOIN dim_loan_defaulter d ON d.loan_defaulter_key = f.loan_defaulter_key
+  JOIN dim_customer c ON c.customer_key = f.customer_key
+  WHERE f.issue_date IS NOT NULL
+),
+late AS (
+  SELECT state, count(*) AS total_loans,
+         count(*) FILTER (WHERE delinquency_2yrs > 0) AS total_late_loans,
+         count(*) FILTER (WHERE premium_status = 'TRUE') AS premium_rows
+  FROM dated GROUP BY state
+),
+scores AS (
+  SELECT state, avg(CAST(loan_score AS DOUBLE)) AS average_score
+  FROM by_loan_scored GROUP BY state
+),
+states AS (SELECT state FROM late UNION SELECT state FROM scores)
+SELECT s.state, l.total_loans, l.total_late_loans,
+       l.total_late_loans / l.total_loans AS late_share,
+       l.premium_rows / l.total_loans AS premium_share,
+       sc.average_score
+FROM states s
+LEFT JOIN late l ON l.state IS NOT DISTINCT FROM s.state
+LEFT JOIN scores sc ON sc.state IS NOT DISTINCT FROM s.state""")

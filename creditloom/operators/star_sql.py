@@ -95,9 +95,23 @@ recent_fact AS (
 """
 
 
-def with_silver(select: str) -> str:
-    """A statement over the silver CTEs."""
-    return f"WITH {SILVER_CTES}\n{select}"
+# The silver CTEs under the documented rules: the customer key leaves out customer_id, and
+# every payment string cell that is exactly 'null' becomes NULL before keying.
+DOCUMENTED_SILVER_CTES = SILVER_CTES.replace(
+    "sha256(cust_id || mem_id || CAST(age AS VARCHAR) || state) AS customer_key",
+    "sha256(mem_id || CAST(age AS VARCHAR) || state) AS customer_key",
+).replace("""  FROM loan_payment
+),""", """  FROM (SELECT NULLIF(loan_id, 'null') AS loan_id, NULLIF(mem_id, 'null') AS mem_id,
+               NULLIF(latest_transaction_id, 'null') AS latest_transaction_id, funded_amnt_inv,
+               total_pymnt_rec, installment, last_pymnt_amnt, last_pymnt_d, next_pymnt_d
+        FROM loan_payment)
+),""")
+
+
+def with_silver(select: str, documented: bool = False) -> str:
+    """A statement over the silver CTEs (coded rules, or documented ones)."""
+    ctes = DOCUMENTED_SILVER_CTES if documented else SILVER_CTES
+    return f"WITH {ctes}\n{select}"
 
 
 # The loan fact, fifteen columns in fact order.

@@ -43,20 +43,34 @@ def merge_current_state(current: DataFrame | None, messages: DataFrame) -> DataF
     return latest_status(both)
 
 
-def late_updates(messages: DataFrame) -> DataFrame:
+def late_updates(messages: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Messages that arrived after a newer message of the same loan had arrived.
 
-    Per loan, ordered by arrival time: the greatest business date among the
-    messages received strictly earlier is a running maximum over a range
-    frame that ends one microsecond before the current arrival.
+    For each message, the greatest business date among the same loan's
+    messages received strictly earlier is a running maximum in arrival
+    order.  A loan may hold a large share of all messages, so no window spans
+    a whole loan: arrivals are cut into time buckets, the running maximum is
+    taken inside each (loan, bucket) and, separately, across the per-bucket
+    maxima of a loan, a table with one row per loan and bucket in which the
+    loan had traffic (bounded by the calendar, not by the message count).
     """
     once = messages.dropDuplicates(["update_id"])
     arrival = F.unix_micros(F.col("received_at"))
-    earlier = Window.partitionBy("loan_id").orderBy(arrival).rangeBetween(
-        Window.unboundedPreceding, -1)
     rows = once.select("update_id", "loan_id", "as_of_date", "received_at",
-                       F.max("as_of_date").over(earlier).alias("newer_as_of_date"))
-    return rows.where(F.col("newer_as_of_date") > F.col("as_of_date"))
+                       arrival.alias("t"),
+                       F.floor(arrival / (bucket_seconds * 1_000_000)).alias("bucket"))
+    within = Window.partitionBy("loan_id", "bucket").orderBy("t").rangeBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.withColumn("newer_in_bucket", F.max("as_of_date").over(within))
+    per_bucket = rows.groupBy("loan_id", "bucket").agg(F.max("as_of_date").alias("bucket_max"))
+    before = Window.partitionBy("loan_id").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = per_bucket.select("loan_id", "bucket",
+                                F.max("bucket_max").over(before).alias("newer_before"))
+    out = rows.join(carried, ["loan_id", "bucket"]).select(
+        "update_id", "loan_id", "as_of_date", "received_at",
+        F.greatest("newer_in_bucket", "newer_before").alias("newer_as_of_date"))
+    return out.where(F.col("newer_as_of_date") > F.col("as_of_date"))
 
 
 # --- Versioned history ----------------------------------------------------------------
@@ -76,8 +90,9 @@ def status_points(messages: DataFrame) -> DataFrame:
 def versions_from_points(points: DataFrame) -> DataFrame:
     """Collapse runs of equal status into versions with validity dates.
 
-    Windows are partitioned by loan, so each task sorts only the points of
-    its own loans.
+    Windows are partitioned by loan.  Points hold one row per loan and
+    business date, so even the busiest loan has at most one row per calendar
+    day in its window.
     """
     by_date = Window.partitionBy("loan_id").orderBy("as_of_date")
     changed = F.lag("loan_status").over(by_date)

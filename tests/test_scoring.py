@@ -124,3 +124,20 @@ def test_scores_in_range(spark, sf01):
     out = jobs.loan_score_by_loan(spark, sf01).agg(
         F.min("loan_score").alias("lo"), F.max("loan_score").alias("hi")).first()
     assert Decimal("147.5") <= out.lo <= out.hi <= Decimal("3112.5")
+
+
+EXTRA = [
+    (jobs.loan_score_documented_rules, sql.LOAN_SCORE_DOCUMENTED_RULES_SQL),
+    (jobs.validate_gold, sql.VALIDATE_GOLD_SQL),
+    (jobs.state_risk_summary, sql.STATE_RISK_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,oracle", EXTRA, ids=[s[0].__name__ for s in EXTRA])
+def test_composed_queries_match_sql(spark, sf01, job, oracle):
+    assert assert_same(job(spark, sf01), oracle, sf01, tol=1e-9) > 0
+
+
+def test_documented_scores_reach_higher_ceiling(spark, sf01):
+    out = jobs.loan_score_documented_rules(spark, sf01).agg(F.max("loan_score").alias("hi")).first()
+    assert out.hi <= Decimal("3142.5")

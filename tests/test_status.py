@@ -115,3 +115,11 @@ def test_daily_counts_batch_replay_changes_nothing(spark, sf001):
     sink(messages, 0)
     got = _sorted(status_stream.daily_counts_table(spark, base))
     assert got == _sorted(status.daily_status_counts(messages))
+
+
+def test_late_updates_independent_of_bucket_size(spark, sf01):
+    messages = read_feed(spark, sf01, "loan_status_updates")
+    coarse = _sorted(status.late_updates(messages, bucket_seconds=10**8))
+    assert _sorted(status.late_updates(messages, bucket_seconds=60)) == coarse
+    assert _sorted(status.late_updates(messages, bucket_seconds=1)) == coarse
+    assert len(coarse) > 0
