@@ -138,7 +138,7 @@ def _scored_loans(star: Star, rules: RuleSet = CODED) -> DataFrame:
         .join(star.account.select("account_key", *_ACCOUNT_INPUTS), "account_key")
         .join(star.customer.select("customer_key", *PERSON), "customer_key")
     )
-    points = rows.select(*PERSON, *BY_LOAN_KEYS, "issue_date", "grade",
+    points = rows.select(*PERSON, *BY_LOAN_KEYS, "issue_date", "grade", "loan_status",
                          *_payment_cols(rules), *_history_cols(), *_health_cols())
     return points.select("*", *_score_cols(rules))
 
@@ -171,6 +171,22 @@ def grade_distribution_by_state(star: Star, rules: RuleSet = CODED) -> DataFrame
     )
 
 
+def charge_off_rate_by_score_grade(star: Star, rules: RuleSet = CODED) -> DataFrame:
+    """Back-test of the scorecard: observed charge-off share per final grade.
+
+    Only settled loans count: charged off or defaulted (1) against fully
+    paid (0); loans still running have no outcome yet.
+    """
+    s = F.lower(F.trim(F.col("loan_status")))
+    outcome = F.when(s.isin("charged off", "default"), 1).when(s == "fully paid", 0)
+    rows = _scored_loans(star, rules).select("loan_final_grade", outcome.alias("outcome"))
+    out = rows.where(F.col("outcome").isNotNull()).groupBy("loan_final_grade").agg(
+        F.count(F.lit(1)).alias("settled_loans"),
+        F.sum("outcome").cast("bigint").alias("charged_off_loans"))
+    return out.withColumn("charge_off_rate",
+                          F.col("charged_off_loans") / F.col("settled_loans"))
+
+
 def score_vs_platform_grade(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """Platform grade of the account row against the scorecard's final grade."""
     return _scored_loans(star, rules).groupBy("grade", "loan_final_grade").agg(

@@ -148,6 +148,7 @@ loans AS (
 by_loan AS (
   SELECT c.member_id, c.first_name, c.last_name, c.state, c.country, f.payment_key,
          f.loan_defaulter_key, f.account_key, f.customer_key, f.issue_date, a.grade,
+         f.loan_status,
          {_LAST_PAID} AS last_payment_pts, {_total_paid(100)} AS total_payment_pts,
          {_HISTORY}, {_HEALTH}
   FROM loans f
@@ -222,3 +223,14 @@ SELECT s.state, l.total_loans, l.total_late_loans,
 FROM states s
 LEFT JOIN late l ON l.state IS NOT DISTINCT FROM s.state
 LEFT JOIN scores sc ON sc.state IS NOT DISTINCT FROM s.state""")
+
+# Observed charge-off share of settled loans per scorecard grade.
+CHARGE_OFF_RATE_BY_SCORE_GRADE_SQL = _by_loan("""
+SELECT loan_final_grade, count(*) AS settled_loans,
+       CAST(sum(outcome) AS BIGINT) AS charged_off_loans,
+       sum(outcome) / count(*) AS charge_off_rate
+FROM (SELECT loan_final_grade,
+             CASE WHEN lower(trim(loan_status)) IN ('charged off', 'default') THEN 1
+                  WHEN lower(trim(loan_status)) = 'fully paid' THEN 0 END AS outcome
+      FROM by_loan_scored)
+WHERE outcome IS NOT NULL GROUP BY loan_final_grade""")

@@ -38,9 +38,11 @@ def build_fact_loan(
 ) -> DataFrame:
     """One fact row per loan row and one matching row of each dimension.
 
-    The three joins keyed by (loan_id, member_id[, account_id]) come first so
-    they share one partitioning of the loans; the investor join, the one that
-    adds rows, comes after them.
+    The payment and defaulter joins share the keys (loan_id, member_id), so the
+    loans are shuffled once for both.  The investor join comes last: it is
+    the one that adds rows (about 1.8 lines per loan), so every earlier
+    shuffle moves one row per loan instead.  Inner joins make the order
+    irrelevant to the result.
     """
     fact = (
         loans
@@ -49,8 +51,8 @@ def build_fact_loan(
               ["loan_id", "member_id"])
         .join(account.select("account_key", "loan_id", "member_id", "account_id"),
               ["loan_id", "member_id", "account_id"])
-        .join(investor_loan.select("investor_loan_key", "loan_id"), "loan_id")
         .join(customer.select("customer_key", "member_id"), "member_id")
+        .join(investor_loan.select("investor_loan_key", "loan_id"), "loan_id")
     )
     return fact.select(*FACT_COLUMNS)
 

@@ -26,8 +26,8 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return star_from_feeds(spark, source_dir)
 
 
-def _recent_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star with its fact materialized, for queries over the two latest years."""
+def _reused_star(spark: SparkSession, source_dir: str) -> Star:
+    """The star with its fact computed once, for plans that read the fact more than once."""
     return _star(spark, source_dir).with_materialized_fact()
 
 
@@ -36,10 +36,11 @@ def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
 
 
 def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Build one gold table from the raw feeds in one plan, store it, read it back."""
+    """Build one gold table from the raw feeds, store it, read it back."""
     _, builder, layout, order = next(t for t in GOLD_TABLES if t[0] == name)
     pipe = _pipeline(spark, source_dir)
-    return pipe.load_gold(name, builder(_star(spark, source_dir)), layout, order)
+    star = _reused_star(spark, source_dir) if name == "loan_score" else _star(spark, source_dir)
+    return pipe.load_gold(name, builder(star), layout, order)
 
 
 # --- Silver layer --------------------------------------------------------------------
@@ -156,35 +157,35 @@ def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def recent_two_years_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent_years(_recent_star(spark, source_dir).fact, 2)
+    return recent_years(_reused_star(spark, source_dir).fact, 2)
 
 
 def top_states_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_states_on_time(_recent_star(spark, source_dir))
+    return reports.top_states_on_time(_reused_star(spark, source_dir))
 
 
 def top_states_debt_to_income(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_states_debt_to_income(_recent_star(spark, source_dir))
+    return reports.top_states_debt_to_income(_reused_star(spark, source_dir))
 
 
 def customers_by_employment_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customers_by_employment_length(_recent_star(spark, source_dir))
+    return reports.customers_by_employment_length(_reused_star(spark, source_dir))
 
 
 def low_delinquency_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.low_delinquency_customers(_recent_star(spark, source_dir))
+    return reports.low_delinquency_customers(_reused_star(spark, source_dir))
 
 
 def derogatory_percentage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.derogatory_percentage(_recent_star(spark, source_dir))
+    return reports.derogatory_percentage(_reused_star(spark, source_dir))
 
 
 def premium_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.premium_ratio(_recent_star(spark, source_dir))
+    return reports.premium_ratio(_reused_star(spark, source_dir))
 
 
 def premium_percentage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.premium_percentage_by_region(_recent_star(spark, source_dir))
+    return reports.premium_percentage_by_region(_reused_star(spark, source_dir))
 
 
 # --- Scorecard -----------------------------------------------------------------------
@@ -199,7 +200,7 @@ def default_history_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financial_health_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.financial_health_points(_star(spark, source_dir))
+    return scoring.financial_health_points(_reused_star(spark, source_dir))
 
 
 def loan_score_gold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,20 +213,25 @@ def loan_score_by_loan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_total_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.customer_total_score(_recent_star(spark, source_dir))
+    return scoring.customer_total_score(_reused_star(spark, source_dir))
 
 
 def loan_score_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loan score gold with the documented customer key, payment cleaning and points."""
     star = star_from_feeds(spark, source_dir, customer_spec=dims.documented_customer_spec(),
                            payment_spec=dims.documented_payment_spec())
-    return scoring.loan_score(star, scoring.DOCUMENTED)
+    return scoring.loan_score(star.with_materialized_fact(), scoring.DOCUMENTED)
 
 
 def grade_distribution_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.grade_distribution_by_state(_star(spark, source_dir))
 
 
+def charge_off_rate_by_score_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed charge-off share of settled loans per scorecard grade."""
+    return scoring.charge_off_rate_by_score_grade(_star(spark, source_dir))
+
+
 def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.score_vs_platform_grade(_star(spark, source_dir))
 
@@ -288,7 +294,7 @@ def installment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+    star = _reused_star(spark, source_dir)
     return portfolio.state_risk_summary(reports.late_loans(star), reports.premium_by_month(star),
                                         scoring.loan_score_by_loan(star))
 
