@@ -141,6 +141,7 @@ def hardship_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def premium_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium rows against all rows per state and issue month (the defaulter join kept)."""
     return reports.premium_by_month(_star(spark, source_dir))
 
 
@@ -150,6 +151,7 @@ def premium_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average age of premium customers per state, from the customer dimension alone."""
     return reports.premium_average_age(_star(spark, source_dir))
 
 
@@ -157,34 +159,42 @@ def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def recent_two_years_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows issued in the two latest calendar years present in the data."""
     return recent_years(_reused_star(spark, source_dir).fact, 2)
 
 
 def top_states_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the ten states with the best on-time ratio over the two latest years."""
     return reports.top_states_on_time(_reused_star(spark, source_dir))
 
 
 def top_states_debt_to_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the ten states with the lowest debt-to-income ratio, two latest years."""
     return reports.top_states_debt_to_income(_reused_star(spark, source_dir))
 
 
 def customers_by_employment_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct borrowers per known employment length over the two latest years."""
     return reports.customers_by_employment_length(_reused_star(spark, source_dir))
 
 
 def low_delinquency_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct borrowers with at most two delinquencies per state and month, two latest years."""
     return reports.low_delinquency_customers(_reused_star(spark, source_dir))
 
 
 def derogatory_percentage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of rows with derogatory records per state and month, two latest years."""
     return reports.derogatory_percentage(_reused_star(spark, source_dir))
 
 
 def premium_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct premium members over distinct members with loans in the two latest years."""
     return reports.premium_ratio(_reused_star(spark, source_dir))
 
 
 def premium_percentage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium member percentage per country and state, two latest years."""
     return reports.premium_percentage_by_region(_reused_star(spark, source_dir))
 
 
@@ -192,14 +202,17 @@ def premium_percentage_by_region(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def payment_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First scorecard stage: last-payment and total-paid points per fact row."""
     return scoring.payment_points(_star(spark, source_dir))
 
 
 def default_history_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Second scorecard stage: credit-history points per defaulter row, linked by member."""
     return scoring.default_history_points(_star(spark, source_dir))
 
 
 def financial_health_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Third scorecard stage: status, home, credit-limit and grade points."""
     return scoring.financial_health_points(_reused_star(spark, source_dir))
 
 
@@ -209,10 +222,12 @@ def loan_score_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_score_by_loan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each loan scored against its own payment, history and account rows."""
     return scoring.loan_score_by_loan(_star(spark, source_dir))
 
 
 def customer_total_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total loan score per borrower over loans of the two latest issue years."""
     return scoring.customer_total_score(_reused_star(spark, source_dir))
 
 
@@ -224,6 +239,7 @@ def loan_score_documented_rules(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def grade_distribution_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final scorecard grades per borrower state with the mean score."""
     return scoring.grade_distribution_by_state(_star(spark, source_dir))
 
 
@@ -233,6 +249,7 @@ def charge_off_rate_by_score_grade(spark: SparkSession, source_dir: str) -> Data
 
 
 def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The platform's assigned grade against the scorecard's final grade."""
     return scoring.score_vs_platform_grade(_star(spark, source_dir))
 
 
@@ -251,49 +268,59 @@ def investor_visible_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def investor_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per investor: loans, amount funded and amount in charged-off or defaulted loans."""
     pipe = _pipeline(spark, source_dir)
     return portfolio.investor_exposure(pipe.build_dimension(dims.INVESTOR_LOAN),
                                        pipe.clean_loans())
 
 
 def top_investors_by_funded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty investors with the largest amount funded."""
     return portfolio.top_investors_by_funded(investor_exposure(spark, source_dir))
 
 
 def monthly_issuance_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans issued, amount funded and mean interest rate per issue month."""
     return portfolio.monthly_issuance_volume(_pipeline(spark, source_dir).clean_loans())
 
 
 def interest_by_sub_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interest rate range and mean per assigned sub-grade."""
     pipe = _pipeline(spark, source_dir)
     return portfolio.interest_by_sub_grade(pipe.clean_loans(), pipe.build_dimension(dims.ACCOUNT))
 
 
 def vintage_charge_off_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charged-off share of loans per issue year and assigned grade."""
     pipe = _pipeline(spark, source_dir)
     return portfolio.vintage_charge_off_rate(pipe.clean_loans(),
                                              pipe.build_dimension(dims.ACCOUNT))
 
 
 def repeat_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrowers with more than one loan: count, amount and issue span."""
     return portfolio.repeat_borrowers(_pipeline(spark, source_dir).clean_loans())
 
 
 def purpose_mix_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct loans per borrower state and loan purpose."""
     pipe = _pipeline(spark, source_dir)
     return portfolio.purpose_mix_by_state(pipe.clean_loans(), pipe.build_dimension(dims.CUSTOMER))
 
 
 def hardship_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrowers on hardship plans per plan type, with mean amount and length."""
     return portfolio.hardship_summary(_silver(spark, source_dir, dims.LOAN_DEFAULTER))
 
 
 def installment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose payment-feed installment differs from their own."""
     pipe = _pipeline(spark, source_dir)
     return portfolio.installment_mismatch(pipe.clean_loans(), pipe.build_dimension(dims.PAYMENT))
 
 
 def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One risk line per state: late share, premium share and mean loan score."""
     star = _reused_star(spark, source_dir)
     return portfolio.state_risk_summary(reports.late_loans(star), reports.premium_by_month(star),
                                         scoring.loan_score_by_loan(star))
@@ -308,15 +335,18 @@ def pii_masked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_members_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct borrowers per state, within 5%."""
     return approx.approx_distinct_members_by_state(
         read_feed(spark, source_dir, "loan_customer_data"))
 
 
 def approx_income_quantiles_by_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile income per assigned grade."""
     return approx.approx_income_quantiles_by_grade(_silver(spark, source_dir, dims.ACCOUNT))
 
 
 def heavy_hitter_investors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investors holding at least one percent of all investor lines."""
     return approx.heavy_hitter_investors(read_feed(spark, source_dir, "loan_investors"))
 
 
@@ -328,14 +358,17 @@ def _raw_feeds(spark: SparkSession, source_dir: str, names=tuple(FEEDS)) -> dict
 
 
 def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw feed and column: values present and missing."""
     return quality.column_completeness(_raw_feeds(spark, source_dir))
 
 
 def duplicate_rows_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows in each raw feed, as delivered."""
     return quality.duplicate_rows(_raw_feeds(spark, source_dir))
 
 
 def feed_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing ids, repeated rows, repeated ids and unknown loans per raw feed."""
     feeds = _raw_feeds(spark, source_dir)
     return quality.feed_validation(feeds, feeds["loan_details"])
 
@@ -356,6 +389,7 @@ def quarantine_bad_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans that never reach the fact, with the feed that lacks the match."""
     pipe = _pipeline(spark, source_dir)
     d = {
         "investor": pipe.build_dimension(dims.INVESTOR_LOAN),
@@ -368,6 +402,7 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values shared by different natural-id tuples."""
     pipe = _pipeline(spark, source_dir)
     return quality.surrogate_key_collisions({
         spec.table: (pipe.build_dimension(spec), spec.key_name, spec.key)
@@ -375,6 +410,7 @@ def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def funding_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose investor shares do not add up to the funded amount."""
     return quality.funding_reconciliation(read_feed(spark, source_dir, "loan_details"),
                                           read_feed(spark, source_dir, "loan_investors"))
 
@@ -390,6 +426,7 @@ def validate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan status change feed of a landing folder."""
     return read_feed(spark, source_dir, "loan_status_updates")
 
 
@@ -406,6 +443,7 @@ def status_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status messages that arrived after a newer message of the same loan."""
     return status_ops.late_updates(_status_feed(spark, source_dir))
 
 
@@ -427,6 +465,7 @@ def loan_status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_snapshot_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose feed status disagrees with the change feed's latest status."""
     current = status_ops.latest_status(_status_feed(spark, source_dir))
     return status_ops.status_snapshot_drift(_pipeline(spark, source_dir).clean_loans(), current)
 
