@@ -16,6 +16,11 @@ from pyspark.sql.types import StringType
 SENTINEL = "null"
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Expand abbreviated names; columns keep their order and unnamed ones their names."""
+    return df.withColumnsRenamed(mapping)
+
+
 def nullify_sentinel(c: Column, token: str = SENTINEL) -> Column:
     """A whole cell equal to ``token`` (case-sensitive) becomes NULL."""
     return F.nullif(c, F.lit(token))

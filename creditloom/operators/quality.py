@@ -75,33 +75,38 @@ def feed_validation(tables: dict[str, DataFrame], loans_raw: DataFrame,
                     loan_table: str = "loan_details") -> DataFrame:
     """Missing ids, repeated rows, repeated ids and unknown loans, per feed.
 
-    Unknown loans are found with an anti join of each feed's distinct loan
-    ids against the loan feed's distinct ids, so each side shuffles at most
-    one row per loan id and task.
+    Each feed is grouped once on all its columns; the first three rules are
+    read from those groups.  Unknown loans of every feed are found with one
+    anti join: the distinct (feed, loan_id) pairs of all feeds against the
+    loan feed's distinct ids, so each side shuffles at most one row per loan
+    id and task, however many feeds there are.
     """
-    known = loans_raw.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
+    spark = loans_raw.sparkSession
     frames = []
     for name, df in tables.items():
-        first = df.columns[0]
-        groups = _row_groups(df)
-        stats = groups.agg(
-            F.coalesce(F.sum(F.when(F.col(f"`{first}`").isNull(), F.col("__copies"))),
-                       F.lit(0)).alias("null_first_column"),
+        first = F.col(f"`{df.columns[0]}`")
+        stats = _row_groups(df).agg(
+            F.coalesce(F.sum(F.when(first.isNull(), F.col("__copies"))), F.lit(0))
+            .alias("null_first_column"),
             F.coalesce(F.sum("__copies") - F.count(F.lit(1)), F.lit(0)).alias("repeated_rows"),
-            (F.count(f"`{first}`") - F.count_distinct(f"`{first}`"))
-            .alias("repeated_first_column"),
+            (F.count(first) - F.count_distinct(first)).alias("repeated_first_column"),
         )
-        if "loan_id" in df.columns and name != loan_table:
-            ids = df.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
-            unknown = ids.join(known, "loan_id", "left_anti").select(F.count(F.lit(1))).scalar()
-            stats = stats.withColumn("unknown_loan", unknown)
-        else:
-            stats = stats.withColumn("unknown_loan", F.lit(0).cast("bigint"))
         frames.append(stats.select(
             F.lit(name).alias("table_name"),
             F.inline(F.array(*[F.struct(F.lit(r).alias("rule"),
                                         F.col(r).cast("bigint").alias("violations"))
-                               for r in FEED_RULES]))))
+                               for r in FEED_RULES[:3]]))))
+    with_loans = [name for name, df in tables.items()
+                  if "loan_id" in df.columns and name != loan_table]
+    known = loans_raw.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
+    unknown = _union(
+        tables[name].select(F.lit(name).alias("table_name"), "loan_id") for name in with_loans
+    ).where(F.col("loan_id").isNotNull()).distinct().join(known, "loan_id", "left_anti") \
+        .groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame([(name,) for name in tables], "table_name string")
+    frames.append(names.join(unknown, "table_name", "left").select(
+        "table_name", F.lit("unknown_loan").alias("rule"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations")))
     return _union(frames)
 
 

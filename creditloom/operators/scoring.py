@@ -118,8 +118,17 @@ def financial_health_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     return rows.select(*_HISTORY_OUTPUT, *_health_cols())
 
 
-def loan_score(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    """The loan score gold table under the member linkage."""
+def loan_score(star: Star, rules: RuleSet = CODED, linkage: str = "member") -> DataFrame:
+    """The loan score gold table: person columns, score and final grade.
+
+    ``linkage="member"`` (the default) links the scoring stages by member and
+    multiplies rows for repeat borrowers; ``linkage="loan"`` scores each loan
+    against its own rows.
+    """
+    if linkage == "loan":
+        return loan_score_by_loan(star, rules).select(*PERSON, "loan_score", "loan_final_grade")
+    if linkage != "member":
+        raise ValueError(f"unknown linkage {linkage!r}; use 'member' or 'loan'")
     return financial_health_points(star, rules).select(*PERSON, *_score_cols(rules))
 
 

@@ -152,6 +152,27 @@ def star_rows(
     return rows
 
 
+# View names under which the star is exposed to SQL; two dimensions get shorter names.
+VIEW_NAMES = {
+    "customer": "dim_customer",
+    "account": "dim_account",
+    "investor_loan": "dim_investor",
+    "loan_defaulter": "dim_defaulter",
+    "payment": "dim_payment",
+    "fact": "fact_loan",
+}
+
+
+def star_views(star: Star) -> dict[str, DataFrame]:
+    """Register the six star tables as temporary views for ``spark.sql`` users."""
+    views = {}
+    for attr, view in VIEW_NAMES.items():
+        df = getattr(star, attr)
+        df.createOrReplaceTempView(view)
+        views[view] = df
+    return views
+
+
 def latest_issue_year(fact: DataFrame) -> Column:
     """The greatest issue year in the fact, as a scalar subquery column."""
     return fact.select(F.max(F.year("issue_date"))).scalar()

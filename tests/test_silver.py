@@ -170,3 +170,30 @@ def test_risk_model_beats_chance(spark, sf01):
     auc = BinaryClassificationEvaluator(rawPredictionCol="default_probability",
                                         labelCol="label").evaluate(joined)
     assert auc >= 0.62, auc
+
+
+def test_rename_and_views(spark, sf001):
+    from creditloom.operators.star import star_from_feeds, star_views
+
+    raw = spark.createDataFrame([("C1", "M1")], "cust_id string, mem_id string")
+    assert cleaning.rename_columns(raw, {"mem_id": "member_id"}).columns == ["cust_id",
+                                                                             "member_id"]
+    views = star_views(star_from_feeds(spark, sf001))
+    assert set(views) == {"dim_customer", "dim_account", "dim_investor", "dim_defaulter",
+                          "dim_payment", "fact_loan"}
+    n = spark.sql("SELECT count(*) FROM fact_loan f JOIN dim_defaulter d "
+                  "ON d.loan_defaulter_key = f.loan_defaulter_key").first()[0]
+    assert n > 0
+
+
+def test_loan_linkage_score_has_one_row_per_scored_loan(spark, sf001):
+    from creditloom.operators import scoring
+    from creditloom.operators.star import star_from_feeds
+
+    star = star_from_feeds(spark, sf001)
+    by_loan = scoring.loan_score(star, linkage="loan")
+    assert by_loan.columns == ["member_id", "first_name", "last_name", "state", "country",
+                               "loan_score", "loan_final_grade"]
+    assert by_loan.count() == scoring.loan_score_by_loan(star).count()
+    with pytest.raises(ValueError):
+        scoring.loan_score(star, linkage="account")
