@@ -197,3 +197,16 @@ def test_loan_linkage_score_has_one_row_per_scored_loan(spark, sf001):
     assert by_loan.count() == scoring.loan_score_by_loan(star).count()
     with pytest.raises(ValueError):
         scoring.loan_score(star, linkage="account")
+
+
+def test_csv_feeds_to_gold_match_parquet_feeds(spark, sf001):
+    from creditloom.sources.feeds import LOAN_BOOK_FEEDS, read_feed
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name in LOAN_BOOK_FEEDS:
+        (read_feed(spark, sf001, name).coalesce(1).write.option("header", True)
+         .csv(f"{landing}/{name}.csv"))
+    at = dt.datetime(2021, 3, 31, 6, 0, 0)
+    from_csv = Pipeline(spark, TableStore(tempfile.mkdtemp()), landing, "csv", at).refresh()
+    from_parquet = Pipeline(spark, TableStore(tempfile.mkdtemp()), sf001, at=at).refresh()
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
