@@ -17,7 +17,7 @@ from creditloom.operators import dimensions as dims
 from creditloom.operators import status as status_ops
 from creditloom.operators.star import Star, recent_years, star_from_feeds
 from creditloom.plans.pipeline import GOLD_TABLES, Pipeline, publish_table
-from creditloom.sources.feeds import FEEDS, LOAN_BOOK_FEEDS, feed_path, read_feed
+from creditloom.sources.feeds import FEEDS, feed_path, read_feed
 from creditloom.sources.storage import checkpoint_dir, read_or_none, store_for_source
 from creditloom.streaming import status_stream
 
