@@ -111,6 +111,21 @@ def versions_from_points(points: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def status_transitions(points: DataFrame) -> DataFrame:
+    """How often a loan's status changed from one value to another (roll rates).
+
+    Each change between consecutive kept messages of a loan is one
+    transition, so these are the version-to-version steps of the history.
+    """
+    by_date = Window.partitionBy("loan_id").orderBy("as_of_date")
+    steps = points.select("loan_id", F.lag("loan_status").over(by_date).alias("from_status"),
+                          F.col("loan_status").alias("to_status"))
+    changed = steps.where(F.col("from_status").isNotNull()
+                          & (F.col("from_status") != F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("loan_id").alias("loans"))
+
+
 def merge_status_points(stored: DataFrame | None, messages: DataFrame) -> DataFrame:
     """Add new messages to the stored per-date points; the later arrival wins a date."""
     incoming = status_points(messages)

@@ -72,3 +72,14 @@ FROM (SELECT DISTINCT loan_id, loan_status AS feed_status FROM clean_loans
       WHERE loan_id IS NOT NULL) f
 JOIN latest l ON l.loan_id = f.loan_id
 WHERE lower(trim(f.feed_status)) IS DISTINCT FROM lower(trim(l.loan_status))""")
+
+# Changes of status between consecutive versions, per pair of statuses.
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH history AS ({LOAN_STATUS_HISTORY_SCD2_SQL}),
+steps AS (
+  SELECT loan_id, lag(loan_status) OVER (PARTITION BY loan_id ORDER BY version) AS from_status,
+         loan_status AS to_status
+  FROM history
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT loan_id) AS loans
+FROM steps WHERE from_status IS NOT NULL GROUP BY from_status, to_status"""

@@ -464,6 +464,11 @@ def loan_status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
         "loan_id", "version", "loan_status", "valid_from", "valid_to", "is_current")
 
 
+def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often loans moved from one status to another in the change feed."""
+    return status_ops.status_transitions(status_ops.status_points(_status_feed(spark, source_dir)))
+
+
 def status_snapshot_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans whose feed status disagrees with the change feed's latest status."""
     current = status_ops.latest_status(_status_feed(spark, source_dir))

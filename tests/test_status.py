@@ -22,6 +22,7 @@ CASES = [
     (jobs.status_snapshot_drift, sql.STATUS_SNAPSHOT_DRIFT_SQL),
     (jobs.daily_status_counts_streaming, sql.DAILY_STATUS_COUNTS_SQL),
     (jobs.streaming_loan_status_latest, sql.STATUS_UPDATES_UPSERT_SQL),
+    (jobs.status_transition_counts, sql.STATUS_TRANSITION_COUNTS_SQL),
 ]
 
 
