@@ -16,7 +16,7 @@ from creditloom.operators import approx, portfolio, privacy, quality, reports, r
 from creditloom.operators import dimensions as dims
 from creditloom.operators import status as status_ops
 from creditloom.operators.star import Star, recent_years, star_from_feeds
-from creditloom.plans.pipeline import GOLD_TABLES, Pipeline, publish_table
+from creditloom.plans.loader import GOLD_TABLES, LayerLoader, publish_table
 from creditloom.sources.feeds import FEEDS, feed_path, read_feed
 from creditloom.sources.storage import checkpoint_dir, read_or_none, store_for_source
 from creditloom.streaming import status_stream
@@ -31,16 +31,16 @@ def _reused_star(spark: SparkSession, source_dir: str) -> Star:
     return _star(spark, source_dir).with_materialized_fact()
 
 
-def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    return Pipeline(spark, store_for_source(spark, source_dir), source_dir)
+def _loader(spark: SparkSession, source_dir: str) -> LayerLoader:
+    return LayerLoader(spark, store_for_source(spark, source_dir), source_dir)
 
 
 def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one gold table from the raw feeds, store it, read it back."""
     _, builder, layout, order = next(t for t in GOLD_TABLES if t[0] == name)
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     star = _reused_star(spark, source_dir) if name == "loan_score" else _star(spark, source_dir)
-    return pipe.load_gold(name, builder(star), layout, order)
+    return loader.load_gold(name, builder(star), layout, order)
 
 
 # --- Silver layer --------------------------------------------------------------------
@@ -48,45 +48,45 @@ def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer feed to ``dim_customer``, laid out by country and state."""
-    return _pipeline(spark, source_dir).load_dimension(dims.CUSTOMER)
+    return _loader(spark, source_dir).load_dimension(dims.CUSTOMER)
 
 
 def ingest_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account feed to ``dim_account``."""
-    return _pipeline(spark, source_dir).load_dimension(dims.ACCOUNT)
+    return _loader(spark, source_dir).load_dimension(dims.ACCOUNT)
 
 
 def ingest_investor_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investor feed to ``dim_investor_loan``, laid out by investor country and state."""
-    return _pipeline(spark, source_dir).load_dimension(dims.INVESTOR_LOAN)
+    return _loader(spark, source_dir).load_dimension(dims.INVESTOR_LOAN)
 
 
 def ingest_loan_defaulters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit-history feed to ``dim_loan_defaulter``."""
-    return _pipeline(spark, source_dir).load_dimension(dims.LOAN_DEFAULTER)
+    return _loader(spark, source_dir).load_dimension(dims.LOAN_DEFAULTER)
 
 
 def ingest_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment feed to ``dim_payment``, laid out by payment month."""
-    return _pipeline(spark, source_dir).load_dimension(dims.PAYMENT)
+    return _loader(spark, source_dir).load_dimension(dims.PAYMENT)
 
 
 def clean_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loan feed cleaned for the fact build; not stored."""
-    return _pipeline(spark, source_dir).clean_loans()
+    return _loader(spark, source_dir).clean_loans()
 
 
 def build_fact_loan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the five dimensions, then build ``fact_loan`` from what they stored."""
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     for spec in dims.DIMENSIONS:
-        pipe.load_dimension(spec)
-    return pipe.load_fact()
+        loader.load_dimension(spec)
+    return loader.load_fact()
 
 
 def dim_customer_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension under the documented age bands and key."""
-    return _pipeline(spark, source_dir).build_dimension(dims.documented_customer_spec())
+    return _loader(spark, source_dir).build_dimension(dims.documented_customer_spec())
 
 
 # --- Borrower campaign ---------------------------------------------------------------
@@ -257,21 +257,21 @@ def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, source_dir: str, spec: dims.DimensionSpec) -> DataFrame:
-    return _pipeline(spark, source_dir).build_dimension(spec)
+    return _loader(spark, source_dir).build_dimension(spec)
 
 
 def investor_visible_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each investor sees only the loans it holds a line in."""
-    pipe = _pipeline(spark, source_dir)
-    return portfolio.investor_visible_loans(pipe.build_dimension(dims.INVESTOR_LOAN),
-                                            pipe.clean_loans())
+    loader = _loader(spark, source_dir)
+    return portfolio.investor_visible_loans(loader.build_dimension(dims.INVESTOR_LOAN),
+                                            loader.clean_loans())
 
 
 def investor_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per investor: loans, amount funded and amount in charged-off or defaulted loans."""
-    pipe = _pipeline(spark, source_dir)
-    return portfolio.investor_exposure(pipe.build_dimension(dims.INVESTOR_LOAN),
-                                       pipe.clean_loans())
+    loader = _loader(spark, source_dir)
+    return portfolio.investor_exposure(loader.build_dimension(dims.INVESTOR_LOAN),
+                                       loader.clean_loans())
 
 
 def top_investors_by_funded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,31 +281,31 @@ def top_investors_by_funded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_issuance_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans issued, amount funded and mean interest rate per issue month."""
-    return portfolio.monthly_issuance_volume(_pipeline(spark, source_dir).clean_loans())
+    return portfolio.monthly_issuance_volume(_loader(spark, source_dir).clean_loans())
 
 
 def interest_by_sub_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interest rate range and mean per assigned sub-grade."""
-    pipe = _pipeline(spark, source_dir)
-    return portfolio.interest_by_sub_grade(pipe.clean_loans(), pipe.build_dimension(dims.ACCOUNT))
+    loader = _loader(spark, source_dir)
+    return portfolio.interest_by_sub_grade(loader.clean_loans(), loader.build_dimension(dims.ACCOUNT))
 
 
 def vintage_charge_off_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Charged-off share of loans per issue year and assigned grade."""
-    pipe = _pipeline(spark, source_dir)
-    return portfolio.vintage_charge_off_rate(pipe.clean_loans(),
-                                             pipe.build_dimension(dims.ACCOUNT))
+    loader = _loader(spark, source_dir)
+    return portfolio.vintage_charge_off_rate(loader.clean_loans(),
+                                             loader.build_dimension(dims.ACCOUNT))
 
 
 def repeat_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Borrowers with more than one loan: count, amount and issue span."""
-    return portfolio.repeat_borrowers(_pipeline(spark, source_dir).clean_loans())
+    return portfolio.repeat_borrowers(_loader(spark, source_dir).clean_loans())
 
 
 def purpose_mix_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct loans per borrower state and loan purpose."""
-    pipe = _pipeline(spark, source_dir)
-    return portfolio.purpose_mix_by_state(pipe.clean_loans(), pipe.build_dimension(dims.CUSTOMER))
+    loader = _loader(spark, source_dir)
+    return portfolio.purpose_mix_by_state(loader.clean_loans(), loader.build_dimension(dims.CUSTOMER))
 
 
 def hardship_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,8 +315,8 @@ def hardship_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def installment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans whose payment-feed installment differs from their own."""
-    pipe = _pipeline(spark, source_dir)
-    return portfolio.installment_mismatch(pipe.clean_loans(), pipe.build_dimension(dims.PAYMENT))
+    loader = _loader(spark, source_dir)
+    return portfolio.installment_mismatch(loader.clean_loans(), loader.build_dimension(dims.PAYMENT))
 
 
 def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,37 +375,37 @@ def feed_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_bad_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split cleaned loans into loadable and quarantined rows, store both, return the split."""
-    pipe = _pipeline(spark, source_dir)
-    annotated = quality.annotate_quarantine(pipe.clean_loans())
+    loader = _loader(spark, source_dir)
+    annotated = quality.annotate_quarantine(loader.clean_loans())
     loadable = annotated.where(~F.col("quarantined")).drop("reason", "quarantined")
     rejected = annotated.where(F.col("quarantined")).drop("quarantined")
-    pipe.store.overwrite(loadable, "silver", "loans_loadable")
-    pipe.store.overwrite(rejected, "silver", "loans_quarantine")
-    back_ok = pipe.store.read("silver", "loans_loadable").select(
+    loader.store.overwrite(loadable, "silver", "loans_loadable")
+    loader.store.overwrite(rejected, "silver", "loans_quarantine")
+    back_ok = loader.store.read("silver", "loans_loadable").select(
         "loan_id", F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason"))
-    back_bad = pipe.store.read("silver", "loans_quarantine").select(
+    back_bad = loader.store.read("silver", "loans_quarantine").select(
         "loan_id", F.lit(True).alias("quarantined"), "reason")
     return back_ok.unionByName(back_bad)
 
 
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans that never reach the fact, with the feed that lacks the match."""
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     d = {
-        "investor": pipe.build_dimension(dims.INVESTOR_LOAN),
-        "payment": pipe.build_dimension(dims.PAYMENT),
-        "defaulter": pipe.build_dimension(dims.LOAN_DEFAULTER),
-        "account": pipe.build_dimension(dims.ACCOUNT),
-        "customer": pipe.build_dimension(dims.CUSTOMER),
+        "investor": loader.build_dimension(dims.INVESTOR_LOAN),
+        "payment": loader.build_dimension(dims.PAYMENT),
+        "defaulter": loader.build_dimension(dims.LOAN_DEFAULTER),
+        "account": loader.build_dimension(dims.ACCOUNT),
+        "customer": loader.build_dimension(dims.CUSTOMER),
     }
-    return quality.fact_reconciliation(pipe.clean_loans(), d)
+    return quality.fact_reconciliation(loader.clean_loans(), d)
 
 
 def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key values shared by different natural-id tuples."""
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     return quality.surrogate_key_collisions({
-        spec.table: (pipe.build_dimension(spec), spec.key_name, spec.key)
+        spec.table: (loader.build_dimension(spec), spec.key_name, spec.key)
         for spec in dims.DIMENSIONS})
 
 
@@ -432,9 +432,9 @@ def _status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the change feed into the stored current-state table and return it."""
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     checkpoint_dir(spark)
-    table = pipe.store.path("silver", "loan_status_current")
+    table = loader.store.path("silver", "loan_status_current")
     current = read_or_none(spark, table)
     merged = status_ops.merge_current_state(current, _status_feed(spark, source_dir))
     merged = merged.checkpoint(eager=True)
@@ -449,11 +449,11 @@ def late_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loan_status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the change feed into the stored status points and versioned history."""
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     checkpoint_dir(spark)
     messages = _status_feed(spark, source_dir)
-    points_path = pipe.store.path("silver", "loan_status_points")
-    history_path = pipe.store.path("silver", "loan_status_history")
+    points_path = loader.store.path("silver", "loan_status_points")
+    history_path = loader.store.path("silver", "loan_status_history")
     points = status_ops.merge_status_points(read_or_none(spark, points_path), messages)
     points = points.checkpoint(eager=True)
     history = status_ops.merge_history(read_or_none(spark, history_path), points, messages)
@@ -472,14 +472,14 @@ def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_snapshot_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans whose feed status disagrees with the change feed's latest status."""
     current = status_ops.latest_status(_status_feed(spark, source_dir))
-    return status_ops.status_snapshot_drift(_pipeline(spark, source_dir).clean_loans(), current)
+    return status_ops.status_snapshot_drift(_loader(spark, source_dir).clean_loans(), current)
 
 
 def streaming_loan_status_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consume the change feed as a stream into the stored current-state table."""
-    pipe = _pipeline(spark, source_dir)
-    table = pipe.store.path("stream", "loan_status_latest")
-    progress = pipe.store.path("_streams", "loan_status_latest")
+    loader = _loader(spark, source_dir)
+    table = loader.store.path("stream", "loan_status_latest")
+    progress = loader.store.path("_streams", "loan_status_latest")
     status_stream.stream_latest_status(
         spark, feed_path(source_dir, "loan_status_updates"), table, progress)
     return spark.read.parquet(table).select(*status_ops.CURRENT_COLUMNS)
@@ -487,9 +487,9 @@ def streaming_loan_status_latest(spark: SparkSession, source_dir: str) -> DataFr
 
 def daily_status_counts_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consume the change feed as a stream into per-day accepted and dropped counts."""
-    pipe = _pipeline(spark, source_dir)
-    base = pipe.store.path("stream", "daily_status_counts")
-    progress = pipe.store.path("_streams", "daily_status_counts")
+    loader = _loader(spark, source_dir)
+    base = loader.store.path("stream", "daily_status_counts")
+    progress = loader.store.path("_streams", "daily_status_counts")
     status_stream.stream_daily_counts(
         spark, feed_path(source_dir, "loan_status_updates"), base, progress)
     return status_stream.daily_counts_table(spark, base)
@@ -500,11 +500,11 @@ def daily_status_counts_streaming(spark: SparkSession, source_dir: str) -> DataF
 
 def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on settled loans issued before 2019, save the model, score the later ones."""
-    pipe = _pipeline(spark, source_dir)
-    labelled = risk_model.labelled_loans(pipe.clean_loans(),
-                                         pipe.build_dimension(dims.ACCOUNT),
-                                         pipe.build_dimension(dims.LOAN_DEFAULTER))
-    model_path = pipe.store.path("models", "charge_off")
+    loader = _loader(spark, source_dir)
+    labelled = risk_model.labelled_loans(loader.clean_loans(),
+                                         loader.build_dimension(dims.ACCOUNT),
+                                         loader.build_dimension(dims.LOAN_DEFAULTER))
+    model_path = loader.store.path("models", "charge_off")
     risk_model.train_charge_off_model(labelled, model_path)
     return risk_model.score_charge_off(labelled, model_path)
 
@@ -516,15 +516,15 @@ def daily_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every silver and gold table of the environment; rows written per table."""
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     store = store_for_source(spark, source_dir)
-    return Pipeline(spark, store, source_dir, at=at).refresh()
+    return LayerLoader(spark, store, source_dir, at=at).refresh()
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the three gold tables and register each under its name in the catalog."""
-    pipe = _pipeline(spark, source_dir)
+    loader = _loader(spark, source_dir)
     counts = []
     for name, *_ in GOLD_TABLES:
         built = _gold(spark, source_dir, name)
-        table = publish_table(spark, name, pipe.store.path("gold", name), built)
+        table = publish_table(spark, name, loader.store.path("gold", name), built)
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

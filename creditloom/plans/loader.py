@@ -1,4 +1,4 @@
-"""Bronze to silver to gold for one environment.
+"""Layer loads: bronze to silver to gold for one environment.
 
 Dimensions are written first, then the fact is built from the stored
 dimensions, then the gold tables from the stored star.  Every table is
@@ -34,7 +34,7 @@ GOLD_TABLES = (
 
 
 @dataclass(frozen=True)
-class Pipeline:
+class LayerLoader:
     """Loads one environment's tables from one landing folder of raw feeds."""
 
     spark: SparkSession
@@ -147,7 +147,7 @@ def _schema(df: DataFrame) -> StructType:
     return df.schema
 
 
-def _fact_like(p: Pipeline) -> DataFrame:
+def _fact_like(p: LayerLoader) -> DataFrame:
     """An unevaluated fact plan, used only for its schema and column order."""
     empty = {spec.table: p.build_dimension(spec).limit(0) for spec in dims.DIMENSIONS}
     fact = build_fact_loan(p.clean_loans().limit(0), empty["dim_customer"], empty["dim_account"],

@@ -12,7 +12,7 @@ from creditloom.functions import cleaning
 from creditloom.operators import dimensions as dims
 from creditloom.operators import risk_model, star_sql
 from creditloom.plans import jobs
-from creditloom.plans.pipeline import Pipeline, publish_table
+from creditloom.plans.loader import LayerLoader, publish_table
 from creditloom.sources.feeds import FEEDS, read_csv_feed
 from creditloom.sources.storage import TableStore
 from tests.oracle import assert_same
@@ -83,15 +83,15 @@ def test_silver_matches_sql(spark, odd, job, select):
 
 
 def test_dimensions_keep_row_counts(spark, sf01):
-    pipe = Pipeline(spark, TableStore(tempfile.mkdtemp()), sf01)
+    loader = LayerLoader(spark, TableStore(tempfile.mkdtemp()), sf01)
     for spec in dims.DIMENSIONS:
-        assert pipe.build_dimension(spec).count() == pipe.raw(spec.feed).count()
+        assert loader.build_dimension(spec).count() == loader.raw(spec.feed).count()
 
 
 def test_dimension_build_does_not_shuffle(spark, sf01):
-    pipe = Pipeline(spark, TableStore(tempfile.mkdtemp()), sf01)
+    loader = LayerLoader(spark, TableStore(tempfile.mkdtemp()), sf01)
     for spec in (*dims.DIMENSIONS, dims.LOAN):
-        plan = pipe.build_dimension(spec)._jdf.queryExecution().executedPlan().toString()
+        plan = loader.build_dimension(spec)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
@@ -130,9 +130,9 @@ def test_csv_feed_binds_by_position(spark, scratch_dir):
 def test_daily_refresh_twice_and_resume(spark, sf001):
     store = TableStore(tempfile.mkdtemp(prefix="refresh-"))
     at = dt.datetime(2021, 3, 31, 6, 0, 0)
-    first = {r.table_name: r.row_count for r in Pipeline(spark, store, sf001, at=at).refresh()
+    first = {r.table_name: r.row_count for r in LayerLoader(spark, store, sf001, at=at).refresh()
              .collect()}
-    again = {r.table_name: r.row_count for r in Pipeline(spark, store, sf001, at=at)
+    again = {r.table_name: r.row_count for r in LayerLoader(spark, store, sf001, at=at)
              .refresh(resume=True).collect()}
     assert first == again
     assert set(first) == {"dim_customer", "dim_account", "dim_investor_loan",
@@ -146,9 +146,9 @@ def test_daily_refresh_twice_and_resume(spark, sf001):
 
 def test_publish_reads_back_by_name(spark, sf001):
     store = TableStore(tempfile.mkdtemp(prefix="publish-"))
-    pipe = Pipeline(spark, store, sf001)
+    loader = LayerLoader(spark, store, sf001)
     df = spark.createDataFrame([("202001", "CA", 1)], "year_month string, state string, n int")
-    pipe.load_gold("demo_gold", df, ("year_month", "state"))
+    loader.load_gold("demo_gold", df, ("year_month", "state"))
     table = publish_table(spark, "demo_gold", store.path("gold", "demo_gold"), df)
     assert [tuple(r) for r in table.collect()] == [("202001", "CA", 1)]
     table = publish_table(spark, "demo_gold", store.path("gold", "demo_gold"), df)
@@ -159,9 +159,9 @@ def test_risk_model_beats_chance(spark, sf01):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     scored = jobs.default_risk_model(spark, sf01)
-    pipe = Pipeline(spark, TableStore(tempfile.mkdtemp()), sf01)
-    labelled = risk_model.labelled_loans(pipe.clean_loans(), pipe.build_dimension(dims.ACCOUNT),
-                                         pipe.build_dimension(dims.LOAN_DEFAULTER))
+    loader = LayerLoader(spark, TableStore(tempfile.mkdtemp()), sf01)
+    labelled = risk_model.labelled_loans(loader.clean_loans(), loader.build_dimension(dims.ACCOUNT),
+                                         loader.build_dimension(dims.LOAN_DEFAULTER))
     joined = scored.join(labelled.select("loan_id", "label", "issue_date"), "loan_id")
     assert joined.where(F.col("issue_date") < F.lit(risk_model.SPLIT_DATE)).count() == 0
     assert scored.count() == joined.count() == scored.select("loan_id").distinct().count()
@@ -207,6 +207,6 @@ def test_csv_feeds_to_gold_match_parquet_feeds(spark, sf001):
         (read_feed(spark, sf001, name).coalesce(1).write.option("header", True)
          .csv(f"{landing}/{name}.csv"))
     at = dt.datetime(2021, 3, 31, 6, 0, 0)
-    from_csv = Pipeline(spark, TableStore(tempfile.mkdtemp()), landing, "csv", at).refresh()
-    from_parquet = Pipeline(spark, TableStore(tempfile.mkdtemp()), sf001, at=at).refresh()
+    from_csv = LayerLoader(spark, TableStore(tempfile.mkdtemp()), landing, "csv", at).refresh()
+    from_parquet = LayerLoader(spark, TableStore(tempfile.mkdtemp()), sf001, at=at).refresh()
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
