@@ -1,7 +1,7 @@
 """The borrower scorecard over the star schema.
 
 Two linkages are offered.  ``member`` links the three scoring stages by
-member id, as the original scorecard does: a member with n loans gets about
+member id, as the coded scorecard rules do: a member with n loans gets about
 n cubed rows, because one loan's history is scored with every payment and
 every account of the same member.  ``loan`` scores each loan against its own
 payment, history and account rows, so output grows linearly with the loans;
