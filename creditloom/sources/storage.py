@@ -148,11 +148,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     none, a folder under the storage root is set, which is shared storage
     wherever the warehouse is.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or f"{default_root(spark)}/_checkpoints"
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session has no SparkContext; the server reads the setting itself.
+        if not configured:
+            spark.conf.set("spark.checkpoint.dir", target)
+        return target
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{default_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

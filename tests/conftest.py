@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from creditloom.session import local_session
+from creditloom.sources.storage import checkpoint_dir
 
 
 def data_root() -> str:
@@ -25,7 +26,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="creditloom-test-")
     session = local_session(cores="*", shuffle_partitions=8)
     session.conf.set("spark.creditloom.root", f"{scratch}/store")
-    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    checkpoint_dir(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
