@@ -92,12 +92,16 @@ class DailyCountsSink:
     replaying batch k rewrites only batch k's partition:
 
     * ``seen``: update ids first seen in the batch (redeliveries count once);
-    * ``days``: per business day, the batch's first arrival;
-    * ``counts``: the batch's accepted and dropped counts per day and status.
+    * ``days``: per business day, the batch's first and last arrival;
+    * ``counts``: the batch's accepted and dropped counts per day and status;
+    * ``emitted``: days whose counts became final in the batch, emitted once.
 
     A message is judged against every earlier batch's arrivals and against
     earlier arrivals of its own batch, exactly as if messages were processed
-    one at a time in arrival order.
+    one at a time in arrival order.  A day is final once the watermark (the
+    latest business date seen, minus the allowed lateness) has passed it:
+    any later message for that day is dropped, so its accepted count can no
+    longer change.
     """
 
     base: str
@@ -121,16 +125,42 @@ class DailyCountsSink:
         fresh = fresh.select("update_id", "as_of_date", "received_at", "loan_status")
         checkpoint_dir(spark)
         fresh = fresh.checkpoint(eager=True)
-        batch_days = fresh.groupBy("as_of_date").agg(F.min("received_at").alias("first_arrival"))
+        batch_days = fresh.groupBy("as_of_date").agg(
+            F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival"))
         days = batch_days
         earlier = self._read(spark, "days", batch_id)
         if earlier is not None:
             days = earlier.unionByName(batch_days).groupBy("as_of_date").agg(
-                F.min("first_arrival").alias("first_arrival"))
+                F.min("first_arrival").alias("first_arrival"),
+                F.max("last_arrival").alias("last_arrival"))
         counts = _judge(fresh, days, self.allowed_lateness_days)
         self._write(fresh.select("update_id"), "seen", batch_id)
         self._write(batch_days, "days", batch_id)
         self._write(counts, "counts", batch_id)
+        self._emit(spark, days, earlier, batch_id)
+
+    def _watermark(self, days: DataFrame):
+        """The watermark every later message is certain to face.
+
+        Later messages arrive no earlier than the latest arrival so far, and
+        a message arriving at that same instant does not count as earlier, so
+        only days first seen strictly before the latest arrival move it.
+        """
+        latest = days.select(F.max("last_arrival")).scalar()
+        return days.where(F.col("first_arrival") < latest).select(
+            F.date_sub(F.max("as_of_date"), self.allowed_lateness_days)).scalar()
+
+    def _emit(self, spark: SparkSession, days: DataFrame, earlier: DataFrame | None,
+              batch_id: int) -> None:
+        """Write the days the watermark passed in this batch, with their counts so far."""
+        counts = spark.read.parquet(f"{self.base}/counts").where(F.col("batch") <= batch_id)
+        totals = counts.groupBy("as_of_date", "loan_status").agg(
+            F.sum("accepted_updates").alias("accepted_updates"),
+            F.sum("dropped_updates").alias("dropped_updates"))
+        final = F.col("as_of_date") < self._watermark(days)
+        if earlier is not None:
+            final = final & (F.col("as_of_date") >= self._watermark(earlier))
+        self._write(totals.where(final), "emitted", batch_id)
 
 
 def _judge(messages: DataFrame, first_by_day: DataFrame, lateness: int) -> DataFrame:
@@ -163,6 +193,11 @@ def stream_daily_counts(spark: SparkSession, source: str, base: str, checkpoint:
     return _run(query)
 
 
+def emitted_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Days emitted as final by the stream, each once, with the batch that emitted it."""
+    return spark.read.parquet(f"{base}/emitted")
+
+
 def daily_counts_table(spark: SparkSession, base: str, final_only: bool = False,
                        allowed_lateness_days: int = 7) -> DataFrame:
     """Counts so far per day and status, summed over batches.

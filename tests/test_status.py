@@ -104,8 +104,17 @@ def test_daily_counts_stream_matches_one_message_at_a_time(spark, sf001):
     _land(spark, parts[3:], inbox)
     status_stream.stream_daily_counts(spark, inbox, base, progress, files_per_batch=2)
     got = _sorted(status_stream.daily_counts_table(spark, base))
-    expected = _sorted(status.daily_status_counts(read_feed(spark, sf001, "loan_status_updates")))
-    assert got == expected
+    expected_df = status.daily_status_counts(read_feed(spark, sf001, "loan_status_updates"))
+    assert got == _sorted(expected_df)
+    emitted = status_stream.emitted_daily_counts(spark, base)
+    assert emitted.count() == emitted.select("as_of_date", "loan_status").distinct().count()
+    assert emitted.count() > 0
+    watermark = read_feed(spark, sf001, "loan_status_updates").select(
+        F.date_sub(F.max("as_of_date"), 7)).first()[0]
+    assert emitted.where(F.col("as_of_date") >= F.lit(watermark)).count() == 0
+    final = dict(((r[0], r[1]), r[2]) for r in expected_df.collect())
+    for r in emitted.collect():
+        assert r.accepted_updates == final[(r.as_of_date, r.loan_status)]
 
 
 def test_daily_counts_batch_replay_changes_nothing(spark, sf001):
