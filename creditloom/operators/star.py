@@ -173,6 +173,21 @@ def star_views(star: Star) -> dict[str, DataFrame]:
     return views
 
 
+def left_join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left equi-join that keeps rows with a NULL key out of the shuffle.
+
+    A NULL key never matches, so those rows only need NULL right-hand
+    columns; sending them through the join would put all of them into one
+    task.  They are passed around the join instead, and the rest joins as
+    usual.  The result equals ``left.join(right, left[k] == right[k], "left")``.
+    """
+    keyed = left.where(F.col(left_key).isNotNull()).join(
+        right, F.col(left_key) == F.col(right_key), "left")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    unkeyed = left.where(F.col(left_key).isNull()).select("*", *missing)
+    return keyed.unionByName(unkeyed)
+
+
 def latest_issue_year(fact: DataFrame) -> Column:
     """The greatest issue year in the fact, as a scalar subquery column."""
     return fact.select(F.max(F.year("issue_date"))).scalar()
