@@ -432,14 +432,8 @@ def _status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the change feed into the stored current-state table and return it."""
-    loader = _loader(spark, source_dir)
-    checkpoint_dir(spark)
-    table = loader.store.path("silver", "loan_status_current")
-    current = read_or_none(spark, table)
-    merged = status_ops.merge_current_state(current, _status_feed(spark, source_dir))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table).select(*status_ops.CURRENT_COLUMNS)
+    table = _loader(spark, source_dir).store.path("silver", "loan_status_current")
+    return status_stream.upsert_status(spark, table, _status_feed(spark, source_dir))
 
 
 def late_updates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -482,7 +476,7 @@ def streaming_loan_status_latest(spark: SparkSession, source_dir: str) -> DataFr
     progress = loader.store.path("_streams", "loan_status_latest")
     status_stream.stream_latest_status(
         spark, feed_path(source_dir, "loan_status_updates"), table, progress)
-    return spark.read.parquet(table).select(*status_ops.CURRENT_COLUMNS)
+    return status_stream.current_status(spark, table)
 
 
 def daily_status_counts_streaming(spark: SparkSession, source_dir: str) -> DataFrame:

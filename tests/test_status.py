@@ -91,7 +91,22 @@ def test_latest_stream_survives_restart(spark, sf001):
     status_stream.stream_latest_status(spark, inbox, table, progress, files_per_batch=1)
     status_stream.stream_latest_status(spark, inbox, table, progress, files_per_batch=1)
     expected = _sorted(status.latest_status(read_feed(spark, sf001, "loan_status_updates")))
-    assert _sorted(spark.read.parquet(table).select(*status.CURRENT_COLUMNS)) == expected
+    assert _sorted(status_stream.current_status(spark, table)) == expected
+
+
+def test_latest_status_batch_replay_changes_nothing(spark, sf001):
+    messages = read_feed(spark, sf001, "loan_status_updates")
+    first, second = messages.randomSplit([0.5, 0.5], seed=11)
+    table = tempfile.mkdtemp(prefix="latest-") + "/table"
+    sink = status_stream.LatestStatusSink(table)
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)
+    expected = _sorted(status.latest_status(messages))
+    assert _sorted(status_stream.current_status(spark, table)) == expected
+    sink(first, 0)
+    sink(second, 1)
+    assert _sorted(status_stream.current_status(spark, table)) == expected
 
 
 def test_daily_counts_stream_matches_one_message_at_a_time(spark, sf001):
