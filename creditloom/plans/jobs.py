@@ -18,7 +18,13 @@ from creditloom.operators import status as status_ops
 from creditloom.operators.star import Star, recent_years, star_from_feeds
 from creditloom.plans.loader import GOLD_TABLES, LayerLoader, publish_table
 from creditloom.sources.feeds import FEEDS, feed_path, read_feed
-from creditloom.sources.storage import checkpoint_dir, read_or_none, store_for_source
+from creditloom.sources.storage import (
+    checkpoint_dir,
+    latest_version,
+    read_version,
+    store_for_source,
+    write_version,
+)
 from creditloom.streaming import status_stream
 
 
@@ -442,19 +448,26 @@ def late_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_status_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the change feed into the stored status points and versioned history."""
-    loader = _loader(spark, source_dir)
+    """Merge the change feed into the stored status points and versioned history.
+
+    Points and history are stored as numbered whole versions; a run reads
+    the newest history version and the points of the same number, so a stop
+    between the two writes never pairs a history with the wrong points.
+    """
+    store = _loader(spark, source_dir).store
     checkpoint_dir(spark)
     messages = _status_feed(spark, source_dir)
-    points_path = loader.store.path("silver", "loan_status_points")
-    history_path = loader.store.path("silver", "loan_status_history")
-    points = status_ops.merge_status_points(read_or_none(spark, points_path), messages)
-    points = points.checkpoint(eager=True)
-    history = status_ops.merge_history(read_or_none(spark, history_path), points, messages)
-    history = history.checkpoint(eager=True)
-    points.write.mode("overwrite").parquet(points_path)
-    history.write.mode("overwrite").parquet(history_path)
-    return spark.read.parquet(history_path).select(
+    points_path = store.path("silver", "loan_status_points")
+    history_path = store.path("silver", "loan_status_history")
+    last = latest_version(spark, history_path)
+    stored_points = None if last is None else read_version(spark, points_path, version=last)
+    stored_history = None if last is None else read_version(spark, history_path, version=last)
+    points = status_ops.merge_status_points(stored_points, messages).checkpoint(eager=True)
+    history = status_ops.merge_history(stored_history, points, messages)
+    run = 0 if last is None else last + 1
+    write_version(points, points_path, run)
+    write_version(history, history_path, run)
+    return read_version(spark, history_path, version=run).select(
         "loan_id", "version", "loan_status", "valid_from", "valid_to", "is_current")
 
 

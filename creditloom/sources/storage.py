@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ROOT_CONF = "spark.creditloom.root"
@@ -119,6 +120,43 @@ def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         return None
 
 
+VERSION, SLOT = "version_id", "slot"
+
+
+def write_version(df: DataFrame, path: str, version: int, fmt: str = "parquet") -> None:
+    """Store a whole table state as ``version`` in slot ``version % 2`` of ``path``.
+
+    Dynamic partition overwrite replaces only that slot and moves it into
+    place once it is complete, so the other slot, holding the previous
+    version, stays whole if the write stops half way.
+    """
+    (df.withColumn(VERSION, F.lit(version).cast("bigint"))
+     .withColumn(SLOT, F.lit(version % 2))
+     .write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SLOT).save(path))
+
+
+def latest_version(spark: SparkSession, path: str, fmt: str = "parquet") -> int | None:
+    """The newest stored version at ``path``, or None when nothing is stored."""
+    stored = read_or_none(spark, path, fmt)
+    return None if stored is None else stored.select(F.max(VERSION)).first()[0]
+
+
+def read_version(spark: SparkSession, path: str, fmt: str = "parquet",
+                 version: int | None = None, before: int | None = None) -> DataFrame | None:
+    """One whole stored version: ``version``, or the newest one below ``before``, or the newest."""
+    stored = read_or_none(spark, path, fmt)
+    if stored is None:
+        return None
+    if version is None:
+        candidates = stored if before is None else stored.where(F.col(VERSION) < before)
+        version_col = candidates.select(F.max(VERSION)).scalar()
+        picked = stored.where(F.col(VERSION) == version_col)
+    else:
+        picked = stored.where(F.col(VERSION) == version)
+    return picked.drop(VERSION, SLOT)
+
+
 def default_root(spark: SparkSession) -> str:
     """Storage root: ``spark.creditloom.root`` if set, else under the warehouse folder."""
     root = spark.conf.get(ROOT_CONF, None)

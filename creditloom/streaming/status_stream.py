@@ -17,7 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.operators import status
 from creditloom.sources.feeds import STATUS_UPDATES
-from creditloom.sources.storage import checkpoint_dir, read_or_none
+from creditloom.sources.storage import (
+    checkpoint_dir,
+    latest_version,
+    read_or_none,
+    read_version,
+    write_version,
+)
 
 
 def status_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -50,14 +56,11 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 class LatestStatusSink:
     """Upserts each batch into the current-state table at ``table``.
 
-    The table keeps two slots, each a complete state tagged with the batch
-    that wrote it.  Batch k merges its messages into the newest slot and
-    writes the result into the other slot with dynamic partition overwrite,
-    which moves the slot's folder into place only once it is complete.  The
-    newest slot therefore always holds a whole state: if the application
-    stops while a slot is being written, the replayed batch merges into the
-    previous state again, and a replay after the write merges into its own
-    result, which changes nothing.
+    The table keeps two whole versions (see ``write_version``).  Batch k
+    merges its messages into the newest version below k and stores the
+    result as version k, so if the application stops while version k is
+    being written, the replayed batch merges into the previous state again,
+    and a replay after the write reproduces version k.
     """
 
     table: str
@@ -65,39 +68,24 @@ class LatestStatusSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = current_status(spark, self.table, self.fmt, before_batch=batch_id)
+        current = read_version(spark, self.table, self.fmt, before=batch_id)
         merged = status.merge_current_state(current, batch)
-        (merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("slot", F.lit(batch_id % 2))
-         .write.format(self.fmt).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("slot")
-         .save(self.table))
+        write_version(merged, self.table, batch_id, self.fmt)
 
 
 def upsert_status(spark: SparkSession, table: str, messages: DataFrame,
                   fmt: str = "parquet") -> DataFrame:
-    """Merge a batch of messages into the current-state table outside a stream.
-
-    The batch gets the next batch number after the newest stored one, so it
-    lands in the other slot and the stored state stays whole until it is
-    complete.
-    """
-    stored = read_or_none(spark, table, fmt)
-    last = None if stored is None else stored.select(F.max("batch_id")).first()[0]
-    LatestStatusSink(table, fmt)(messages, 0 if last is None else last + 1)
+    """Merge a batch of messages into the current-state table outside a stream."""
+    last = latest_version(spark, table, fmt)
+    version = 0 if last is None else last + 1
+    LatestStatusSink(table, fmt)(messages, version)
     return current_status(spark, table, fmt)
 
 
-def current_status(spark: SparkSession, table: str, fmt: str = "parquet",
-                   before_batch: int | None = None) -> DataFrame | None:
-    """The newest complete state of a current-state table, or None before the first batch."""
-    stored = read_or_none(spark, table, fmt)
-    if stored is None:
-        return None
-    if before_batch is not None:
-        stored = stored.where(F.col("batch_id") < before_batch)
-    newest = stored.select(F.max("batch_id")).scalar()
-    return stored.where(F.col("batch_id") == newest).select(*status.CURRENT_COLUMNS)
+def current_status(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest whole state of a current-state table, or None before the first batch."""
+    stored = read_version(spark, table, fmt)
+    return None if stored is None else stored.select(*status.CURRENT_COLUMNS)
 
 
 def stream_latest_status(spark: SparkSession, source: str, table: str, checkpoint: str,

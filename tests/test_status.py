@@ -148,3 +148,9 @@ def test_late_updates_independent_of_bucket_size(spark, sf01):
     assert _sorted(status.late_updates(messages, bucket_seconds=60)) == coarse
     assert _sorted(status.late_updates(messages, bucket_seconds=1)) == coarse
     assert len(coarse) > 0
+
+
+def test_history_and_upsert_jobs_rerun_to_the_same_table(spark, sf001):
+    for job in (jobs.loan_status_history_scd2, jobs.status_updates_upsert):
+        first = _sorted(job(spark, sf001))
+        assert _sorted(job(spark, sf001)) == first
