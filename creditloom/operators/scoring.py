@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import scorecard as sc
-from creditloom.operators.star import FACT_COLUMNS, Star, latest_issue_year, left_join_on
+from creditloom.operators.star import FACT_COLUMNS, Star, latest_issue_year
 
 PERSON = ("member_id", "first_name", "last_name", "state", "country")
 
@@ -96,7 +96,7 @@ def default_history_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """
     points = payment_points(star, rules).withColumnRenamed("member_id", "pp_member_id")
     defaulters = star.loan_defaulter.select("loan_defaulter_key", "member_id", *_HISTORY_INPUTS)
-    rows = left_join_on(defaulters, points, "member_id", "pp_member_id")
+    rows = defaulters.join(points, F.col("member_id") == F.col("pp_member_id"), "left")
     return rows.select(
         F.col("pp_member_id").alias("member_id"), *PERSON[1:], *sc.PAYMENT_POINTS,
         "loan_defaulter_key", *_history_cols())
@@ -111,8 +111,10 @@ def financial_health_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     fact = star.fact.select(F.col("loan_defaulter_key").alias("f_key"), "loan_status",
                             "funded_amount")
     accounts = star.account.select(F.col("member_id").alias("a_member_id"), *_ACCOUNT_INPUTS)
-    rows = left_join_on(left_join_on(history, fact, "loan_defaulter_key", "f_key"),
-                        accounts, "member_id", "a_member_id")
+    rows = (
+        history.join(fact, F.col("loan_defaulter_key") == F.col("f_key"), "left")
+        .join(accounts, F.col("member_id") == F.col("a_member_id"), "left")
+    )
     return rows.select(*_HISTORY_OUTPUT, *_health_cols())
 
 

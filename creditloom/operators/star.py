@@ -173,28 +173,6 @@ def star_views(star: Star) -> dict[str, DataFrame]:
     return views
 
 
-def left_join_on(left: DataFrame, right: DataFrame, left_keys: str | list[str],
-                 right_keys: str | list[str]) -> DataFrame:
-    """Left equi-join that keeps rows with a NULL key out of the shuffle.
-
-    A NULL key never matches, so those rows only need NULL right-hand
-    columns; sending them through the join would put all of them into one
-    task.  They are passed around the join instead, and the rest joins as
-    usual.  The result equals the plain left join on the same condition.
-    """
-    lk = [left_keys] if isinstance(left_keys, str) else list(left_keys)
-    rk = [right_keys] if isinstance(right_keys, str) else list(right_keys)
-    has_keys = F.col(lk[0]).isNotNull()
-    cond = F.col(lk[0]) == F.col(rk[0])
-    for a, b in zip(lk[1:], rk[1:]):
-        has_keys = has_keys & F.col(a).isNotNull()
-        cond = cond & (F.col(a) == F.col(b))
-    keyed = left.where(has_keys).join(right, cond, "left")
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    unkeyed = left.where(~has_keys).select("*", *missing)
-    return keyed.unionByName(unkeyed)
-
-
 def latest_issue_year(fact: DataFrame) -> Column:
     """The greatest issue year in the fact, as a scalar subquery column."""
     return fact.select(F.max(F.year("issue_date"))).scalar()
