@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import byte_bpe, packing, simhash, token_totals
+from creditloom.llm import (
+    byte_bpe,
+    line_dedup,
+    packing,
+    simhash,
+    substring_dedup,
+    token_totals,
+)
 from creditloom.llm.tables import read_table, tokenizer_file
 from creditloom.sources.storage import store_for_source
 
@@ -17,6 +24,25 @@ BYTE_BPE = "byte_bpe_50k.tiktoken"
 WORD_BPE = "word_bpe_49k.json"
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that ten or more documents share, as a digest."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"),
+                                             min_documents=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without passages of 20 or more words that occurred earlier, as a digest."""
+    cleaned = substring_dedup.remove_repeated_passages(
+        read_table(spark, folder, "documents"), window_words=20)
+    lengths = F.transform("removed", lambda span: span.end - span.start)
+    return cleaned.select(
+        "doc_id", "n_words",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer version."""
     root = store_for_source(spark, folder).path("corpus", "token_totals")

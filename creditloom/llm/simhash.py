@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.batches import whole_groups
 from creditloom.llm.components import connected_components, local_stars
 from creditloom.llm.tables import materialize
 
@@ -107,22 +108,6 @@ def linked_in_groups(group: np.ndarray, prints: np.ndarray, max_bits: int) -> np
     return parent
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[np.ndarray]:
-    """Rows of long columns as arrays that never end inside a group of the first ``keys`` columns."""
-    kept = None
-    for batch in batches:
-        rows = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns], axis=1)
-        rows = rows if kept is None else np.concatenate([kept, rows])
-        if len(rows):
-            changes = np.flatnonzero((rows[1:, :keys] != rows[:-1, :keys]).any(axis=1))
-            end = changes[-1] + 1 if len(changes) else 0
-            rows, kept = rows[:end], rows[end:]
-            if len(rows):
-                yield rows
-    if kept is not None and len(kept):
-        yield kept
-
-
 def _links(tiled: DataFrame, max_bits: int) -> DataFrame:
     """Links from each fingerprint to the first one of its cluster, tile pair by tile pair."""
     group = ["mask", "file", "low", "high"]
