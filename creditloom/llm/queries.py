@@ -16,6 +16,7 @@ from creditloom.llm import (
     simhash,
     substring_dedup,
     token_totals,
+    vector_dedup,
 )
 from creditloom.llm.tables import read_table, tokenizer_file
 from creditloom.sources.storage import store_for_source
@@ -62,6 +63,12 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors linked at a cosine of 0.9 or more, with their groups."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"),
+                                               min_cosine=0.9)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints that differ in at most three bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"),
