@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.llm import (
     byte_bpe,
     line_dedup,
+    line_rules,
     packing,
     simhash,
     substring_dedup,
@@ -53,6 +54,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return totals.totals()
 
 
+def line_frequency_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document, and whether it holds enough besides boilerplate."""
+    return line_rules.apply_quality_rules(read_table(spark, folder, "documents"),
+                                          host_column="source")
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's byte-level BPE ids and what they decode to, as digests."""
     ranks = tokenizer_file(BYTE_BPE)
