@@ -6,7 +6,7 @@ row per document, piece or vector, with digests in place of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm import (
@@ -14,6 +14,7 @@ from creditloom.llm import (
     line_dedup,
     line_rules,
     packing,
+    secret_scan,
     simhash,
     substring_dedup,
     token_totals,
@@ -86,3 +87,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"),
                                   tokenizer_file(WORD_BPE), capacity=2048)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text holds secrets, with a count for each known form."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    known = [kind for kind in secret_scan.KINDS if kind != "random"]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(known))
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in known),
+                        F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
