@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import (
     byte_bpe,
+    line_crf,
     line_dedup,
     line_rules,
     packing,
@@ -71,6 +72,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each text from 0 to 1, learnt from labelled documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = line_crf.train(docs, read_table(spark, folder, "labels"))
+    return (docs.select("doc_id", line_crf.held_out(F.col("doc_id")).alias("held_out"),
+                        line_crf.quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors linked at a cosine of 0.9 or more, with their groups."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"),

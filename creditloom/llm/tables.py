@@ -27,11 +27,6 @@ def text_version() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition on ``doc_id`` (NULL equals NULL) and ``version``."""
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["version"] == right["version"])
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute once and keep in the shared checkpoint folder, so lost executors cost no rerun."""
     checkpoint_dir(df.sparkSession)
