@@ -105,7 +105,7 @@ def _into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20,
-                             block_bytes: int = 16 << 20) -> DataFrame:
+                             block_bytes: int = 8 << 20) -> DataFrame:
     """Remove every word covered by a window of words that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or further up in the
