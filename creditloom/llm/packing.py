@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,47 +27,78 @@ from creditloom.llm.tables import materialize, shuffle_width
 END = b"\0\0\0\0"
 #: Letters below this one have kept their class and lower case in every version of Unicode.
 SETTLED_LETTERS = "ɐ"
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 256
 
 
 class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) of words, remembered up to ``limit`` words.
 
     The tokenizer treats words apart from each other, drops case, and splits
-    a run of letters from the punctuation behind it.
+    a run of letters from the punctuation behind it.  So new words are encoded
+    together, without case and the mark behind them, and told apart by where
+    their tokens start.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
+    def learn(self, words: set[str]) -> None:
+        """Encode those of the words that are new."""
+        if len(self) > self.limit:
             self.clear()
-        body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        simple = body.isalpha() and max(body) < SETTLED_LETTERS
-        if simple and (mark or body != body.lower()):
-            ids = self[body.lower()] + (self[mark] if mark else b"")
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids,
-                           dtype="<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        composed, plain = [], {".", ","}
+        for word in (word for word in words if word not in self):
+            body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            if body.isalpha() and max(body) < SETTLED_LETTERS:
+                body = body.lower()
+                composed.append((word, body, mark))
+                plain.add(body)
+            else:
+                plain.add(word)
+        self._encode([word for word in plain if word not in self])
+        for word, body, mark in composed:
+            self[word] = self[body] + self[mark] if mark else self[body]
+
+    def _encode(self, words: list[str]) -> None:
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        token_starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        start = 0
+        for word, end in zip(words, (4 * np.searchsorted(token_starts, word_ends)).tolist()):
+            self[word], start = ids[start:end], end
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def known_words(path: str) -> WordIds:
+    """The words that this process has encoded so far."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32."""
 
+    def encoded(texts: pa.Array) -> Iterator[bytes]:
+        words = known_words(tokenizer_path)
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+            yield from words.encode([text or "" for text in part])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
         for batch in batches:
             rows = []
-            for row, text in enumerate(batch.column("text")):
-                ids = words.encode(text.as_py() or "") + END
+            for row, ids in enumerate(encoded(batch.column("text"))):
+                ids += END
                 rows += [(row, start // capacity, start, min(capacity, len(ids) // 4 - start),
                           zlib.crc32(ids[4 * start:4 * (start + capacity)]))
                          for start in range(0, len(ids) // 4, capacity)]
