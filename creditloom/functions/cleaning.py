@@ -99,8 +99,8 @@ def issue_month(issue_date: Column) -> Column:
 
 
 def normalized_status(c: Column) -> Column:
-    """Loan status trimmed and lower-cased, for comparisons that ignore case."""
-    return F.lower(F.trim(c))
+    """Loan status without white space at its ends and lower-cased, for comparisons."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 CHARGED_OFF_STATUSES = ("charged off", "default")

@@ -99,7 +99,10 @@ def interest_by_sub_grade(loans: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def vintage_charge_off_rate(loans: DataFrame, accounts: DataFrame) -> DataFrame:
-    rows = _loans_with_accounts(loans, accounts).where(F.col("issue_date").isNotNull())
+    """Distinct loans, so repeated rows need no removal before the join."""
+    rows = (loans.where(F.col("issue_date").isNotNull())
+            .select("loan_id", "account_id", "issue_date", "loan_status")
+            .join(accounts.select("loan_id", "account_id", "grade"), ["loan_id", "account_id"]))
     charged = F.when(is_charged_off(F.col("loan_status")), F.col("loan_id"))
     out = rows.groupBy(F.year("issue_date").alias("issue_year"), "grade").agg(
         F.count_distinct("loan_id").alias("loans"),
@@ -126,7 +129,7 @@ def repeat_borrowers(loans: DataFrame, min_loans: int = 2) -> DataFrame:
 
 def purpose_mix_by_state(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct loans per borrower state and purpose; customers as renamed, not keyed."""
-    loan_rows = distinct_rows(loans).select("member_id", "loan_id", "purpose")
+    loan_rows = loans.select("member_id", "loan_id", "purpose").distinct()
     people = customers.select("member_id", "state").distinct()
     return loan_rows.join(people, "member_id").groupBy("state", "purpose").agg(
         F.count_distinct("loan_id").alias("loans"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import scorecard as sc
+from creditloom.functions.cleaning import is_charged_off, normalized_status
 from creditloom.operators.star import FACT_COLUMNS, Star, latest_issue_year
 
 PERSON = ("member_id", "first_name", "last_name", "state", "country")
@@ -144,10 +145,10 @@ def _scored_loans(star: Star, rules: RuleSet = CODED) -> DataFrame:
         .join(star.payment.select(*_PAYMENT_INPUTS), "payment_key")
         .join(star.loan_defaulter.select("loan_defaulter_key", *_HISTORY_INPUTS),
               "loan_defaulter_key")
-        .join(star.account.select("account_key", *_ACCOUNT_INPUTS), "account_key")
+        .join(star.account.select("account_key", "loan_id", *_ACCOUNT_INPUTS), "account_key")
         .join(star.customer.select("customer_key", *PERSON), "customer_key")
     )
-    points = rows.select(*PERSON, *BY_LOAN_KEYS, "issue_date", "grade", "loan_status",
+    points = rows.select(*PERSON, *BY_LOAN_KEYS, "loan_id", "issue_date", "grade", "loan_status",
                          *_payment_cols(rules), *_history_cols(), *_health_cols())
     return points.select("*", *_score_cols(rules))
 
@@ -183,15 +184,16 @@ def grade_distribution_by_state(star: Star, rules: RuleSet = CODED) -> DataFrame
 def charge_off_rate_by_score_grade(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """Back-test of the scorecard: observed charge-off share per final grade.
 
-    Only settled loans count: charged off or defaulted (1) against fully
-    paid (0); loans still running have no outcome yet.
+    Only settled loans count: charged off or defaulted against fully paid;
+    loans still running have no outcome yet.  A loan whose feed rows repeat
+    counts once per grade.
     """
-    s = F.lower(F.trim(F.col("loan_status")))
-    outcome = F.when(s.isin("charged off", "default"), 1).when(s == "fully paid", 0)
-    rows = _scored_loans(star, rules).select("loan_final_grade", outcome.alias("outcome"))
-    out = rows.where(F.col("outcome").isNotNull()).groupBy("loan_final_grade").agg(
-        F.count(F.lit(1)).alias("settled_loans"),
-        F.sum("outcome").cast("bigint").alias("charged_off_loans"))
+    charged_off = is_charged_off(F.col("loan_status"))
+    rows = _scored_loans(star, rules).where(
+        charged_off | (normalized_status(F.col("loan_status")) == "fully paid"))
+    out = rows.groupBy("loan_final_grade").agg(
+        F.count_distinct("loan_id").alias("settled_loans"),
+        F.count_distinct(F.when(charged_off, F.col("loan_id"))).alias("charged_off_loans"))
     return out.withColumn("charge_off_rate",
                           F.col("charged_off_loans") / F.col("settled_loans"))
 

@@ -147,7 +147,7 @@ loans AS (
 ),
 by_loan AS (
   SELECT c.member_id, c.first_name, c.last_name, c.state, c.country, f.payment_key,
-         f.loan_defaulter_key, f.account_key, f.customer_key, f.issue_date, a.grade,
+         f.loan_defaulter_key, f.account_key, f.customer_key, f.issue_date, a.loan_id, a.grade,
          f.loan_status,
          {_LAST_PAID} AS last_payment_pts, {_total_paid(100)} AS total_payment_pts,
          {_HISTORY}, {_HEALTH}
@@ -226,10 +226,11 @@ LEFT JOIN scores sc ON sc.state IS NOT DISTINCT FROM s.state""")
 
 # Observed charge-off share of settled loans per scorecard grade.
 CHARGE_OFF_RATE_BY_SCORE_GRADE_SQL = _by_loan("""
-SELECT loan_final_grade, count(*) AS settled_loans,
-       CAST(sum(outcome) AS BIGINT) AS charged_off_loans,
-       sum(outcome) / count(*) AS charge_off_rate
-FROM (SELECT loan_final_grade,
+SELECT loan_final_grade, count(DISTINCT loan_id) AS settled_loans,
+       count(DISTINCT loan_id) FILTER (WHERE outcome = 1) AS charged_off_loans,
+       count(DISTINCT loan_id) FILTER (WHERE outcome = 1) / count(DISTINCT loan_id)
+           AS charge_off_rate
+FROM (SELECT loan_final_grade, loan_id,
              CASE WHEN lower(trim(loan_status)) IN ('charged off', 'default') THEN 1
                   WHEN lower(trim(loan_status)) = 'fully paid' THEN 0 END AS outcome
       FROM by_loan_scored)

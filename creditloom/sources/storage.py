@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ROOT_CONF = "spark.creditloom.root"
 ENV_CONF = "spark.creditloom.env"
+#: Ends the names of columns that repeat a text column of the folder layout.
+EXACT = "__exact"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,9 @@ class TableStore:
         """
         path = self.path(layer, name)
         cols = list(partition_by)
+        # A folder name cannot tell '' from NULL, so files keep the exact text as well.
+        text = {f.name for f in df.schema.fields if f.dataType == StringType()}
+        df = df.withColumns({c + EXACT: F.col(c) for c in cols if c in text})
         out = df
         if cols and many_small_folders:
             n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -87,10 +92,15 @@ class TableStore:
         """
         reader = self._spark().read.format(self.fmt)
         if schema is not None:
-            reader = reader.schema(schema)
+            text = [f.name for f in schema.fields if f.dataType == StringType()]
+            reader = reader.schema(StructType(
+                schema.fields + [StructField(c + EXACT, StringType()) for c in text]))
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(layer, name))
+        exact = [c for c in df.columns if c.endswith(EXACT)]
+        df = df.withColumns({
+            c.removesuffix(EXACT): F.coalesce(c.removesuffix(EXACT), c) for c in exact}).drop(*exact)
         if columns is not None:
             df = df.select(*columns)
         return df

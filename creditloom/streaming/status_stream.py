@@ -30,16 +30,14 @@ def status_stream(spark: SparkSession, source: str, files_per_batch: int | None
                   fmt: str = "parquet") -> DataFrame:
     """The change feed as a stream; ``files_per_batch`` bounds each micro-batch.
 
-    ``source`` is a folder that receives feed files, or one feed file, which
-    is then watched inside its folder through a file-name filter.
+    ``source`` is a folder that receives feed files, or one feed file.
     """
     reader = spark.readStream.schema(STATUS_UPDATES).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, _, name = source.rstrip("/").rpartition("/")
-    if name.endswith(f".{fmt}"):
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(source)
+    # A file stream only takes folders and patterns; this pattern matches just ``source`` itself.
+    source = source.rstrip("/")
+    return reader.load(f"{source[:-1]}[{source[-1]}]")
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -56,11 +54,11 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 class LatestStatusSink:
     """Upserts each batch into the current-state table at ``table``.
 
-    The table keeps two whole versions (see ``write_version``).  Batch k
-    merges its messages into the newest version below k and stores the
-    result as version k, so if the application stops while version k is
-    being written, the replayed batch merges into the previous state again,
-    and a replay after the write reproduces version k.
+    The table keeps two whole versions (see ``write_version``).  Each batch
+    merges its messages into the newest one and stores the result as the
+    next.  Merging keeps the latest message of each loan, so a batch that is
+    replayed, or a feed that is read again from its start because the
+    stream's progress was lost, leaves the state as it is.
     """
 
     table: str
@@ -68,17 +66,16 @@ class LatestStatusSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_version(spark, self.table, self.fmt, before=batch_id)
+        last = latest_version(spark, self.table, self.fmt)
+        current = read_version(spark, self.table, self.fmt, version=last)
         merged = status.merge_current_state(current, batch)
-        write_version(merged, self.table, batch_id, self.fmt)
+        write_version(merged, self.table, 0 if last is None else last + 1, self.fmt)
 
 
 def upsert_status(spark: SparkSession, table: str, messages: DataFrame,
                   fmt: str = "parquet") -> DataFrame:
     """Merge a batch of messages into the current-state table outside a stream."""
-    last = latest_version(spark, table, fmt)
-    version = 0 if last is None else last + 1
-    LatestStatusSink(table, fmt)(messages, version)
+    LatestStatusSink(table, fmt)(messages, 0)
     return current_status(spark, table, fmt)
 
 
@@ -181,7 +178,8 @@ class DailyCountsSink:
             F.sum("dropped_updates").alias("dropped_updates"))
         final = F.col("as_of_date") < self._watermark(days)
         if earlier is not None:
-            final = final & (F.col("as_of_date") >= self._watermark(earlier))
+            # Before messages of two arrival times there is no watermark, and no day has been final.
+            final = final & F.coalesce(F.col("as_of_date") >= self._watermark(earlier), F.lit(True))
         self._write(totals.where(final), "emitted", batch_id)
 
 

@@ -65,3 +65,9 @@ def test_age_bracket_bands(spark, ages):
         return None
 
     assert got == [expected(a) for a in ages]
+
+
+def test_status_with_other_white_space_counts_as_charged_off(spark):
+    from creditloom.functions.cleaning import is_charged_off
+    rows = spark.createDataFrame([("Charged Off\t",), ("\n DEFAULT ",), ("Current",)], "s string")
+    assert [r[0] for r in rows.select(is_charged_off(rows["s"])).collect()] == [True, True, False]

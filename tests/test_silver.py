@@ -210,3 +210,14 @@ def test_csv_feeds_to_gold_match_parquet_feeds(spark, sf001):
     from_csv = LayerLoader(spark, TableStore(tempfile.mkdtemp()), landing, "csv", at).refresh()
     from_parquet = LayerLoader(spark, TableStore(tempfile.mkdtemp()), sf001, at=at).refresh()
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+
+
+def test_layout_columns_tell_empty_from_missing(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("", 1), (None, 2), ("CA", 3), ("null", 4)], "state string, n int")
+    store = TableStore(str(tmp_path))
+    store.overwrite(rows, "silver", "people", ["state"])
+    for schema in (None, rows.schema):
+        back = store.read("silver", "people", columns=rows.columns, schema=schema)
+        assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [
+            ("", 1), (None, 2), ("CA", 3), ("null", 4)]

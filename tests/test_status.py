@@ -154,3 +154,44 @@ def test_history_and_upsert_jobs_rerun_to_the_same_table(spark, sf001):
     for job in (jobs.loan_status_history_scd2, jobs.status_updates_upsert):
         first = _sorted(job(spark, sf001))
         assert _sorted(job(spark, sf001)) == first
+
+
+def _feed_folder(spark, source: str, pieces: int) -> str:
+    """A landing folder whose status feed is a folder of part files."""
+    _, parts = _split_feed(spark, source, pieces)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(spark, parts, f"{landing}/loan_status_updates.parquet")
+    return landing
+
+
+def test_streams_read_a_feed_of_several_files(spark, sf001):
+    landing = _feed_folder(spark, sf001, 3)
+    messages = read_feed(spark, sf001, "loan_status_updates")
+    latest = jobs.streaming_loan_status_latest(spark, landing)
+    assert _sorted(latest) == _sorted(status.latest_status(messages))
+    counts = jobs.daily_status_counts_streaming(spark, landing)
+    assert _sorted(counts) == _sorted(status.daily_status_counts(messages))
+
+
+def test_latest_status_survives_lost_stream_progress(spark, sf001):
+    feed = f"{_feed_folder(spark, sf001, 3)}/loan_status_updates.parquet"
+    table = tempfile.mkdtemp(prefix="latest-") + "/table"
+    expected = _sorted(status.latest_status(read_feed(spark, sf001, "loan_status_updates")))
+    for _ in range(2):
+        progress = tempfile.mkdtemp(prefix="progress-")
+        status_stream.stream_latest_status(spark, feed, table, progress, files_per_batch=1)
+        assert _sorted(status_stream.current_status(spark, table)) == expected
+
+
+def test_days_are_emitted_after_a_first_batch_of_one_message(spark, sf001):
+    messages = read_feed(spark, sf001, "loan_status_updates")
+    first = messages.orderBy("received_at", "update_id").limit(1).checkpoint()
+    rest = messages.join(first, "update_id", "left_anti").select(messages.columns)
+    whole, split = (tempfile.mkdtemp(prefix="counts-") for _ in range(2))
+    status_stream.DailyCountsSink(whole)(messages, 0)
+    sink = status_stream.DailyCountsSink(split)
+    sink(first, 0)
+    sink(rest, 1)
+    emitted = [_sorted(status_stream.emitted_daily_counts(spark, base).drop("batch"))
+               for base in (whole, split)]
+    assert emitted[0] == emitted[1] and emitted[0]
