@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import scorecard as sc
 from creditloom.functions.cleaning import is_charged_off, normalized_status
+from creditloom.operators.joins import left_join
 from creditloom.operators.star import FACT_COLUMNS, Star, latest_issue_year
 
 PERSON = ("member_id", "first_name", "last_name", "state", "country")
@@ -95,12 +96,18 @@ def default_history_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     A defaulter row whose member has no payment points is kept once with
     NULL person and payment columns.
     """
+    return _linked_history(star, rules).drop("history_loan_id")
+
+
+def _linked_history(star: Star, rules: RuleSet) -> DataFrame:
     points = payment_points(star, rules).withColumnRenamed("member_id", "pp_member_id")
-    defaulters = star.loan_defaulter.select("loan_defaulter_key", "member_id", *_HISTORY_INPUTS)
-    rows = defaulters.join(points, F.col("member_id") == F.col("pp_member_id"), "left")
+    defaulters = star.loan_defaulter.select(
+        "loan_defaulter_key", "member_id", F.col("loan_id").alias("history_loan_id"),
+        *_HISTORY_INPUTS)
+    rows = left_join(defaulters, points, "member_id", "pp_member_id", "history_loan_id")
     return rows.select(
         F.col("pp_member_id").alias("member_id"), *PERSON[1:], *sc.PAYMENT_POINTS,
-        "loan_defaulter_key", *_history_cols())
+        "loan_defaulter_key", *_history_cols(), "history_loan_id")
 
 
 _HISTORY_OUTPUT = (*PERSON, *sc.PAYMENT_POINTS, "loan_defaulter_key", *sc.HISTORY_POINTS)
@@ -108,14 +115,12 @@ _HISTORY_OUTPUT = (*PERSON, *sc.PAYMENT_POINTS, "loan_defaulter_key", *sc.HISTOR
 
 def financial_health_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """History rows linked to the fact by defaulter key and to accounts by member."""
-    history = default_history_points(star, rules)
     fact = star.fact.select(F.col("loan_defaulter_key").alias("f_key"), "loan_status",
                             "funded_amount")
     accounts = star.account.select(F.col("member_id").alias("a_member_id"), *_ACCOUNT_INPUTS)
-    rows = (
-        history.join(fact, F.col("loan_defaulter_key") == F.col("f_key"), "left")
-        .join(accounts, F.col("member_id") == F.col("a_member_id"), "left")
-    )
+    rows = left_join(_linked_history(star, rules), fact, "loan_defaulter_key", "f_key",
+                     "history_loan_id")
+    rows = left_join(rows, accounts, "member_id", "a_member_id", "history_loan_id")
     return rows.select(*_HISTORY_OUTPUT, *_health_cols())
 
 

@@ -15,17 +15,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    FloatType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from creditloom.functions.cleaning import issue_month
 from creditloom.operators import dimensions as dims
 from creditloom.sources.feeds import read_feed
-from creditloom.sources.storage import checkpoint_dir
 
-FACT_COLUMNS = (
-    "investor_loan_key", "payment_key", "loan_defaulter_key", "account_key", "customer_key",
-    "loan_amount", "funded_amount", "term_months", "interest", "installment", "issue_date",
-    "loan_status", "purpose", "title", "disbursement_method",
-)
+FACT_SCHEMA = StructType([
+    *[StructField(name, StringType()) for name in (
+        "investor_loan_key", "payment_key", "loan_defaulter_key", "account_key", "customer_key")],
+    *[StructField(name, IntegerType()) for name in ("loan_amount", "funded_amount", "term_months")],
+    *[StructField(name, FloatType()) for name in ("interest", "installment")],
+    StructField("issue_date", DateType()),
+    *[StructField(name, StringType()) for name in (
+        "loan_status", "purpose", "title", "disbursement_method")],
+])
+FACT_COLUMNS = tuple(FACT_SCHEMA.names)
 
 
 def build_fact_loan(
@@ -72,15 +84,6 @@ class Star:
         return Star(self.customer, self.account, self.investor_loan, self.loan_defaulter,
                     self.payment, fact)
 
-    def with_materialized_fact(self) -> Star:
-        """The same star with the fact computed once into the shared checkpoint folder.
-
-        Used where one plan reads the fact twice (its latest issue year and
-        its rows), so the five-way join runs once instead of twice.
-        """
-        checkpoint_dir(self.fact.sparkSession)
-        return self.with_fact(self.fact.checkpoint(eager=True))
-
 
 def star_from_dimensions(
     loans: DataFrame,

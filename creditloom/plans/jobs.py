@@ -8,6 +8,7 @@ folder's table store and return what can be read back from it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import approx, portfolio, privacy, quality, reports, risk_model, scoring
 from creditloom.operators import dimensions as dims
 from creditloom.operators import status as status_ops
-from creditloom.operators.star import Star, recent_years, star_from_feeds
+from creditloom.operators.star import Star, recent_years
 from creditloom.plans.loader import GOLD_TABLES, LayerLoader, publish_table
 from creditloom.sources.feeds import FEEDS, feed_path, read_feed
 from creditloom.sources.storage import (
@@ -28,24 +29,18 @@ from creditloom.sources.storage import (
 from creditloom.streaming import status_stream
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return star_from_feeds(spark, source_dir)
-
-
-def _reused_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star with its fact computed once, for plans that read the fact more than once."""
-    return _star(spark, source_dir).with_materialized_fact()
-
-
 def _loader(spark: SparkSession, source_dir: str) -> LayerLoader:
     return LayerLoader(spark, store_for_source(spark, source_dir), source_dir)
 
 
-def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Build one gold table from the raw feeds, store it, read it back."""
+def _star(spark: SparkSession, source_dir: str) -> Star:
+    """The stored silver star, loaded first where it is missing or older than its feeds."""
+    return _loader(spark, source_dir).current_star()
+
+
+def _gold(loader: LayerLoader, star: Star, name: str) -> DataFrame:
+    """Build one gold table from the stored star, store it, read it back."""
     _, builder, layout, order = next(t for t in GOLD_TABLES if t[0] == name)
-    loader = _loader(spark, source_dir)
-    star = _reused_star(spark, source_dir) if name == "loan_score" else _star(spark, source_dir)
     return loader.load_gold(name, builder(star), layout, order)
 
 
@@ -135,7 +130,8 @@ def late_fees_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def borrower_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten borrower measures per state, employment length, age bracket and month, stored."""
-    return _gold(spark, source_dir, "borrower_campaign")
+    loader = _loader(spark, source_dir)
+    return _gold(loader, loader.current_star(), "borrower_campaign")
 
 
 def hardship_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +149,8 @@ def premium_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def premium_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Premium rows against all rows per state, age bracket and month, stored."""
-    return _gold(spark, source_dir, "premium_campaign")
+    loader = _loader(spark, source_dir)
+    return _gold(loader, loader.current_star(), "premium_campaign")
 
 
 def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,42 +163,42 @@ def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFr
 
 def recent_two_years_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows issued in the two latest calendar years present in the data."""
-    return recent_years(_reused_star(spark, source_dir).fact, 2)
+    return recent_years(_star(spark, source_dir).fact, 2)
 
 
 def top_states_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, the ten states with the best on-time ratio over the two latest years."""
-    return reports.top_states_on_time(_reused_star(spark, source_dir))
+    return reports.top_states_on_time(_star(spark, source_dir))
 
 
 def top_states_debt_to_income(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, the ten states with the lowest debt-to-income ratio, two latest years."""
-    return reports.top_states_debt_to_income(_reused_star(spark, source_dir))
+    return reports.top_states_debt_to_income(_star(spark, source_dir))
 
 
 def customers_by_employment_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct borrowers per known employment length over the two latest years."""
-    return reports.customers_by_employment_length(_reused_star(spark, source_dir))
+    return reports.customers_by_employment_length(_star(spark, source_dir))
 
 
 def low_delinquency_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct borrowers with at most two delinquencies per state and month, two latest years."""
-    return reports.low_delinquency_customers(_reused_star(spark, source_dir))
+    return reports.low_delinquency_customers(_star(spark, source_dir))
 
 
 def derogatory_percentage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of rows with derogatory records per state and month, two latest years."""
-    return reports.derogatory_percentage(_reused_star(spark, source_dir))
+    return reports.derogatory_percentage(_star(spark, source_dir))
 
 
 def premium_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct premium members over distinct members with loans in the two latest years."""
-    return reports.premium_ratio(_reused_star(spark, source_dir))
+    return reports.premium_ratio(_star(spark, source_dir))
 
 
 def premium_percentage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Premium member percentage per country and state, two latest years."""
-    return reports.premium_percentage_by_region(_reused_star(spark, source_dir))
+    return reports.premium_percentage_by_region(_star(spark, source_dir))
 
 
 # --- Scorecard -----------------------------------------------------------------------
@@ -219,12 +216,13 @@ def default_history_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def financial_health_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Third scorecard stage: status, home, credit-limit and grade points."""
-    return scoring.financial_health_points(_reused_star(spark, source_dir))
+    return scoring.financial_health_points(_star(spark, source_dir))
 
 
 def loan_score_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loan score gold table under the member linkage, stored."""
-    return _gold(spark, source_dir, "loan_score")
+    loader = _loader(spark, source_dir)
+    return _gold(loader, loader.current_star(), "loan_score")
 
 
 def loan_score_by_loan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,14 +232,17 @@ def loan_score_by_loan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_total_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total loan score per borrower over loans of the two latest issue years."""
-    return scoring.customer_total_score(_reused_star(spark, source_dir))
+    return scoring.customer_total_score(_star(spark, source_dir))
 
 
 def loan_score_documented_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loan score gold with the documented customer key, payment cleaning and points."""
-    star = star_from_feeds(spark, source_dir, customer_spec=dims.documented_customer_spec(),
-                           payment_spec=dims.documented_payment_spec())
-    return scoring.loan_score(star.with_materialized_fact(), scoring.DOCUMENTED)
+    changed = {spec.table: spec
+               for spec in (dims.documented_customer_spec(), dims.documented_payment_spec())}
+    loader = replace(_loader(spark, source_dir), silver="silver_documented",
+                     dimensions=tuple(replace(changed.get(s.table, s), partition_by=())
+                                      for s in dims.DIMENSIONS))
+    return scoring.loan_score(loader.current_star(), scoring.DOCUMENTED)
 
 
 def grade_distribution_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,7 +328,7 @@ def installment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One risk line per state: late share, premium share and mean loan score."""
-    star = _reused_star(spark, source_dir)
+    star = _star(spark, source_dir)
     return portfolio.state_risk_summary(reports.late_loans(star), reports.premium_by_month(star),
                                         scoring.loan_score_by_loan(star))
 
@@ -423,9 +424,10 @@ def funding_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checks on the stored borrower campaign and loan score gold tables."""
-    campaign = _gold(spark, source_dir, "borrower_campaign")
-    score = _gold(spark, source_dir, "loan_score")
-    return quality.validate_gold(campaign, score)
+    loader = _loader(spark, source_dir)
+    star = loader.current_star()
+    return quality.validate_gold(_gold(loader, star, "borrower_campaign"),
+                                 _gold(loader, star, "loan_score"))
 
 
 # --- Status change feed --------------------------------------------------------------
@@ -519,19 +521,25 @@ def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Operations ------------------------------------------------------------------------
 
 
-def daily_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild every silver and gold table of the environment; rows written per table."""
-    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    store = store_for_source(spark, source_dir)
-    return LayerLoader(spark, store, source_dir, at=at).refresh()
+def daily_refresh_run(spark: SparkSession, source_dir: str,
+                      at: dt.datetime | None = None) -> DataFrame:
+    """Rebuild every silver and gold table of the environment; rows written per table.
+
+    ``at`` is the run's timestamp, by default the present time.  A run that
+    stopped is resumed by passing its timestamp again: tables it has finished
+    are kept.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return replace(_loader(spark, source_dir), at=at or now).refresh(resume=at is not None)
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the three gold tables and register each under its name in the catalog."""
     loader = _loader(spark, source_dir)
+    star = loader.current_star()
     counts = []
-    for name, *_ in GOLD_TABLES:
-        built = _gold(spark, source_dir, name)
-        table = publish_table(spark, name, loader.store.path("gold", name), built)
+    for name, _, layout, _ in GOLD_TABLES:
+        built = _gold(loader, star, name)
+        table = publish_table(spark, name, loader.store.path("gold", name), built, layout)
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

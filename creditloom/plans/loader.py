@@ -4,13 +4,21 @@ Dimensions are written first, then the fact is built from the stored
 dimensions, then the gold tables from the stored star.  Every table is
 replaced as a whole, so rerunning any step, or the whole refresh after a
 stop, ends in the same state.  Writing each layer to storage also cuts the
-lineage: gold plans start from stored files, not from the raw feeds.
+lineage: reports and gold plans start from stored files, not from the raw
+feeds.
+
+Each stored table carries a record of the feed files it was loaded from.  The
+record lies in the table's own folder, so replacing the table removes it, and
+it is written only once the table is complete.  Reports compare it with the
+feeds and load again just what is missing or out of date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +27,12 @@ from pyspark.sql.types import StructType
 
 from creditloom.operators import dimensions as dims
 from creditloom.operators import reports, scoring
-from creditloom.operators.star import FACT_COLUMNS, Star, build_fact_loan
-from creditloom.sources.feeds import read_feed
-from creditloom.sources.storage import TableStore
+from creditloom.operators.star import FACT_SCHEMA, Star, build_fact_loan
+from creditloom.sources.feeds import LOAN_BOOK_FEEDS, feed_path, read_feed
+from creditloom.sources.storage import EXACT, TableStore, exact_columns
 
 SILVER, GOLD = "silver", "gold"
+FACT = "fact_loan"
 
 # Gold tables: name, builder over the star, layout columns, ordering of the read-back.
 GOLD_TABLES = (
@@ -32,25 +41,76 @@ GOLD_TABLES = (
     ("premium_campaign", reports.premium_campaign, (), "month"),
 )
 
+RECORD = "table_name string, loaded_from string, run_at string"
+
 
 @dataclass(frozen=True)
 class LayerLoader:
-    """Loads one environment's tables from one landing folder of raw feeds."""
+    """Loads one environment's tables from one landing folder of raw feeds.
+
+    ``silver`` names the layer of the star tables; a star under other cleaning
+    rules (``dimensions``) is kept in a layer of its own.
+    """
 
     spark: SparkSession
     store: TableStore
     source_dir: str
     source_format: str = "parquet"
     at: dt.datetime | None = None
+    dimensions: tuple[dims.DimensionSpec, ...] = dims.DIMENSIONS
+    silver: str = SILVER
 
     # --- reading ---------------------------------------------------------------------
 
     def raw(self, feed: str) -> DataFrame:
         return read_feed(self.spark, self.source_dir, feed, self.source_format)
 
-    def read(self, layer: str, name: str, like: DataFrame) -> DataFrame:
+    def read(self, layer: str, name: str, like: DataFrame,
+             partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Read a stored table back with the schema and column order it was built with."""
-        return self.store.read(layer, name, columns=like.columns, schema=_schema(like))
+        return self.store.read(layer, name, columns=like.columns, schema=like.schema,
+                               partition_by=partition_by)
+
+    # --- what stored tables were loaded from -------------------------------------------
+
+    def feed_states(self, *feeds: str) -> dict[str, str]:
+        """The present files of each feed in short: their number and a sum over path, time and size.
+
+        Only file listings are read, never contents.
+        """
+        def state(feed: str) -> DataFrame:
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .load(feed_path(self.source_dir, feed, self.source_format)))
+            mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
+            return files.agg(F.lit(feed).alias("feed"),
+                             F.concat_ws(":", F.count(F.lit(1)), F.sum(mark)).alias("state"))
+
+        # Listed files would make one task for each large file; a few tasks are enough for names.
+        setting = "spark.sql.files.maxPartitionNum"
+        before = self.spark.conf.get(setting, None)
+        self.spark.conf.set(setting, "64")
+        try:
+            return {r.feed: r.state for r in reduce(DataFrame.union, map(state, feeds)).collect()}
+        finally:
+            if before is None:
+                self.spark.conf.unset(setting)
+            else:
+                self.spark.conf.set(setting, before)
+
+    def records(self, layer: str) -> dict[str, tuple[str, str]]:
+        """Per completed table of a layer: what it was loaded from, and by the run of which time."""
+        try:
+            rows = self.spark.read.schema(RECORD).json(self._record_path(layer, "*")).collect()
+        except AnalysisException:
+            return {}
+        return {r.table_name: (r.loaded_from, r.run_at) for r in rows}
+
+    def _record(self, layer: str, name: str, loaded_from: str) -> None:
+        self.spark.createDataFrame([(name, loaded_from, str(self.at))], RECORD).coalesce(1) \
+            .write.mode("overwrite").json(self._record_path(layer, name))
+
+    def _record_path(self, layer: str, name: str) -> str:
+        return f"{self.store.path(layer, name)}/_loaded_from/record"
 
     # --- silver ----------------------------------------------------------------------
 
@@ -59,38 +119,58 @@ class LayerLoader:
 
     def load_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
         """Write one dimension, replacing it, and return what reads back."""
+        state = self.feed_states(spec.feed)[spec.feed]
         df = self.build_dimension(spec)
-        self.store.overwrite(df, SILVER, spec.table, spec.partition_by)
-        return self.read(SILVER, spec.table, df)
+        self.store.overwrite(df, self.silver, spec.table, spec.partition_by)
+        self._record(self.silver, spec.table, state)
+        return self.read(self.silver, spec.table, df, spec.partition_by)
 
     def stored_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
-        return self.read(SILVER, spec.table, self.build_dimension(spec))
+        return self.read(self.silver, spec.table, self.build_dimension(spec), spec.partition_by)
 
     def clean_loans(self) -> DataFrame:
         return dims.clean_loans(self.raw("loan_details"), self.at)
 
     def load_fact(self) -> DataFrame:
         """Build the fact from the stored dimensions and replace ``fact_loan``."""
-        loaded = {spec.table: self.stored_dimension(spec) for spec in dims.DIMENSIONS}
+        origin = _fact_origin(self.records(self.silver), self.dimensions,
+                              self.feed_states("loan_details")["loan_details"])
+        stored = {spec.table: self.stored_dimension(spec) for spec in self.dimensions}
         fact = build_fact_loan(
-            self.clean_loans(), loaded["dim_customer"], loaded["dim_account"],
-            loaded["dim_investor_loan"], loaded["dim_loan_defaulter"], loaded["dim_payment"])
-        self.store.overwrite(fact, SILVER, "fact_loan")
-        return self.read(SILVER, "fact_loan", fact)
+            self.clean_loans(), stored["dim_customer"], stored["dim_account"],
+            stored["dim_investor_loan"], stored["dim_loan_defaulter"], stored["dim_payment"])
+        self.store.overwrite(fact, self.silver, FACT)
+        self._record(self.silver, FACT, origin)
+        return self.stored_fact()
+
+    def stored_fact(self) -> DataFrame:
+        return self.store.read(self.silver, FACT, schema=FACT_SCHEMA, partition_by=())
 
     def stored_star(self) -> Star:
-        d = {spec.table: self.stored_dimension(spec) for spec in dims.DIMENSIONS}
-        fact_schema = _fact_like(self)
-        fact = self.read(SILVER, "fact_loan", fact_schema)
+        d = {spec.table: self.stored_dimension(spec) for spec in self.dimensions}
         return Star(d["dim_customer"], d["dim_account"], d["dim_investor_loan"],
-                    d["dim_loan_defaulter"], d["dim_payment"], fact)
+                    d["dim_loan_defaulter"], d["dim_payment"], self.stored_fact())
+
+    def current_star(self) -> Star:
+        """The stored star, after loading the tables that are missing or older than their feeds."""
+        feeds = self.feed_states(*LOAN_BOOK_FEEDS)
+        stored = self.records(self.silver)
+        for spec in self.dimensions:
+            if stored.get(spec.table, ("",))[0] != feeds[spec.feed]:
+                self.load_dimension(spec)
+                stored[spec.table] = (feeds[spec.feed], str(self.at))
+        if stored.get(FACT, ("",))[0] != _fact_origin(stored, self.dimensions,
+                                                      feeds["loan_details"]):
+            self.load_fact()
+        return self.stored_star()
 
     # --- gold ------------------------------------------------------------------------
 
     def load_gold(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                   order_by: str | None = None) -> DataFrame:
         self.store.overwrite(df, GOLD, name, partition_by, many_small_folders=True)
-        out = self.read(GOLD, name, df)
+        self._record(GOLD, name, self.silver)
+        out = self.read(GOLD, name, df, partition_by)
         return out.orderBy(F.col(order_by).asc_nulls_first()) if order_by else out
 
     # --- the daily refresh -----------------------------------------------------------
@@ -103,70 +183,51 @@ class LayerLoader:
         """
         if self.at is None:
             raise ValueError("a refresh needs a fixed run timestamp")
-        written: list[tuple[str, DataFrame]] = []
-        for spec in dims.DIMENSIONS:
-            written.append((spec.table, self._step(
-                SILVER, spec.table, resume, lambda s=spec: self.load_dimension(s),
-                lambda s=spec: self.stored_dimension(s))))
-        written.append(("fact_loan", self._step(
-            SILVER, "fact_loan", resume, self.load_fact,
-            lambda: self.read(SILVER, "fact_loan", _fact_like(self)))))
+        done = {(layer, name) for layer in (self.silver, GOLD) if resume
+                for name, (_, run_at) in self.records(layer).items() if run_at == str(self.at)}
+
+        def step(layer: str, name: str, load: Callable[[], DataFrame],
+                 stored: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+            return name, stored() if (layer, name) in done else load()
+
+        written = [step(self.silver, spec.table, lambda: self.load_dimension(spec),
+                        lambda: self.stored_dimension(spec)) for spec in self.dimensions]
+        written.append(step(self.silver, FACT, self.load_fact, self.stored_fact))
         star = self.stored_star()
         for name, builder, layout, order in GOLD_TABLES:
             built = builder(star)
-            written.append((name, self._step(
-                GOLD, name, resume,
-                lambda n=name, b=built, lay=layout, o=order: self.load_gold(n, b, lay, o),
-                lambda n=name, b=built: self.read(GOLD, n, b))))
+            written.append(step(GOLD, name, lambda: self.load_gold(name, built, layout, order),
+                                lambda: self.read(GOLD, name, built, layout)))
         counts = [(name, df.count()) for name, df in written]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
-    def _step(self, layer, name, resume, build, stored) -> DataFrame:
-        if resume and self._completed(layer, name):
-            return stored()
-        out = build()
-        self._mark(layer, name)
-        return out
-
-    def _marker(self, layer: str, name: str) -> str:
-        stamp = self.at.strftime("%Y%m%dT%H%M%S%f") if self.at else "adhoc"
-        return self.store.path("_runs", f"{stamp}/{layer}/{name}")
-
-    def _mark(self, layer: str, name: str) -> None:
-        self.spark.createDataFrame([(layer, name)], "layer string, table string") \
-            .coalesce(1).write.mode("overwrite").json(self._marker(layer, name))
-
-    def _completed(self, layer: str, name: str) -> bool:
-        try:
-            return self.spark.read.json(self._marker(layer, name)).count() == 1
-        except AnalysisException:
-            return False
-
-
-def _schema(df: DataFrame) -> StructType:
-    return df.schema
-
 
-def _fact_like(p: LayerLoader) -> DataFrame:
-    """An unevaluated fact plan, used only for its schema and column order."""
-    empty = {spec.table: p.build_dimension(spec).limit(0) for spec in dims.DIMENSIONS}
-    fact = build_fact_loan(p.clean_loans().limit(0), empty["dim_customer"], empty["dim_account"],
-                           empty["dim_investor_loan"], empty["dim_loan_defaulter"],
-                           empty["dim_payment"])
-    return fact.select(*FACT_COLUMNS)
+def _fact_origin(records: dict[str, tuple[str, str]], specs: tuple[dims.DimensionSpec, ...],
+                 loans: str) -> str:
+    """What a fact is loaded from: the loan feed and whatever the stored dimensions came from."""
+    return " ".join([loans, *[records.get(spec.table, ("none",))[0] for spec in specs]])
 
 
 def publish_table(spark: SparkSession, name: str, path: str, like: DataFrame,
-                  fmt: str = "parquet") -> DataFrame:
-    """Register the files at ``path`` as the catalog table ``name``, replacing it.
+                  partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
+    """Publish the files at ``path`` in the catalog under ``name``, replacing what had that name.
 
-    The table is external: dropping the previous registration never deletes
-    data, and the declared schema keeps folder values such as ``202001``
-    typed as they were written.
+    The files are registered as the external table ``<name>_files``: dropping
+    an earlier registration never deletes data, and the declared schema keeps
+    folder values such as ``202001`` typed as they were written.  ``name`` is
+    a view over it that tells empty from missing values in layout columns.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=like.schema)
-    return spark.table(name).select(*like.columns)
+    exact = exact_columns(like.schema, partition_by)
+    files = f"{name}_files"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {files}")
+    spark.catalog.createTable(files, path=path, source=fmt,
+                              schema=StructType(like.schema.fields + exact))
+    repeated = {f.name.removesuffix(EXACT) for f in exact}
+    columns = [f"coalesce({c}, {c}{EXACT}) AS {c}" if c in repeated else c for c in like.columns]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {files}")
+    return spark.table(name)
 
 
 def reload_with_new_columns(store: TableStore, layer: str, name: str, df: DataFrame,

@@ -21,6 +21,16 @@ ENV_CONF = "spark.creditloom.env"
 EXACT = "__exact"
 
 
+def exact_columns(schema: StructType, partition_by: tuple[str, ...] | list[str]
+                  ) -> list[StructField]:
+    """The columns that keep the exact text of a layout's text columns.
+
+    A folder name cannot tell '' from NULL, so the files hold the value as well.
+    """
+    return [StructField(c + EXACT, StringType()) for c in partition_by
+            if schema[c].dataType == StringType()]
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Paths ``<root>/<env>/<layer>/<table>`` and whole-table reads and writes."""
@@ -55,9 +65,8 @@ class TableStore:
         """
         path = self.path(layer, name)
         cols = list(partition_by)
-        # A folder name cannot tell '' from NULL, so files keep the exact text as well.
-        text = {f.name for f in df.schema.fields if f.dataType == StringType()}
-        df = df.withColumns({c + EXACT: F.col(c) for c in cols if c in text})
+        df = df.withColumns({f.name: F.col(f.name.removesuffix(EXACT))
+                             for f in exact_columns(df.schema, cols)})
         out = df
         if cols and many_small_folders:
             n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -83,18 +92,20 @@ class TableStore:
         columns: list[str] | None = None,
         schema: StructType | None = None,
         merge_schema: bool = False,
+        partition_by: tuple[str, ...] | list[str] | None = None,
     ) -> DataFrame:
         """Read a stored table; ``columns`` restores the declared column order.
 
         Partition columns come back last from a partitioned folder, and a
         ``yyyyMM`` folder value would be typed as a number unless the schema
-        says otherwise, so callers pass the declared schema and order.
+        says otherwise, so callers pass the declared schema and order.  Those
+        who know the layout pass it too: without it any text column may be
+        part of it, which keeps filters on text from reaching the files.
         """
         reader = self._spark().read.format(self.fmt)
         if schema is not None:
-            text = [f.name for f in schema.fields if f.dataType == StringType()]
-            reader = reader.schema(StructType(
-                schema.fields + [StructField(c + EXACT, StringType()) for c in text]))
+            layout = schema.names if partition_by is None else partition_by
+            reader = reader.schema(StructType(schema.fields + exact_columns(schema, layout)))
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(layer, name))
