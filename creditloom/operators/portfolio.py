@@ -8,10 +8,13 @@ which map-side combining reduces to one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import is_charged_off, issue_month
+from creditloom.functions.cleaning import is_charged_off, issue_month, normalized_status
+from creditloom.operators.joins import left_join
 
 
 # The load stamp and the surrogate keys, which are derived from other columns of the row.
@@ -36,13 +39,17 @@ def investor_visible_loans(investor_loans: DataFrame, loans: DataFrame) -> DataF
     Row-level security as a join: an investor sees a loan only through one
     of its own investor lines.
     """
+    return _funded_loans(investor_loans, loans).drop("member_id")
+
+
+def _funded_loans(investor_loans: DataFrame, loans: DataFrame) -> DataFrame:
     lines = distinct_rows(investor_loans).where(F.col("investor_id").isNotNull()).select(
         "investor_id", "loan_id", F.col("loan_funded_amount").alias("investor_funded_amount"))
     loan_rows = distinct_rows(loans).select("loan_id", "funded_amount", "issue_date",
-                                            "loan_status")
+                                            "loan_status", "member_id")
     return lines.join(loan_rows, "loan_id").select(
         "investor_id", "loan_id", "investor_funded_amount", "funded_amount", "issue_date",
-        "loan_status")
+        "loan_status", "member_id")
 
 
 def investor_exposure(investor_loans: DataFrame, loans: DataFrame) -> DataFrame:
@@ -186,3 +193,87 @@ def state_risk_summary(late: DataFrame, premium: DataFrame, scores: DataFrame) -
         F.try_divide(F.col("tp").cast("double"), F.col("tc")).alias("premium_share"),
         "average_score",
     )
+
+
+def investor_concentration_by_state(investor_loans: DataFrame, loans: DataFrame,
+                                    customers: DataFrame) -> DataFrame:
+    """Share of each investor's funded amount per borrower state.
+
+    A borrower known under two states counts in both; the investor's total
+    counts each of its lines once, through the first state of the borrower.
+    """
+    by_member = Window.partitionBy("borrower").orderBy("state")
+    states = (customers.where(F.col("member_id").isNotNull())
+              .select(F.col("member_id").alias("borrower"), "state").distinct()
+              .withColumn("first_state", F.row_number().over(by_member) == 1))
+    rows = left_join(_funded_loans(investor_loans, loans), states, "member_id", "borrower",
+                     "loan_id")
+    amount = F.col("investor_funded_amount").cast("bigint")
+    once = F.when(F.coalesce("first_state", F.lit(True)), amount)
+    per_state = rows.groupBy("investor_id", "state").agg(
+        F.count_distinct("loan_id").alias("loans"),
+        F.coalesce(F.sum(amount), F.lit(0)).alias("funded_amount"),
+        F.coalesce(F.sum(once), F.lit(0)).alias("counted_once"))
+    total = F.sum("counted_once").over(Window.partitionBy("investor_id"))
+    return per_state.withColumn("funded_total", total).drop("counted_once").withColumn(
+        "state_share", F.try_divide(F.col("funded_amount").cast("double"), F.col("funded_total")))
+
+
+SETTLED_STATUSES = ("fully paid", "charged off", "default")
+
+
+def investor_realised_return(investor_loans: DataFrame, loans: DataFrame,
+                             payments: DataFrame) -> DataFrame:
+    """What settled loans have paid back to each investor against what it put in.
+
+    An investor gets the part of a loan's payments that it funded.
+    """
+    received = payments.groupBy("loan_id").agg(
+        F.max(F.col("total_payment_received").cast("double")).alias("received"))
+    rows = (investor_visible_loans(investor_loans, loans)
+            .where(normalized_status(F.col("loan_status")).isin(*SETTLED_STATUSES)
+                   & F.col("investor_funded_amount").isNotNull() & (F.col("funded_amount") > 0))
+            .join(received.where(F.col("received").isNotNull()), "loan_id"))
+    part = F.col("received") * F.col("investor_funded_amount") / F.col("funded_amount")
+    out = rows.groupBy("investor_id").agg(
+        F.count_distinct("loan_id").alias("settled_loans"),
+        F.sum(F.col("investor_funded_amount").cast("bigint")).alias("funded_total"),
+        F.sum(part).alias("received_total"))
+    return out.withColumn("return_ratio", F.try_divide("received_total", "funded_total"))
+
+
+def expected_installments_by_month(loans: DataFrame, snapshot: dt.date) -> DataFrame:
+    """Installments that running loans still owe per month after the snapshot's month.
+
+    Loans are first summed up by the span of months in which they owe, so the
+    months are spread out over a table whose size is set by the calendar.
+    """
+    status = normalized_status(F.col("loan_status"))
+    issued = F.trunc("issue_date", "MM")
+    running = (distinct_rows(loans)
+               .where(~status.isin(*SETTLED_STATUSES) & F.col("loan_id").isNotNull()
+                      & F.col("installment").isNotNull())
+               .select("loan_id", F.col("installment").cast("double").alias("installment"),
+                       F.greatest(F.add_months(issued, 1),
+                                  F.lit(snapshot.replace(day=1)) + F.expr("INTERVAL 1 MONTH"))
+                       .cast("date").alias("first"),
+                       F.add_months(issued, F.col("term_months")).alias("last"))
+               .where(F.col("first") <= F.col("last")))
+    spans = running.groupBy("loan_id", "first", "last").agg(F.sum("installment").alias("amount"))
+    amounts = spans.groupBy("first", "last").agg(F.sum("amount").alias("amount")).select(
+        _months("first", "last").alias("months"), "amount", F.lit(0).alias("loans"))
+    # A loan with several spans owes once in the months they share.
+    per_loan = spans.groupBy("loan_id").agg(
+        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    months = F.array_distinct(F.flatten(F.transform(
+        "spans", lambda s: _months(s["first"], s["last"]))))
+    counts = per_loan.groupBy("spans").agg(F.count(F.lit(1)).alias("loans")).select(
+        months.alias("months"), F.lit(0.0).alias("amount"), "loans")
+    return (amounts.unionByName(counts)
+            .select(F.explode("months").alias("month"), "amount", "loans")
+            .groupBy(issue_month(F.col("month")).alias("month"))
+            .agg(F.sum("loans").alias("loans"), F.sum("amount").alias("expected_amount")))
+
+
+def _months(first: Column | str, last: Column | str) -> Column:
+    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))

@@ -120,3 +120,53 @@ SELECT state, count(DISTINCT mem_id) AS members FROM loan_customer_data GROUP BY
 INVESTOR_LINE_COUNTS_SQL = """
 SELECT investor_id, count(*) AS lines, sum(count(*)) OVER () AS total
 FROM loan_investors WHERE investor_id IS NOT NULL GROUP BY investor_id"""
+
+# Share of each investor's funded amount per borrower state.
+INVESTOR_CONCENTRATION_BY_STATE_SQL = with_silver("""
+, lines AS (
+  SELECT row_number() OVER () AS line, i.investor_id, i.loan_id, i.loan_funded_amount AS amount,
+         l.member_id
+  FROM (SELECT DISTINCT * FROM dim_investor_loan WHERE investor_id IS NOT NULL) i
+  JOIN (SELECT DISTINCT * FROM clean_loans) l ON l.loan_id = i.loan_id
+), totals AS (
+  SELECT investor_id, CAST(COALESCE(sum(amount), 0) AS BIGINT) AS funded_total
+  FROM lines GROUP BY investor_id
+)
+SELECT n.investor_id, s.state, count(DISTINCT n.loan_id) AS loans,
+       CAST(COALESCE(sum(n.amount), 0) AS BIGINT) AS funded_amount, t.funded_total,
+       CASE WHEN t.funded_total <> 0 THEN COALESCE(sum(n.amount), 0) / t.funded_total END
+         AS state_share
+FROM lines n
+LEFT JOIN (SELECT DISTINCT member_id, state FROM dim_customer) s ON s.member_id = n.member_id
+JOIN totals t ON t.investor_id = n.investor_id
+GROUP BY n.investor_id, s.state, t.funded_total""")
+
+# What settled loans have paid back to each investor.
+INVESTOR_REALISED_RETURN_SQL = _visible("""
+SELECT v.investor_id, count(DISTINCT v.loan_id) AS settled_loans,
+       CAST(sum(v.investor_funded_amount) AS BIGINT) AS funded_total,
+       sum(p.received * v.investor_funded_amount / v.funded_amount) AS received_total,
+       CASE WHEN sum(v.investor_funded_amount) <> 0
+            THEN received_total / sum(v.investor_funded_amount) END AS return_ratio
+FROM visible v
+JOIN (SELECT loan_id, CAST(max(total_payment_received) AS DOUBLE) AS received
+      FROM dim_payment GROUP BY loan_id) p ON p.loan_id = v.loan_id
+WHERE lower(trim(v.loan_status)) IN ('fully paid', 'charged off', 'default')
+  AND v.investor_funded_amount IS NOT NULL AND p.received IS NOT NULL AND v.funded_amount > 0
+GROUP BY v.investor_id""")
+
+# Installments still owed per month after March 2021.
+EXPECTED_INSTALLMENTS_BY_MONTH_SQL = with_silver("""
+, owed AS (
+  SELECT loan_id, CAST(installment AS DOUBLE) AS installment,
+         unnest(generate_series(date_trunc('month', issue_date) + INTERVAL 1 MONTH,
+                                date_trunc('month', issue_date) + to_months(term_months),
+                                INTERVAL 1 MONTH)) AS month
+  FROM (SELECT DISTINCT * FROM clean_loans)
+  WHERE lower(trim(loan_status)) NOT IN ('fully paid', 'charged off', 'default')
+    AND loan_id IS NOT NULL AND issue_date IS NOT NULL AND term_months IS NOT NULL
+    AND installment IS NOT NULL
+)
+SELECT strftime(month, '%Y%m') AS month, count(DISTINCT loan_id) AS loans,
+       sum(installment) AS expected_amount
+FROM owed WHERE month > DATE '2021-03-31' GROUP BY ALL""")

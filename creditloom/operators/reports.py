@@ -119,6 +119,28 @@ def borrower_campaign(star: Star) -> DataFrame:
     return by_month(out, "year_month")
 
 
+def borrower_campaign_lineage(star: Star) -> DataFrame:
+    """The feed ids behind each row of the borrower campaign gold table.
+
+    Joined as that table is, so the joined rows of one gold row add up to its
+    ``total_borrowers``.
+    """
+    rows = (
+        star.fact.where(F.col("issue_date").isNotNull())
+        .select("loan_defaulter_key", "customer_key", "account_key", "issue_date")
+        .join(star.loan_defaulter.select("loan_defaulter_key", "defaulter_id"),
+              "loan_defaulter_key")
+        .join(star.customer.select("customer_key", "customer_id", "state", "age_bracket"),
+              "customer_key")
+        .join(star.account.select("account_key", "loan_id", "account_id", "employment_length"),
+              "account_key")
+    )
+    return rows.groupBy("state", "employment_length", "age_bracket",
+                        month_of().alias("year_month"),
+                        "loan_id", "account_id", "customer_id", "defaulter_id").agg(
+        F.count(F.lit(1)).alias("joined_rows"))
+
+
 def premium_by_month(star: Star) -> DataFrame:
     """The defaulter join stays although unused: it drops and repeats rows."""
     rows = star_rows(star, defaulter=True, dated=True)

@@ -195,3 +195,11 @@ FROM (
            AS premium_members,
          count(DISTINCT c.member_id) AS total_members
   {_RECENT_MEMBERS} GROUP BY c.country, c.state)""")
+
+# The feed ids behind each row of the borrower campaign gold table.
+BORROWER_CAMPAIGN_LINEAGE_SQL = with_silver(f"""
+SELECT c.state, a.employment_length, c.age_bracket, {MONTH} AS year_month, a.loan_id,
+       a.account_id, c.customer_id, d.defaulter_id, count(*) AS joined_rows
+{FDC} JOIN dim_account a ON a.account_key = f.account_key
+WHERE f.issue_date IS NOT NULL
+GROUP BY ALL""")

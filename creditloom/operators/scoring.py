@@ -207,3 +207,31 @@ def score_vs_platform_grade(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """Platform grade of the account row against the scorecard's final grade."""
     return _scored_loans(star, rules).groupBy("grade", "loan_final_grade").agg(
         F.count(F.lit(1)).alias("scored_rows"))
+
+
+def grade_migration_by_vintage(star: Star, rules: RuleSet = CODED) -> DataFrame:
+    """Loans per issue year, platform grade and scorecard grade, with observed charge-offs.
+
+    A loan counts once per group however often its feed rows repeat.
+    """
+    rows = _scored_loans(star, rules).where(F.col("issue_date").isNotNull())
+    charged_off = F.when(is_charged_off(F.col("loan_status")), F.col("loan_id"))
+    out = rows.groupBy(F.year("issue_date").alias("issue_year"), "grade", "loan_final_grade").agg(
+        F.count_distinct("loan_id").alias("loans"),
+        F.count_distinct(charged_off).alias("charged_off"))
+    return out.withColumn("charge_off_rate", F.col("charged_off") / F.col("loans"))
+
+
+def premium_conversion_targets(star: Star, years: int = 2, rules: RuleSet = CODED) -> DataFrame:
+    """Borrowers with recent loans and no premium account, with their mean loan score.
+
+    One row per member and distinct set of personal details.  A member is
+    left out when any of its customer rows is premium.
+    """
+    premium = star.customer.where(F.col("premium_status") == "TRUE").select("member_id")
+    people = star.customer.select("member_id", "first_name", "last_name", "age_bracket", "state",
+                                  "country").distinct()
+    scores = customer_total_score(star, years, rules).select(
+        "member_id", F.try_divide(F.col("total_loan_score").cast("double"),
+                                  F.col("loans_scored")).alias("average_loan_score"))
+    return people.join(scores, "member_id").join(premium, "member_id", "left_anti")

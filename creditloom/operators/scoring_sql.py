@@ -235,3 +235,25 @@ FROM (SELECT loan_final_grade, loan_id,
                   WHEN lower(trim(loan_status)) = 'fully paid' THEN 0 END AS outcome
       FROM by_loan_scored)
 WHERE outcome IS NOT NULL GROUP BY loan_final_grade""")
+
+# Loans per issue year, platform grade and scorecard grade.
+GRADE_MIGRATION_BY_VINTAGE_SQL = _by_loan("""
+SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, grade, loan_final_grade,
+       count(DISTINCT loan_id) AS loans,
+       count(DISTINCT loan_id) FILTER (
+         WHERE lower(trim(loan_status)) IN ('charged off', 'default')) AS charged_off,
+       charged_off / loans AS charge_off_rate
+FROM by_loan_scored WHERE issue_date IS NOT NULL GROUP BY ALL""")
+
+# Borrowers with recent loans and no premium account.
+PREMIUM_CONVERSION_TARGETS_SQL = _by_loan("""
+SELECT DISTINCT c.member_id, c.first_name, c.last_name, c.age_bracket, c.state, c.country,
+       t.average_loan_score
+FROM dim_customer c
+JOIN (SELECT member_id, CAST(sum(loan_score) AS DOUBLE) / NULLIF(count(loan_score), 0)
+               AS average_loan_score
+      FROM by_loan_scored
+      WHERE year(issue_date) >= (SELECT max(year(issue_date)) FROM fact_loan) - 1
+      GROUP BY member_id) t ON t.member_id = c.member_id
+WHERE NOT EXISTS (SELECT 1 FROM dim_customer p
+                  WHERE p.member_id = c.member_id AND p.premium_status = 'TRUE')""")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import normalized_status
+from creditloom.functions.cleaning import is_charged_off, issue_month, normalized_status
 
 CURRENT_COLUMNS = ("loan_id", "loan_status", "total_pymnt_rec", "last_pymnt_amnt", "last_pymnt_d",
                    "as_of_date", "received_at", "update_id")
@@ -168,6 +168,39 @@ def status_snapshot_drift(loans: DataFrame, current: DataFrame) -> DataFrame:
                                     "latest_as_of_date")
 
 
+def monthly_delinquency_trend(loans: DataFrame, messages: DataFrame) -> DataFrame:
+    """Late and charged-off share of loans per issue month at the end of each business month.
+
+    A version counts in every month on whose last day it is valid.  Loans are
+    first counted per issue month and span of business months, so the months
+    are spread out over a table whose size is set by the calendar.
+    """
+    business = messages.select(F.trunc("as_of_date", "MM").alias("month")).distinct()
+    latest = business.select(F.max("month")).scalar()
+    versions = versions_from_points(status_points(messages)).select(
+        "loan_id", F.trunc("valid_from", "MM").alias("first"),
+        F.add_months(F.trunc("valid_to", "MM"), -1).alias("last"),
+        F.when(is_charged_off(F.col("loan_status")), "charged off")
+        .when(normalized_status(F.col("loan_status")).startswith("late"), "late")
+        .otherwise("other").alias("state"))
+    issued = loans.select("loan_id", issue_month(F.col("issue_date")).alias("issue_month")) \
+        .where(F.col("issue_month").isNotNull()).distinct()
+    spans = versions.where(F.col("last").isNull() | (F.col("first") <= F.col("last"))) \
+        .join(issued, "loan_id").groupBy("issue_month", "first", "last", "state") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    monthly = spans.withColumn("last", F.coalesce("last", latest)).select(
+        "issue_month", "state", "n",
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    out = monthly.join(business, "month").groupBy(
+        "issue_month", issue_month(F.col("month")).alias("business_month")).agg(
+        F.sum("n").alias("loans"),
+        F.sum(F.when(F.col("state") == "late", F.col("n")).otherwise(0)).alias("late_loans"),
+        F.sum(F.when(F.col("state") == "charged off", F.col("n")).otherwise(0))
+        .alias("charged_off_loans"))
+    return out.withColumn("delinquent_share", (F.col("late_loans") + F.col("charged_off_loans"))
+                          / F.col("loans"))
+
+
 # --- Per-day counts with a lateness cut-off -------------------------------------------
 
 

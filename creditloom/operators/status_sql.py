@@ -83,3 +83,24 @@ steps AS (
 )
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT loan_id) AS loans
 FROM steps WHERE from_status IS NOT NULL GROUP BY from_status, to_status"""
+
+# Late and charged-off share of loans per issue month at the end of each business month.
+MONTHLY_DELINQUENCY_TREND_SQL = f"""
+WITH history AS ({LOAN_STATUS_HISTORY_SCD2_SQL}),
+months AS (SELECT DISTINCT last_day(as_of_date) AS month_end FROM loan_status_updates),
+issued AS (
+  SELECT DISTINCT loan_id, strftime(issue_date, '%Y%m') AS issue_month
+  FROM loan_details WHERE issue_date IS NOT NULL AND loan_id <> 'null'
+)
+SELECT i.issue_month, strftime(m.month_end, '%Y%m') AS business_month,
+       count(DISTINCT h.loan_id) AS loans,
+       count(DISTINCT h.loan_id) FILTER (WHERE lower(trim(h.loan_status)) LIKE 'late%')
+         AS late_loans,
+       count(DISTINCT h.loan_id) FILTER (
+         WHERE lower(trim(h.loan_status)) IN ('charged off', 'default')) AS charged_off_loans,
+       (late_loans + charged_off_loans) / loans AS delinquent_share
+FROM history h
+JOIN months m ON h.valid_from <= m.month_end
+             AND (h.valid_to IS NULL OR m.month_end < h.valid_to)
+JOIN issued i ON i.loan_id = h.loan_id
+GROUP BY i.issue_month, m.month_end"""

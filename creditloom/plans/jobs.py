@@ -139,6 +139,36 @@ def hardship_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.hardship_borrowers(_star(spark, source_dir).loan_defaulter)
 
 
+def borrower_campaign_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed records behind each row of the borrower campaign gold table."""
+    return reports.borrower_campaign_lineage(_star(spark, source_dir))
+
+
+CAMPAIGN_REPORTS = (
+    ("late_loans_by_state_month", reports.late_loans),
+    ("debt_and_income_by_state_month", reports.debt_and_income),
+    ("employment_length_distribution", reports.employment_distribution),
+    ("home_owners_by_state", reports.home_owners),
+    ("delinquency_by_state_month", reports.delinquency_rate),
+    ("derogatory_borrowers_by_state_month", reports.derogatory_borrowers),
+    ("late_fees_by_state_month", reports.late_fees),
+    ("premium_by_state_month", reports.premium_by_month),
+    ("premium_campaign_gold", reports.premium_campaign),
+    ("premium_average_age_by_state", reports.premium_average_age),
+)
+
+
+def campaign_reports_from_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all reports of both campaigns from the stored silver tables; rows per report."""
+    loader = _loader(spark, source_dir)
+    star = loader.current_star()
+    counts = []
+    for name, report in CAMPAIGN_REPORTS:
+        loader.store.overwrite(report(star), "reports", name)
+        counts.append((name, loader.store.read("reports", name).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
 # --- Premium campaign ----------------------------------------------------------------
 
 
@@ -255,6 +285,16 @@ def charge_off_rate_by_score_grade(spark: SparkSession, source_dir: str) -> Data
     return scoring.charge_off_rate_by_score_grade(_star(spark, source_dir))
 
 
+def grade_migration_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans per issue year, platform grade and scorecard grade, with observed charge-offs."""
+    return scoring.grade_migration_by_vintage(_star(spark, source_dir))
+
+
+def premium_conversion_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent borrowers without a premium account, with their mean loan score."""
+    return scoring.premium_conversion_targets(_star(spark, source_dir))
+
+
 def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     """The platform's assigned grade against the scorecard's final grade."""
     return scoring.score_vs_platform_grade(_star(spark, source_dir))
@@ -286,6 +326,29 @@ def top_investors_by_funded(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.top_investors_by_funded(investor_exposure(spark, source_dir))
 
 
+def investor_concentration_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each investor's funded amount per borrower state."""
+    loader = _loader(spark, source_dir)
+    return portfolio.investor_concentration_by_state(
+        loader.build_dimension(dims.INVESTOR_LOAN), loader.clean_loans(),
+        loader.build_dimension(dims.CUSTOMER))
+
+
+def investor_realised_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What settled loans have paid back to each investor against what it put in."""
+    loader = _loader(spark, source_dir)
+    return portfolio.investor_realised_return(
+        loader.build_dimension(dims.INVESTOR_LOAN), loader.clean_loans(),
+        loader.build_dimension(dims.PAYMENT))
+
+
+def expected_installments_by_month(spark: SparkSession, source_dir: str,
+                                   snapshot: dt.date = dt.date(2021, 3, 31)) -> DataFrame:
+    """Installments that running loans still owe per month after the snapshot date's month."""
+    return portfolio.expected_installments_by_month(_loader(spark, source_dir).clean_loans(),
+                                                    snapshot)
+
+
 def monthly_issuance_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans issued, amount funded and mean interest rate per issue month."""
     return portfolio.monthly_issuance_volume(_loader(spark, source_dir).clean_loans())
@@ -478,6 +541,12 @@ def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_ops.status_transitions(status_ops.status_points(_status_feed(spark, source_dir)))
 
 
+def monthly_delinquency_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late and charged-off share of loans per issue month and business month."""
+    return status_ops.monthly_delinquency_trend(_loader(spark, source_dir).clean_loans(),
+                                                _status_feed(spark, source_dir))
+
+
 def status_snapshot_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans whose feed status disagrees with the change feed's latest status."""
     current = status_ops.latest_status(_status_feed(spark, source_dir))

@@ -22,6 +22,9 @@ CASES = [
     (jobs.hardship_summary, sql.HARDSHIP_SUMMARY_SQL),
     (jobs.installment_mismatch, sql.INSTALLMENT_MISMATCH_SQL),
     (jobs.pii_masked_customers, sql.PII_MASKED_CUSTOMERS_SQL),
+    (jobs.investor_concentration_by_state, sql.INVESTOR_CONCENTRATION_BY_STATE_SQL),
+    (jobs.investor_realised_return, sql.INVESTOR_REALISED_RETURN_SQL),
+    (jobs.expected_installments_by_month, sql.EXPECTED_INSTALLMENTS_BY_MONTH_SQL),
 ]
 
 

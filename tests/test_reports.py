@@ -23,6 +23,7 @@ CASES = [
     (jobs.late_fees_by_state_month, sql.LATE_FEES_BY_STATE_MONTH_SQL, 1e-6),
     (jobs.borrower_campaign_gold, sql.BORROWER_CAMPAIGN_GOLD_SQL, ROUNDED),
     (jobs.hardship_borrowers, sql.HARDSHIP_BORROWERS_SQL, 1e-6),
+    (jobs.borrower_campaign_lineage, sql.BORROWER_CAMPAIGN_LINEAGE_SQL, 1e-6),
     (jobs.premium_by_state_month, sql.PREMIUM_BY_STATE_MONTH_SQL, 1e-6),
     (jobs.premium_campaign_gold, sql.PREMIUM_CAMPAIGN_GOLD_SQL, 1e-6),
     (jobs.premium_average_age_by_state, sql.PREMIUM_AVERAGE_AGE_BY_STATE_SQL, 1e-6),

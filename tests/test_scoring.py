@@ -103,6 +103,8 @@ STAGES = [
     (jobs.customer_total_score, sql.CUSTOMER_TOTAL_SCORE_SQL),
     (jobs.grade_distribution_by_state, sql.GRADE_DISTRIBUTION_BY_STATE_SQL),
     (jobs.score_vs_platform_grade, sql.SCORE_VS_PLATFORM_GRADE_SQL),
+    (jobs.grade_migration_by_vintage, sql.GRADE_MIGRATION_BY_VINTAGE_SQL),
+    (jobs.premium_conversion_targets, sql.PREMIUM_CONVERSION_TARGETS_SQL),
 ]
 
 

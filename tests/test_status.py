@@ -23,6 +23,7 @@ CASES = [
     (jobs.daily_status_counts_streaming, sql.DAILY_STATUS_COUNTS_SQL),
     (jobs.streaming_loan_status_latest, sql.STATUS_UPDATES_UPSERT_SQL),
     (jobs.status_transition_counts, sql.STATUS_TRANSITION_COUNTS_SQL),
+    (jobs.monthly_delinquency_trend, sql.MONTHLY_DELINQUENCY_TREND_SQL),
 ]
 
 
