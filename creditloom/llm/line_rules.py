@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.line_dedup import line_key
-from creditloom.llm.tables import SPACES, materialize
+from creditloom.llm.tables import SPACES, materialize, text_version
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -60,13 +60,14 @@ def document_counts(docs: DataFrame, host_column: str) -> DataFrame:
     """The counts of each document, and its lines as hash and number of words."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.col(host_column).cast("string").alias("host"),
-                       text.alias("text"), F.monotonically_increasing_id().alias("row"))
+                       text.alias("text"), F.monotonically_increasing_id().alias("row"),
+                       text_version().alias("version"))
     with_word = F.filter("lines", lambda line: F.btrim(line, F.lit(SPACES)) != "")
     counted = (
         rows.withColumn("words", words_of(F.col("text")))
         .withColumn("lines", F.split("text", "\n")).withColumn("lines", with_word)
         .select(
-            "row", "doc_id", "host", "words", F.size("words").cast("long").alias("n_words"),
+            "row", "doc_id", "host", "version", "words", F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -76,26 +77,25 @@ def document_counts(docs: DataFrame, host_column: str) -> DataFrame:
     return with_repeated_words(counted)
 
 
-def boilerplate_lines(counts: DataFrame, min_documents: int, max_share: float) -> DataFrame:
-    """host, hash of the lines in more documents of their host than the limits allow."""
-    hosts = counts.groupBy("host").agg(F.count("*").alias("size"))
-    seen = (counts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+def boilerplate_lines(counts: DataFrame, min_documents: int) -> DataFrame:
+    """host, hash of the lines in at least ``min_documents`` different texts of their host."""
+    texts = (counts.select("host", "version", F.array_distinct("lines.hash").alias("hashes"))
+             .dropDuplicates(["host", "version"]))
+    return (texts.select("host", F.explode("hashes").alias("hash"))
             .groupBy("host", "hash").agg(F.count("*").alias("documents"))
-            .where(F.col("documents") >= min_documents))
-    return (seen.join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-            .where(F.col("documents") > max_share * F.col("size")).select("host", "hash"))
+            .where(F.col("documents") >= min_documents).select("host", "hash"))
 
 
 def apply_quality_rules(docs: DataFrame, host_column: str = "source", min_words: int = 50,
-                        max_repeat_percent: int = 50, min_documents: int = 10,
-                        max_share: float = 0.1) -> DataFrame:
+                        max_repeat_percent: int = 50, min_documents: int = 10) -> DataFrame:
     """Count words, symbols and repeats of each document, and judge it.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows.  Of the
     others, those are not ``kept`` that have fewer than ``min_words`` words
-    left without boilerplate: lines in at least ``min_documents`` documents
-    and more than ``max_share`` of all documents of their host.
+    left without boilerplate: lines in at least ``min_documents`` documents of
+    their host, however large it is.  Exact copies of a text count as one
+    document there, so a text isn't boilerplate for being copied.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, n_boilerplate_words, base_failed, kept.  A NULL text has
@@ -103,7 +103,7 @@ def apply_quality_rules(docs: DataFrame, host_column: str = "source", min_words:
     documents of their own.
     """
     counts = materialize(document_counts(docs, host_column))
-    common = materialize(boilerplate_lines(counts, min_documents, max_share)
+    common = materialize(boilerplate_lines(counts, min_documents)
                          .select(F.col("host").alias("of"), F.col("hash").alias("common")))
     lines = counts.select("row", "host", F.inline(F.col("lines").cast(
         "array<struct<hash: long, line_words: int>>")))
@@ -114,7 +114,7 @@ def apply_quality_rules(docs: DataFrame, host_column: str = "source", min_words:
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (
-        counts.drop("lines", "host").join(lost, "row", "left")
+        counts.drop("lines", "host", "version").join(lost, "row", "left")
         .withColumn("n_boilerplate_words", F.coalesce("lost", F.lit(0).cast("long")))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "n_boilerplate_words", failed.alias("base_failed"),

@@ -41,10 +41,21 @@ def test_boilerplate_is_judged_per_host(spark):
     rows += [(100 + i, prose(100 + i, 80), "en", "a", 0) for i in range(60)]
     rows += [(200 + i, notice.upper(), "en", None if i else "b", 0) for i in range(3)]
     found = {r.doc_id: (r.base_failed, r.kept, r.n_boilerplate_words) for r in apply_quality_rules(
-        spark.createDataFrame(rows, SCHEMA), min_documents=10, max_share=0.1).collect()}
+        spark.createDataFrame(rows, SCHEMA), min_documents=10).collect()}
     assert all(found[i] == (False, False, 63) for i in range(12))
     assert all(found[i] == (False, True, 0) for i in found if i >= 100)
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    notice, copied = prose(9, 60), prose(10, 80)
+    rows = [(i, f"{notice}\n{prose(i, 10)}", "en", "a", 0) for i in range(12)]
+    rows += [(100 + i, copied, "en", "a", 0) for i in range(15)]
+    rows += [(200 + i, prose(200 + i, 80), "en", "a", 0) for i in range(300)]
+    found = {r.doc_id: (r.kept, r.n_boilerplate_words) for r in apply_quality_rules(
+        spark.createDataFrame(rows, SCHEMA), min_documents=10).collect()}
+    assert all(found[i] == (False, 60) for i in range(12))
+    assert all(found[i] == (True, 0) for i in found if i >= 100)
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(frame(spark, [])).count() == 0
