@@ -8,6 +8,9 @@ correlation at distances one and two.  Strings that a Benjamini-Hochberg
 procedure rejects among those of like length are ordinary text; at most a set
 share of the rejected are keys lost by chance.  The others are reported.
 
+A key often follows a name or a path without a break.  So the parts of each
+string between its separators are tested as well, each in its own encoding.
+
 Everything here is DataFrame functions.
 """
 
@@ -26,6 +29,14 @@ KINDS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "random": (r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
+#: Parts of a ``random`` string, by the separators that end them: ``=``, and with it ``/``, ``_``
+#: and ``-``, or all.  Keys may hold some of these themselves.  Padding at the end belongs to a part.
+PARTS = {
+    "value": (r"[A-Za-z0-9+/_-]{18,}(=+$)?", 0, 20),
+    "path": (r"[A-Za-z0-9+_-]{18,}(=+$)?", 0, 20),
+    "name": (r"[A-Za-z0-9+/]{18,}(=+$)?", 0, 20),
+    "word": (r"[A-Za-z0-9+]{18,}(=+$)?", 0, 20),
+}
 #: Encodings by what their strings look like, narrowest first, and their alphabets in order.
 ENCODINGS = {
     r"^([0-9a-f]+|[0-9A-F]+)$": "0123456789abcdef",
@@ -35,9 +46,13 @@ ENCODINGS = {
 MASK = "[secret]"
 
 
-def _matches(name: str) -> Column:
-    """All matches of a kind in ``text``: the characters before each, the match, what counts."""
-    pattern, group, _ = KINDS[name]
+def _matches(kinds: dict[str, tuple]) -> list[Column]:
+    """For each kind, all its matches in ``text``."""
+    return [_matches_of(pattern, group).alias(name) for name, (pattern, group, _) in kinds.items()]
+
+
+def _matches_of(pattern: str, group: int) -> Column:
+    """The characters before each match, the match, what counts of it."""
     gaps = F.transform(F.split("text", pattern, -1), lambda gap: F.length(gap))
     found = F.arrays_zip(gaps.alias("gap"),
                          F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"),
@@ -46,22 +61,37 @@ def _matches(name: str) -> Column:
     return F.when(F.col("text").rlike(pattern), F.filter(found, lambda m: m["match"].isNotNull()))
 
 
-def located_matches(docs: DataFrame) -> DataFrame:
+def located_matches(docs: DataFrame, kinds: dict[str, tuple]) -> DataFrame:
     """Matches of every kind that are long enough: row, kind, start, end, value."""
-    kinds = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(name).alias("found"))
-                      for i, name in enumerate(KINDS)))
-    least = F.element_at(F.array(*(F.lit(least) for _, _, least in KINDS.values())),
+    found = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(name).alias("found"))
+                      for i, name in enumerate(kinds)))
+    least = F.element_at(F.array(*(F.lit(least) for _, _, least in kinds.values())),
                          F.col("kind") + 1)
     order = Window.partitionBy("row", "kind").orderBy("n")
     size = F.length("match")
     return (
-        docs.select("row", F.inline(kinds))
+        docs.select("row", F.inline(found))
         .select("row", "kind", F.posexplode("found").alias("n", "m")).select("row", "kind", "n", "m.*")
         .withColumn("end", F.sum(F.col("gap") + size).over(order))
         .where(F.length("value") >= least)
         .select("row", "kind", (F.col("end") - size).alias("start"), "end", "value"))
 
 
+def candidate_strings(runs: DataFrame) -> DataFrame:
+    """The ``random`` matches and their parts, each once.
+
+    Strings without a letter or a digit are left out.
+    """
+    whole = runs.select(F.struct("row", "kind", "start").alias("row"), F.col("value").alias("text"))
+    parts = located_matches(whole.select("row", *_matches(PARTS)), PARTS).select(
+        "row.row", "row.kind", (F.col("row.start") + F.col("start")).alias("start"),
+        (F.col("row.start") + F.col("end")).alias("end"), "value")
+    # The statistics need three symbols besides the padding.
+    return (runs.unionByName(parts).distinct()
+            .where(F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
+                   & (F.length(F.rtrim("value", F.lit("="))) > 2)))
+
+
 def randomness(strings: DataFrame) -> DataFrame:
     """Add ``symbols`` (alphabet size), ``n`` and ``p``: how likely random symbols stray as far."""
     alphabet = F.coalesce(*(F.when(F.col("key").rlike(form), F.lit(symbols))
@@ -122,14 +152,13 @@ def _spans(docs: DataFrame, lost_share: float) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     scanned = materialize(rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", text_version().alias("version"),
-        *(_matches(name).alias(name) for name in KINDS)))
-    matches = materialize(located_matches(scanned))
+        *_matches(KINDS)))
+    matches = materialize(located_matches(scanned, KINDS))
     is_random = F.col("kind") == list(KINDS).index("random")
-    candidates = matches.where(is_random & F.col("value").rlike("[0-9]")
-                               & F.col("value").rlike("[A-Za-z]"))
+    candidates = materialize(candidate_strings(matches.where(is_random)))
     every = (matches.where(~is_random).drop("value")
              .unionByName(random_strings(candidates, lost_share)))
-    before = (Window.partitionBy("row").orderBy("start", "kind")
+    before = (Window.partitionBy("row").orderBy("start", "kind", F.desc("end"))
               .rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct("start", "kind", "end", "covered")
     found = (
@@ -152,8 +181,8 @@ def find_secrets(docs: DataFrame, lost_share: float = 0.01) -> DataFrame:
 
     Kinds are ``assign`` (a value given to a password, secret, token or API
     key), ``access`` (access key ids), ``hex`` (32 or more hexadecimal digits)
-    and ``random`` (other strings that look random, outside of the spans
-    before them).  Spans are ordered by start.  A NULL text counts as empty;
+    and ``random`` (other strings that look random, or the parts of them that
+    do, outside of the spans before them).  Spans are ordered by start.  A NULL text counts as empty;
     repeated rows each give a row; other columns are ignored.
     """
     return _spans(docs, lost_share).select("doc_id", _named(F.col("spans")).alias("spans"))
