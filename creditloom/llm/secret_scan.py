@@ -80,7 +80,7 @@ def located_matches(docs: DataFrame, kinds: dict[str, tuple]) -> DataFrame:
 def candidate_strings(runs: DataFrame) -> DataFrame:
     """The ``random`` matches and their parts, each once.
 
-    Strings without a letter or a digit are left out.
+    Strings without a letter are numbers or rules, not keys.
     """
     whole = runs.select(F.struct("row", "kind", "start").alias("row"), F.col("value").alias("text"))
     parts = located_matches(whole.select("row", *_matches(PARTS)), PARTS).select(
@@ -88,7 +88,7 @@ def candidate_strings(runs: DataFrame) -> DataFrame:
         (F.col("row.start") + F.col("end")).alias("end"), "value")
     # The statistics need three symbols besides the padding.
     return (runs.unionByName(parts).distinct()
-            .where(F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
+            .where(F.col("value").rlike("[A-Za-z]")
                    & (F.length(F.rtrim("value", F.lit("="))) > 2)))
 
 

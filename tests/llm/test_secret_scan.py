@@ -59,15 +59,15 @@ def test_keys_behind_names_and_paths(spark):
     rng = random.Random(10)
     letters = string.ascii_letters + string.digits
     forms = [("AWS_SECRET_ACCESS_KEY=", letters + "+/", 40), ("services/hooks/incoming/", letters, 24),
-             ("session_signature=", "0123456789abcdef", 24)]
-    keys = {i: (forms[i % 3][0], "".join(rng.choices(forms[i % 3][1], k=forms[i % 3][2])))
+             ("session_signature=", "0123456789abcdef", 24), ("", string.ascii_letters, 24)]
+    keys = {i: (forms[i % 4][0], "".join(rng.choices(forms[i % 4][1], k=forms[i % 4][2])))
             for i in range(200)}
     texts = {i: f"set {name}{key} here" for i, (name, key) in keys.items()}
     texts |= {i: f"set {prose(i, 12).replace(' ', rng.choice('_/-'))} here" for i in range(200, 3000)}
     texts |= {3000: "a" + "=" * 30, 3001: "-" * 30, 3002: "=" * 30}
     masked = {r.doc_id: r.text for r in mask_secrets(frame(spark, texts)).collect()}
-    for form in range(3):
-        hidden = [key not in masked[i] for i, (_, key) in keys.items() if i % 3 == form]
+    for form in range(4):
+        hidden = [key not in masked[i] for i, (_, key) in keys.items() if i % 4 == form]
         assert sum(hidden) >= 45, (forms[form], sum(hidden))
     assert sum(masked[i] != texts[i] for i in range(200, 3000)) <= 28
 
