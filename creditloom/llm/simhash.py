@@ -1,7 +1,7 @@
 """SimHash near-duplicates: documents whose 64-bit fingerprints differ in few bits.
 
-Fingerprints within ``max_bits`` of each other agree on some half of six
-blocks of bits, so each is filed under every choice of three blocks.  Within a
+Fingerprints within ``max_bits`` of each other agree on some half of twice as
+many blocks of bits, so each is filed under every choice of half the blocks.  Within a
 file, a table of distances to reference fingerprints discards most pairs: by
 the triangle inequality two fingerprints differ by at least the largest
 difference of their distances to any reference.  What is left is compared bit
@@ -24,7 +24,8 @@ from creditloom.llm.components import connected_components, local_stars
 from creditloom.llm.tables import materialize
 
 HASH_SEED = 42
-BLOCKS = 6
+#: Fewer blocks would make files of fingerprints that share too few bits.
+LEAST_BLOCKS = 6
 REFERENCES = np.random.default_rng(0).integers(0, 2**64, size=16, dtype=np.uint64)
 
 
@@ -63,15 +64,16 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             .mapInArrow(compute, f"doc_id {id_type}, fingerprint long"))
 
 
-def _block_masks() -> list[int]:
+def _block_masks(max_bits: int) -> list[int]:
     """One mask for each choice of half the blocks, as signed longs."""
-    edges = np.linspace(0, 64, BLOCKS + 1).round().astype(int).tolist()
+    count = max(LEAST_BLOCKS, 2 * max_bits)
+    edges = np.linspace(0, 64, count + 1).round().astype(int).tolist()
     blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(blocks, BLOCKS // 2)]
+    masks = [sum(chosen) for chosen in combinations(blocks, count // 2)]
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def _tiled_files(distinct: DataFrame, tile_rows: int) -> DataFrame:
+def _tiled_files(distinct: DataFrame, tile_rows: int, max_bits: int = 3) -> DataFrame:
     """Fingerprints filed by masked value, files of one left out, large files in tiles.
 
     A file of more than ``tile_rows`` fingerprints is dealt into tiles, and
@@ -79,7 +81,7 @@ def _tiled_files(distinct: DataFrame, tile_rows: int) -> DataFrame:
     """
     masks = F.array(*(F.struct(F.lit(i).alias("mask"),
                                F.col("fingerprint").bitwiseAND(F.lit(m)).alias("file"))
-                      for i, m in enumerate(_block_masks())))
+                      for i, m in enumerate(_block_masks(max_bits))))
     filed = distinct.select("fingerprint", F.inline(masks))
     shared = (filed.groupBy("mask", "file").count().where("count > 1")
               .select("mask", "file", F.ceil(F.col("count") / tile_rows).alias("tiles")))
@@ -142,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                          .withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("first")))
-    links = _links(_tiled_files(distinct.select("fingerprint"), tile_rows), max_bits)
+    links = _links(_tiled_files(distinct.select("fingerprint"), tile_rows, max_bits), max_bits)
     reached = connected_components(links)
     grouped = materialize(
         distinct.join(reached, distinct["fingerprint"] == reached["node"], "left")

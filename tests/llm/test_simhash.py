@@ -68,6 +68,12 @@ def test_every_pair_in_reach_is_found(spark):
     assert len({next(iter(v)) for v in by_group.values()}) == len(by_group)
 
 
+def test_five_bits_in_five_blocks_are_found(spark):
+    far = sum(1 << b for b in (2, 15, 25, 35, 50))
+    distinct = spark.createDataFrame([(12345,), (12345 ^ far,)], "fingerprint long")
+    assert simhash._links(simhash._tiled_files(distinct, 8, 5), 5).count() == 1
+
+
 def test_nulls_and_no_documents(spark):
     rows = simhash.near_duplicates(frame(spark, [(None, "alone here now"), (None, None)])).collect()
     assert [r.component_id for r in rows] == [None, None] and all(r.kept for r in rows)
