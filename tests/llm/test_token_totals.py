@@ -30,6 +30,21 @@ def test_changes_add_up_and_batches_are_idempotent(spark, tmp_path):
                                  ("a", "en", "v2"): (1, 1)}
 
 
+def test_texts_without_an_id_of_their_own_all_count(spark, tmp_path):
+    def batch(*rows):
+        docs = frame(spark, list(rows), source="a")
+        return count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), "v")
+
+    def documents():
+        return store.totals().groupBy().sum("n_documents").first()[0]
+
+    store = TokenTotals(spark, str(tmp_path / "totals"))
+    store.apply(1, batch((None, "one"), (None, "two"), (None, "two"), (5, "three"), (5, "four")))
+    assert documents() == 4
+    store.apply(2, batch((None, "two"), (None, "six"), (5, "seven")))
+    assert documents() == 4
+
+
 def test_counts_of_odd_texts(spark):
     rows = count_tokens(frame(spark, ODD), tokenizer_file("byte_bpe_50k.tiktoken"), "v").collect()
     assert len(rows) == len(ODD)
