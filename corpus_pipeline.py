@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import line_crf, line_dedup, packing, secret_scan, simhash
 from creditloom.llm.queries import WORD_BPE
-from creditloom.llm.tables import read_table, tokenizer_file
+from creditloom.llm.tables import read_table, text_version, tokenizer_file
 from creditloom.sources.storage import checkpoint_dir
 
 
@@ -34,8 +34,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates; repeated rows become one."""
     kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("kept")
-    return docs.join(kept.select(F.col("doc_id").alias("kept_id")),
-                     docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi"
+    return docs.join(kept.select(F.col("doc_id").alias("kept_id"), F.col("version").alias("kept_text")),
+                     docs["doc_id"].eqNullSafe(F.col("kept_id"))
+                     & (text_version() == F.col("kept_text")), "left_semi"
                      ).dropDuplicates(["doc_id", "text"])
 
 

@@ -90,7 +90,7 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints that differ in at most three bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"),
-                                   shingle_words=3, max_bits=3)
+                                   shingle_words=3, max_bits=3).drop("version")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

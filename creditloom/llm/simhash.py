@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.batches import whole_groups
 from creditloom.llm.components import connected_components, local_stars
-from creditloom.llm.tables import materialize
+from creditloom.llm.tables import materialize, text_version
 
 HASH_SEED = 42
 #: Fewer blocks would make files of fingerprints that share too few bits.
@@ -49,19 +49,20 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and its fingerprint as a (signed) long; a NULL text counts as empty."""
+    """doc_id, text version and fingerprint as a (signed) long; a NULL text counts as empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text.as_py() or b"", shingle_words)
                               for text in batch.column("text")], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found.view(np.int64))],
-                ["doc_id", "fingerprint"])
+                [batch.column("doc_id"), batch.column("version"), pa.array(found.view(np.int64))],
+                ["doc_id", "version", "fingerprint"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(compute, f"doc_id {id_type}, fingerprint long"))
+    return (docs.select("doc_id", text_version().alias("version"),
+                        F.col("text").cast("binary").alias("text"))
+            .mapInArrow(compute, f"doc_id {id_type}, version long, fingerprint long"))
 
 
 def _block_masks(max_bits: int) -> list[int]:
@@ -131,8 +132,10 @@ def _links(tiled: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                     tile_rows: int = 2048) -> DataFrame:
-    """Each document with its fingerprint and group: doc_id, fingerprint, component_id, kept.
+    """Each document with its fingerprint and group.
 
+    Returns doc_id, version, fingerprint, component_id, kept.  ``version``
+    tells apart the texts of rows that share a doc_id or have none.
     ``fingerprint`` has 16 hexadecimal digits.  ``component_id`` is the
     smallest doc_id that can be reached over links of at most ``max_bits``
     differing bits; ``kept`` marks one row of each group.  Texts that are
@@ -152,6 +155,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     lowest = materialize(grouped.groupBy("component").agg(F.min("first").alias("lowest")))
     labels = materialize(grouped.join(lowest, "component").select("fingerprint", "lowest"))
     return prints.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "doc_id", "version", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("lowest.doc_id").alias("component_id"),
         (F.col("row") == F.col("lowest.row")).alias("kept"))

@@ -32,3 +32,10 @@ def test_stages_between(spark, sf001):
     one_each = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001)
     assert one_each.columns == docs.columns
     assert sorted(r.doc_id for r in one_each.collect()) == list(range(20))
+
+
+def test_near_copies_without_an_id_of_their_own_go(spark, sf001):
+    rows = [(i, version) for i, text in [(None, prose(1, 90)), (None, prose(2, 90)), (5, prose(3, 90))]
+            for version in (text, text.upper())]
+    one_each = corpus_pipeline.keep_one_of_each_group(spark, frame(spark, rows), sf001).collect()
+    assert sorted(r.text.lower() for r in one_each) == sorted(prose(n, 90) for n in (1, 2, 3))
