@@ -54,11 +54,11 @@ def debt_and_income(star: Star) -> DataFrame:
         _measure("income", "total_income"), _measure("debt", "total_debt"))
 
 
-def employment_distribution(star: Star) -> DataFrame:
+def employment_distribution(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customers joined to accounts on member, without the fact."""
-    accounts = star.account.where(F.col("employment_length").isNotNull()).select(
+    accounts = accounts.where(F.col("employment_length").isNotNull()).select(
         "member_id", "employment_length")
-    rows = star.customer.select("member_id", "state").join(accounts, "member_id")
+    rows = customers.select("member_id", "state").join(accounts, "member_id")
     out = rows.groupBy("employment_length", "state").agg(
         F.count("member_id").alias("total_customers"))
     return out.select("total_customers", "state", "employment_length")
@@ -162,8 +162,8 @@ def premium_customers(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("premium_status") == "TRUE")
 
 
-def premium_average_age(star: Star) -> DataFrame:
-    return premium_customers(star.customer).groupBy("state").agg(
+def premium_average_age(customers: DataFrame) -> DataFrame:
+    return premium_customers(customers).groupBy("state").agg(
         _measure("average_age", "average_age"))
 
 

@@ -178,17 +178,18 @@ def star_views(star: Star) -> dict[str, DataFrame]:
 
 def latest_issue_year(fact: DataFrame) -> Column:
     """The greatest issue year in the fact, as a scalar subquery column."""
-    return fact.select(F.max(F.year("issue_date"))).scalar()
+    return fact.select(F.year(F.max("issue_date"))).scalar()
 
 
 def recent_years(fact: DataFrame, n: int = 2) -> DataFrame:
     """Fact rows issued in the last ``n`` calendar years present in the data.
 
     The latest year is taken from the data, not from today, as a scalar
-    subquery: a single value, never a join against the fact.
+    subquery: a single value, never a join against the fact.  It bounds the
+    date itself, so the scan skips files and row groups of earlier years.
     """
     latest = latest_issue_year(fact)
-    return fact.where(F.year("issue_date") > latest - F.lit(n))
+    return fact.where(F.col("issue_date") >= F.make_date(latest - F.lit(n - 1), F.lit(1), F.lit(1)))
 
 
 def month_of(col: str = "issue_date") -> Column:

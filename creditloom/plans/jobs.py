@@ -105,7 +105,8 @@ def debt_and_income_by_state_month(spark: SparkSession, source_dir: str) -> Data
 
 def employment_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer-account rows per employment length and state."""
-    return reports.employment_distribution(_star(spark, source_dir))
+    return reports.employment_distribution(
+        *_loader(spark, source_dir).current_dimensions("dim_customer", "dim_account"))
 
 
 def home_owners_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +137,8 @@ def borrower_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hardship_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit-history rows of borrowers on a hardship plan."""
-    return reports.hardship_borrowers(_star(spark, source_dir).loan_defaulter)
+    return reports.hardship_borrowers(
+        *_loader(spark, source_dir).current_dimensions("dim_loan_defaulter"))
 
 
 def borrower_campaign_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,14 +149,15 @@ def borrower_campaign_lineage(spark: SparkSession, source_dir: str) -> DataFrame
 CAMPAIGN_REPORTS = (
     ("late_loans_by_state_month", reports.late_loans),
     ("debt_and_income_by_state_month", reports.debt_and_income),
-    ("employment_length_distribution", reports.employment_distribution),
+    ("employment_length_distribution",
+     lambda star: reports.employment_distribution(star.customer, star.account)),
     ("home_owners_by_state", reports.home_owners),
     ("delinquency_by_state_month", reports.delinquency_rate),
     ("derogatory_borrowers_by_state_month", reports.derogatory_borrowers),
     ("late_fees_by_state_month", reports.late_fees),
     ("premium_by_state_month", reports.premium_by_month),
     ("premium_campaign_gold", reports.premium_campaign),
-    ("premium_average_age_by_state", reports.premium_average_age),
+    ("premium_average_age_by_state", lambda star: reports.premium_average_age(star.customer)),
 )
 
 
@@ -164,8 +167,8 @@ def campaign_reports_from_silver(spark: SparkSession, source_dir: str) -> DataFr
     star = loader.current_star()
     counts = []
     for name, report in CAMPAIGN_REPORTS:
-        loader.store.overwrite(report(star), "reports", name)
-        counts.append((name, loader.store.read("reports", name).count()))
+        folder = loader.store.overwrite(report(star), "reports", name)
+        counts.append((name, loader.store.read("reports", name, folder=folder).count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
@@ -185,7 +188,8 @@ def premium_campaign_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def premium_average_age_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average age of premium customers per state, from the customer dimension alone."""
-    return reports.premium_average_age(_star(spark, source_dir))
+    return reports.premium_average_age(
+        *_loader(spark, source_dir).current_dimensions("dim_customer"))
 
 
 # --- The two latest years ------------------------------------------------------------
@@ -449,11 +453,13 @@ def quarantine_bad_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     annotated = quality.annotate_quarantine(loader.clean_loans())
     loadable = annotated.where(~F.col("quarantined")).drop("reason", "quarantined")
     rejected = annotated.where(F.col("quarantined")).drop("quarantined")
-    loader.store.overwrite(loadable, "silver", "loans_loadable")
-    loader.store.overwrite(rejected, "silver", "loans_quarantine")
-    back_ok = loader.store.read("silver", "loans_loadable").select(
+    stored = {name: loader.store.overwrite(rows, "silver", name) for name, rows in (
+        ("loans_loadable", loadable), ("loans_quarantine", rejected))}
+    back_ok = loader.store.read(
+        "silver", "loans_loadable", folder=stored["loans_loadable"]).select(
         "loan_id", F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason"))
-    back_bad = loader.store.read("silver", "loans_quarantine").select(
+    back_bad = loader.store.read(
+        "silver", "loans_quarantine", folder=stored["loans_quarantine"]).select(
         "loan_id", F.lit(True).alias("quarantined"), "reason")
     return back_ok.unionByName(back_bad)
 
@@ -609,6 +615,6 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = []
     for name, _, layout, _ in GOLD_TABLES:
         built = _gold(loader, star, name)
-        table = publish_table(spark, name, loader.store.path("gold", name), built, layout)
+        table = publish_table(spark, name, loader.store.folder("gold", name), built, layout)
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -7,29 +7,25 @@ stop, ends in the same state.  Writing each layer to storage also cuts the
 lineage: reports and gold plans start from stored files, not from the raw
 feeds.
 
-Each stored table carries a record of the feed files it was loaded from.  The
-record lies in the table's own folder, so replacing the table removes it, and
-it is written only once the table is complete.  Reports compare it with the
-feeds and load again just what is missing or out of date.
+Each stored version records the feed files it was loaded from.  Reports
+compare that with the feeds and load again just the tables that they read and
+that are missing or out of date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creditloom.operators import dimensions as dims
 from creditloom.operators import reports, scoring
 from creditloom.operators.star import FACT_SCHEMA, Star, build_fact_loan
-from creditloom.sources.feeds import LOAN_BOOK_FEEDS, feed_path, read_feed
-from creditloom.sources.storage import EXACT, TableStore, exact_columns
+from creditloom.sources.feeds import feed_path, read_feed
+from creditloom.sources.storage import EXACT, TableStore, Version, exact_columns
 
 SILVER, GOLD = "silver", "gold"
 FACT = "fact_loan"
@@ -41,7 +37,7 @@ GOLD_TABLES = (
     ("premium_campaign", reports.premium_campaign, (), "month"),
 )
 
-RECORD = "table_name string, loaded_from string, run_at string"
+Tables = dict[tuple[str, str], Version]
 
 
 @dataclass(frozen=True)
@@ -66,10 +62,10 @@ class LayerLoader:
         return read_feed(self.spark, self.source_dir, feed, self.source_format)
 
     def read(self, layer: str, name: str, like: DataFrame,
-             partition_by: tuple[str, ...] = ()) -> DataFrame:
+             partition_by: tuple[str, ...] = (), folder: str | None = None) -> DataFrame:
         """Read a stored table back with the schema and column order it was built with."""
         return self.store.read(layer, name, columns=like.columns, schema=like.schema,
-                               partition_by=partition_by)
+                               partition_by=partition_by, folder=folder)
 
     # --- what stored tables were loaded from -------------------------------------------
 
@@ -78,99 +74,109 @@ class LayerLoader:
 
         Only file listings are read, never contents.
         """
-        def state(feed: str) -> DataFrame:
-            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                     .load(feed_path(self.source_dir, feed, self.source_format)))
-            mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
-            return files.agg(F.lit(feed).alias("feed"),
-                             F.concat_ws(":", F.count(F.lit(1)), F.sum(mark)).alias("state"))
-
+        paths = {feed: feed_path(self.source_dir, feed, self.source_format) for feed in feeds}
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(list(paths.values())).select("path", "modificationTime", "length"))
+        feed = F.coalesce(*(F.when(F.contains("path", F.lit(f"/{path.rsplit('/', 1)[-1]}")), name)
+                            for name, path in paths.items()))
+        mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
         # Listed files would make one task for each large file; a few tasks are enough for names.
-        setting = "spark.sql.files.maxPartitionNum"
-        before = self.spark.conf.get(setting, None)
-        self.spark.conf.set(setting, "64")
-        try:
-            return {r.feed: r.state for r in reduce(DataFrame.union, map(state, feeds)).collect()}
-        finally:
-            if before is None:
-                self.spark.conf.unset(setting)
-            else:
-                self.spark.conf.set(setting, before)
-
-    def records(self, layer: str) -> dict[str, tuple[str, str]]:
-        """Per completed table of a layer: what it was loaded from, and by the run of which time."""
-        try:
-            rows = self.spark.read.schema(RECORD).json(self._record_path(layer, "*")).collect()
-        except AnalysisException:
-            return {}
-        return {r.table_name: (r.loaded_from, r.run_at) for r in rows}
-
-    def _record(self, layer: str, name: str, loaded_from: str) -> None:
-        self.spark.createDataFrame([(name, loaded_from, str(self.at))], RECORD).coalesce(1) \
-            .write.mode("overwrite").json(self._record_path(layer, name))
-
-    def _record_path(self, layer: str, name: str) -> str:
-        return f"{self.store.path(layer, name)}/_loaded_from/record"
+        states = (files.coalesce(8).groupBy(feed.alias("feed"))
+                  .agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(mark)).alias("state")))
+        return dict.fromkeys(feeds, "empty") | {r.feed: r.state for r in states.collect()}
 
     # --- silver ----------------------------------------------------------------------
 
     def build_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
         return dims.build_dimension(self.raw(spec.feed), spec, self.at)
 
-    def load_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
-        """Write one dimension, replacing it, and return what reads back."""
-        state = self.feed_states(spec.feed)[spec.feed]
+    def load_dimension(self, spec: dims.DimensionSpec, state: str | None = None) -> DataFrame:
+        """Store a new version of one dimension and return what reads back."""
         df = self.build_dimension(spec)
-        self.store.overwrite(df, self.silver, spec.table, spec.partition_by)
-        self._record(self.silver, spec.table, state)
-        return self.read(self.silver, spec.table, df, spec.partition_by)
+        state = state or self.feed_states(spec.feed)[spec.feed]
+        folder = self.store.overwrite(df, self.silver, spec.table, spec.partition_by,
+                                      loaded_from=state)
+        return self.read(self.silver, spec.table, df, spec.partition_by, folder)
 
-    def stored_dimension(self, spec: dims.DimensionSpec) -> DataFrame:
-        return self.read(self.silver, spec.table, self.build_dimension(spec), spec.partition_by)
+    def stored_dimension(self, spec: dims.DimensionSpec, tables: Tables | None = None) -> DataFrame:
+        tables = self.store.current() if tables is None else tables
+        return self.read(self.silver, spec.table, self.build_dimension(spec), spec.partition_by,
+                         tables[self.silver, spec.table].folder)
 
     def clean_loans(self) -> DataFrame:
         return dims.clean_loans(self.raw("loan_details"), self.at)
 
-    def load_fact(self) -> DataFrame:
-        """Build the fact from the stored dimensions and replace ``fact_loan``."""
-        origin = _fact_origin(self.records(self.silver), self.dimensions,
-                              self.feed_states("loan_details")["loan_details"])
-        stored = {spec.table: self.stored_dimension(spec) for spec in self.dimensions}
+    def load_fact(self, tables: Tables | None = None, loans: str | None = None) -> DataFrame:
+        """Build the fact from the stored dimensions and store it as a new version."""
+        tables = self.store.current() if tables is None else tables
+        loans = loans or self.feed_states("loan_details")["loan_details"]
+        stored = {spec.table: self.stored_dimension(spec, tables) for spec in self.dimensions}
         fact = build_fact_loan(
             self.clean_loans(), stored["dim_customer"], stored["dim_account"],
             stored["dim_investor_loan"], stored["dim_loan_defaulter"], stored["dim_payment"])
-        self.store.overwrite(fact, self.silver, FACT)
-        self._record(self.silver, FACT, origin)
-        return self.stored_fact()
-
-    def stored_fact(self) -> DataFrame:
-        return self.store.read(self.silver, FACT, schema=FACT_SCHEMA, partition_by=())
-
-    def stored_star(self) -> Star:
-        d = {spec.table: self.stored_dimension(spec) for spec in self.dimensions}
+        # Files hold few months each, in order of dates, so that reports on some years skip the rest.
+        fact = (fact.withColumn("issue_month", F.trunc("issue_date", "month"))
+                .hint("rebalance", "issue_month").sortWithinPartitions("issue_date")
+                .drop("issue_month"))
+        folder = self.store.overwrite(fact, self.silver, FACT,
+                                      loaded_from=self._fact_origin(tables, loans))
+        return self._read_fact(folder)
+
+    def _read_fact(self, folder: str) -> DataFrame:
+        return self.store.read(self.silver, FACT, schema=FACT_SCHEMA, partition_by=(), folder=folder)
+
+    def stored_star(self, tables: Tables | None = None) -> Star:
+        """The star of one moment: all six tables are looked up at once."""
+        tables = self.store.current() if tables is None else tables
+        d = {spec.table: self.stored_dimension(spec, tables) for spec in self.dimensions}
         return Star(d["dim_customer"], d["dim_account"], d["dim_investor_loan"],
-                    d["dim_loan_defaulter"], d["dim_payment"], self.stored_fact())
+                    d["dim_loan_defaulter"], d["dim_payment"],
+                    self._read_fact(tables[self.silver, FACT].folder))
+
+    def current_dimensions(self, *names: str) -> list[DataFrame]:
+        """Stored dimensions, loaded first where they are missing or older than their feeds."""
+        specs = [next(s for s in self.dimensions if s.table == name) for name in names]
+        tables, _ = self._current_dimensions(specs)
+        return [self.stored_dimension(spec, tables) for spec in specs]
 
     def current_star(self) -> Star:
         """The stored star, after loading the tables that are missing or older than their feeds."""
-        feeds = self.feed_states(*LOAN_BOOK_FEEDS)
-        stored = self.records(self.silver)
-        for spec in self.dimensions:
-            if stored.get(spec.table, ("",))[0] != feeds[spec.feed]:
-                self.load_dimension(spec)
-                stored[spec.table] = (feeds[spec.feed], str(self.at))
-        if stored.get(FACT, ("",))[0] != _fact_origin(stored, self.dimensions,
-                                                      feeds["loan_details"]):
-            self.load_fact()
-        return self.stored_star()
+        tables, states = self._current_dimensions(self.dimensions, "loan_details")
+        fact = tables.get((self.silver, FACT))
+        if fact is None or fact.loaded_from != self._fact_origin(tables, states["loan_details"]):
+            self.load_fact(tables, states["loan_details"])
+            tables = tables | {(self.silver, FACT): self.store.current()[self.silver, FACT]}
+        return self.stored_star(tables)
+
+    def _current_dimensions(self, specs: Sequence[dims.DimensionSpec],
+                            *more: str) -> tuple[Tables, dict[str, str]]:
+        """The stored tables with these dimensions up to date, and the states of their feeds."""
+        states = self.feed_states(*(spec.feed for spec in specs), *more)
+        tables = self.store.current()
+
+        def old(spec: dims.DimensionSpec) -> bool:
+            version = tables.get((self.silver, spec.table))
+            return version is None or version.loaded_from != states[spec.feed]
+
+        for spec in specs:
+            if old(spec):
+                tables = self.store.current()  # another run may have loaded it by now
+            if old(spec):
+                self.load_dimension(spec, states[spec.feed])
+                tables = self.store.current()
+        return tables, states
+
+    def _fact_origin(self, tables: Tables, loans: str) -> str:
+        """What a fact is loaded from: the loan feed and the versions of the stored dimensions."""
+        return " ".join([loans, *[tables[self.silver, spec.table].loaded_from or "unknown"
+                                  for spec in self.dimensions]])
 
     # --- gold ------------------------------------------------------------------------
 
     def load_gold(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                   order_by: str | None = None) -> DataFrame:
-        self.store.overwrite(df, GOLD, name, partition_by, many_small_folders=True)
-        self._record(GOLD, name, self.silver)
-        out = self.read(GOLD, name, df, partition_by)
+        folder = self.store.overwrite(df, GOLD, name, partition_by, many_small_folders=True)
+        out = self.read(GOLD, name, df, partition_by, folder)
         return out.orderBy(F.col(order_by).asc_nulls_first()) if order_by else out
 
     # --- the daily refresh -----------------------------------------------------------
@@ -178,55 +184,51 @@ class LayerLoader:
     def refresh(self, resume: bool = False) -> DataFrame:
         """Rebuild every silver and gold table; one row per table with its row count.
 
+        Readers get the new tables all at once, when the last is complete.
         With ``resume``, tables already completed by an earlier attempt of the
         same run (same ``at``) are kept; the rest are rebuilt in order.
         """
         if self.at is None:
             raise ValueError("a refresh needs a fixed run timestamp")
-        done = {(layer, name) for layer in (self.silver, GOLD) if resume
-                for name, (_, run_at) in self.records(layer).items() if run_at == str(self.at)}
-
-        def step(layer: str, name: str, load: Callable[[], DataFrame],
-                 stored: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-            return name, stored() if (layer, name) in done else load()
-
-        written = [step(self.silver, spec.table, lambda: self.load_dimension(spec),
-                        lambda: self.stored_dimension(spec)) for spec in self.dimensions]
-        written.append(step(self.silver, FACT, self.load_fact, self.stored_fact))
-        star = self.stored_star()
-        for name, builder, layout, order in GOLD_TABLES:
-            built = builder(star)
-            written.append(step(GOLD, name, lambda: self.load_gold(name, built, layout, order),
-                                lambda: self.read(GOLD, name, built, layout)))
-        counts = [(name, df.count()) for name, df in written]
+        run = str(self.at)
+        own = replace(self, store=self.store.staged(run))
+        done = {(v.layer, v.table) for v in self.store.versions() if resume and v.run == run}
+        for spec in self.dimensions:
+            if (self.silver, spec.table) not in done:
+                own.load_dimension(spec)
+        if (self.silver, FACT) not in done:
+            own.load_fact()
+        star = own.stored_star()
+        for name, builder, layout, _ in GOLD_TABLES:
+            if (GOLD, name) not in done:
+                own.load_gold(name, builder(star), layout)
+        self.store.publish_run(run)
+        return self.row_counts()
+
+    def row_counts(self) -> DataFrame:
+        """Rows that readers now get from each table of a refresh."""
+        tables = self.store.current()
+        names = [(self.silver, spec.table) for spec in self.dimensions]
+        names += [(self.silver, FACT), *((GOLD, name) for name, *_ in GOLD_TABLES)]
+        counts = [(name, self.spark.read.format(self.store.fmt).schema("no_column int")
+                   .load(tables[layer, name].folder).count()) for layer, name in names]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _fact_origin(records: dict[str, tuple[str, str]], specs: tuple[dims.DimensionSpec, ...],
-                 loans: str) -> str:
-    """What a fact is loaded from: the loan feed and whatever the stored dimensions came from."""
-    return " ".join([loans, *[records.get(spec.table, ("none",))[0] for spec in specs]])
-
-
-def publish_table(spark: SparkSession, name: str, path: str, like: DataFrame,
+def publish_table(spark: SparkSession, name: str, folder: str, like: DataFrame,
                   partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
-    """Publish the files at ``path`` in the catalog under ``name``, replacing what had that name.
+    """Publish one stored version in the catalog under ``name``, replacing what had that name.
 
-    The files are registered as the external table ``<name>_files``: dropping
-    an earlier registration never deletes data, and the declared schema keeps
-    folder values such as ``202001`` typed as they were written.  ``name`` is
-    a view over it that tells empty from missing values in layout columns.
+    ``name`` is a view over the version's files, replaced in one step, so its
+    readers get either the old or the new version.  The types are those of
+    ``like``: a folder value such as ``202001`` stays a text.
     """
-    exact = exact_columns(like.schema, partition_by)
-    files = f"{name}_files"
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {files}")
-    spark.catalog.createTable(files, path=path, source=fmt,
-                              schema=StructType(like.schema.fields + exact))
-    repeated = {f.name.removesuffix(EXACT) for f in exact}
-    columns = [f"coalesce({c}, {c}{EXACT}) AS {c}" if c in repeated else c for c in like.columns]
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {files}")
+    exact = {f.name.removesuffix(EXACT): f.name for f in exact_columns(like.schema, partition_by)}
+    columns = ", ".join(f"CAST({exact.get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in like.schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {fmt}.`{folder}`")
     return spark.table(name)
 
 
@@ -237,5 +239,5 @@ def reload_with_new_columns(store: TableStore, layer: str, name: str, df: DataFr
     Readers that merge schemas see the added columns; readers that ask for
     the older schema keep working, because Parquet binds columns by name.
     """
-    store.overwrite(df, layer, name, partition_by)
-    return store.read(layer, name, merge_schema=True)
+    folder = store.overwrite(df, layer, name, partition_by)
+    return store.read(layer, name, merge_schema=True, folder=folder)

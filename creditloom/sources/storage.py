@@ -1,14 +1,20 @@
-"""Table storage: one folder per environment, layer and table.
-
-Silver and gold tables are replaced as a whole on every load.  Parquet is the
-default format; any format Spark can write by path (for example ``delta`` when
-its package is on the classpath) can be passed instead.
+"""Table storage: whole tables in folders of their own, and a record of which one is current.
+
+Silver and gold tables are replaced as a whole on every load.  Each write goes
+to a fresh folder, and only once it is complete does a small record name that
+folder as the table's current version.  No folder is ever cleared or
+overwritten, so a reader ends on the version it began with, several runs may
+load the same tables at a time, and earlier versions stay readable.  Parquet
+is the default format; any format Spark can write by path can be passed instead.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +27,37 @@ ENV_CONF = "spark.creditloom.env"
 EXACT = "__exact"
 
 
+class Version(NamedTuple):
+    """One whole stored version of a table; the visible one with the highest number is current."""
+
+    layer: str
+    table: str
+    folder: str
+    number: int
+    visible: bool
+    loaded_from: str | None = None
+    run: str | None = None
+
+
+VERSION_SCHEMA = ("layer string, table string, folder string, number bigint, visible boolean, "
+                  "loaded_from string, run string")
+
+
+def append_record(spark: SparkSession, folder: str, rows: list[tuple], schema: str) -> None:
+    """Add rows to a small record; they appear together, in one file, or not at all."""
+    (spark.createDataFrame(rows, schema).coalesce(1)
+     .write.mode("errorifexists").json(f"{folder}/{uuid.uuid4().hex}"))
+
+
+def read_record(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    """All rows of a small record, or None before the first."""
+    try:
+        return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+                .option("ignoreMissingFiles", "true").json(folder))
+    except AnalysisException:
+        return None
+
+
 def exact_columns(schema: StructType, partition_by: tuple[str, ...] | list[str]
                   ) -> list[StructField]:
     """The columns that keep the exact text of a layout's text columns.
@@ -33,57 +70,118 @@ def exact_columns(schema: StructType, partition_by: tuple[str, ...] | list[str]
 
 @dataclass(frozen=True)
 class TableStore:
-    """Paths ``<root>/<env>/<layer>/<table>`` and whole-table reads and writes."""
+    """Whole-table reads and writes under ``<root>/<env>/<layer>/<table>``.
+
+    With ``run`` set, writes are staged: only stores of the same run see them,
+    until ``publish_run`` makes all of them current at once.
+    """
 
     root: str
     env: str = "prod"
     fmt: str = "parquet"
+    run: str | None = None
 
     def path(self, layer: str, name: str) -> str:
+        """The folder that holds all versions of a table."""
         return f"{self.root.rstrip('/')}/{self.env}/{layer}/{name}"
 
+    # --- versions ----------------------------------------------------------------------
+
+    @property
+    def _record(self) -> str:
+        return f"{self.root.rstrip('/')}/{self.env}/_versions"
+
+    def versions(self) -> list[Version]:
+        """All versions of all tables, oldest first."""
+        stored = read_record(self._spark(), self._record, VERSION_SCHEMA)
+        rows = [] if stored is None else [Version(*row) for row in stored.collect()]
+        return sorted(rows, key=lambda v: (v.number, v.folder))
+
+    def current(self, versions: Iterable[Version] | None = None) -> dict[tuple[str, str], Version]:
+        """The version of each table, by layer and name, that a reader gets now."""
+        found = self.versions() if versions is None else versions
+        newest = {(v.layer, v.table): v for v in found if v.visible}
+        staged = {(v.layer, v.table): v for v in found if self.run and v.run == self.run}
+        return newest | staged
+
+    def folder(self, layer: str, name: str) -> str:
+        """The folder of a table's current version; reads of it are never disturbed."""
+        version = self.current().get((layer, name))
+        if version is None:
+            raise LookupError(f"{layer}.{name} has not been stored under {self.root}")
+        return version.folder
+
+    def exists(self, layer: str, name: str) -> bool:
+        return (layer, name) in self.current()
+
+    def _add(self, versions: list[Version], known: list[Version]) -> None:
+        number = 1 + max((v.number for v in known), default=0)
+        append_record(self._spark(), self._record,
+                      [tuple(v._replace(number=number)) for v in versions], VERSION_SCHEMA)
+
+    def publish_run(self, run: str) -> None:
+        """Make what a run stored current, all its tables in one step.
+
+        This is also the way back to an earlier run: its tables are named
+        again, and nothing is read from or written to them.
+        """
+        known = self.versions()
+        tables = {(v.layer, v.table): v for v in known if v.run == run}
+        if not tables:
+            raise LookupError(f"no table of run {run} is stored under {self.root}")
+        self._add([v._replace(visible=True) for v in tables.values()], known)
+
+    def staged(self, run: str) -> TableStore:
+        """This store as seen by a run that publishes its tables only at its end."""
+        return replace(self, run=run)
+
+    # --- tables ------------------------------------------------------------------------
+
     def overwrite(
         self,
         df: DataFrame,
         layer: str,
         name: str,
         partition_by: tuple[str, ...] | list[str] = (),
-        merge_schema: bool = False,
         many_small_folders: bool = False,
+        loaded_from: str | None = None,
     ) -> str:
-        """Replace the whole table, optionally laid out by ``partition_by``.
-
-        Partition overwrite mode is forced to ``static`` for this write, so
-        folders of values that no longer occur disappear.  Rows are shuffled
-        on the layout columns first, so each value folder gets one file per
-        writing task instead of one per input task.  Large tables use a
-        rebalance, which lets adaptive execution split a folder that holds a
-        hot value across several tasks.  Aggregated tables with many small
-        folders (``many_small_folders``) are hash-partitioned into the
-        session's shuffle partition count instead, because adaptive
+        """Store a whole new version of a table, optionally laid out by ``partition_by``.
+
+        Rows are shuffled on the layout columns first, so each value folder
+        gets one file per writing task instead of one per input task.  Large
+        tables use a rebalance, which lets adaptive execution split a folder
+        that holds a hot value across several tasks.  Aggregated tables with
+        many small folders (``many_small_folders``) are hash-partitioned into
+        the session's shuffle partition count instead, because adaptive
         coalescing would otherwise write thousands of folders from one task.
+        ``loaded_from`` is kept with the version, to tell later what it holds.
         """
-        path = self.path(layer, name)
+        folder = self.write(df, layer, name, partition_by, many_small_folders)
+        self.accept(layer, name, folder, loaded_from)
+        return folder
+
+    def write(self, df: DataFrame, layer: str, name: str,
+              partition_by: tuple[str, ...] | list[str] = (),
+              many_small_folders: bool = False) -> str:
+        """Write a candidate version that nobody reads until it is accepted; returns its folder."""
+        folder = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
         cols = list(partition_by)
-        df = df.withColumns({f.name: F.col(f.name.removesuffix(EXACT))
-                             for f in exact_columns(df.schema, cols)})
-        out = df
+        out = df.withColumns({f.name: F.col(f.name.removesuffix(EXACT))
+                              for f in exact_columns(df.schema, cols)})
         if cols and many_small_folders:
             n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            out = df.repartition(n, *cols)
+            out = out.repartition(n, *cols)
         elif cols:
-            out = df.hint("rebalance", *cols)
-        writer = (
-            out.write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-        )
-        if merge_schema:
-            writer = writer.option("mergeSchema", "true")
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.save(path)
-        return path
+            out = out.hint("rebalance", *cols)
+        writer = out.write.format(self.fmt).mode("errorifexists")
+        (writer.partitionBy(*cols) if cols else writer).save(folder)
+        return folder
+
+    def accept(self, layer: str, name: str, folder: str, loaded_from: str | None = None) -> None:
+        """Make a complete candidate the table's current version."""
+        self._add([Version(layer, name, folder, 0, self.run is None, loaded_from, self.run)],
+                  self.versions())
 
     def read(
         self,
@@ -93,6 +191,7 @@ class TableStore:
         schema: StructType | None = None,
         merge_schema: bool = False,
         partition_by: tuple[str, ...] | list[str] | None = None,
+        folder: str | None = None,
     ) -> DataFrame:
         """Read a stored table; ``columns`` restores the declared column order.
 
@@ -101,6 +200,7 @@ class TableStore:
         says otherwise, so callers pass the declared schema and order.  Those
         who know the layout pass it too: without it any text column may be
         part of it, which keeps filters on text from reaching the files.
+        ``folder`` names a version; the default is the current one.
         """
         reader = self._spark().read.format(self.fmt)
         if schema is not None:
@@ -108,7 +208,7 @@ class TableStore:
             reader = reader.schema(StructType(schema.fields + exact_columns(schema, layout)))
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
-        df = reader.load(self.path(layer, name))
+        df = reader.load(folder or self.folder(layer, name))
         exact = [c for c in df.columns if c.endswith(EXACT)]
         df = df.withColumns({
             c.removesuffix(EXACT): F.coalesce(c.removesuffix(EXACT), c) for c in exact}).drop(*exact)
@@ -116,13 +216,6 @@ class TableStore:
             df = df.select(*columns)
         return df
 
-    def exists(self, layer: str, name: str) -> bool:
-        try:
-            self._spark().read.format(self.fmt).load(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
-
     @staticmethod
     def _spark() -> SparkSession:
         spark = SparkSession.getActiveSession()

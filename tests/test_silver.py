@@ -149,9 +149,9 @@ def test_publish_reads_back_by_name(spark, sf001):
     loader = LayerLoader(spark, store, sf001)
     df = spark.createDataFrame([("202001", "CA", 1)], "year_month string, state string, n int")
     loader.load_gold("demo_gold", df, ("year_month", "state"))
-    table = publish_table(spark, "demo_gold", store.path("gold", "demo_gold"), df)
+    table = publish_table(spark, "demo_gold", store.folder("gold", "demo_gold"), df)
     assert [tuple(r) for r in table.collect()] == [("202001", "CA", 1)]
-    table = publish_table(spark, "demo_gold", store.path("gold", "demo_gold"), df)
+    table = publish_table(spark, "demo_gold", store.folder("gold", "demo_gold"), df)
     assert table.count() == 1
 
 
