@@ -11,6 +11,7 @@ shuffles both sides on the join keys.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,23 @@ class Star:
                     self.payment, fact)
 
 
+class StoredStar(Star):
+    """A star whose tables are opened when first used, so a report lists only the files it reads."""
+
+    def __init__(self, tables: dict[str, Callable[[], DataFrame]]):
+        object.__setattr__(self, "_tables", tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        df = self._tables[name]()
+        object.__setattr__(self, name, df)
+        return df
+
+    def with_fact(self, fact: DataFrame) -> StoredStar:
+        return StoredStar(self._tables | {"fact": lambda: fact})
+
+
 def star_from_dimensions(
     loans: DataFrame,
     customer: DataFrame,
@@ -188,8 +206,9 @@ def recent_years(fact: DataFrame, n: int = 2) -> DataFrame:
     subquery: a single value, never a join against the fact.  It bounds the
     date itself, so the scan skips files and row groups of earlier years.
     """
-    latest = latest_issue_year(fact)
-    return fact.where(F.col("issue_date") >= F.make_date(latest - F.lit(n - 1), F.lit(1), F.lit(1)))
+    first_year = F.year(F.max("issue_date")) - F.lit(n - 1)
+    first_day = fact.select(F.make_date(first_year, F.lit(1), F.lit(1))).scalar()
+    return fact.where(F.col("issue_date") >= first_day)
 
 
 def month_of(col: str = "issue_date") -> Column:

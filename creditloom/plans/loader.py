@@ -17,13 +17,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import dimensions as dims
 from creditloom.operators import reports, scoring
-from creditloom.operators.star import FACT_SCHEMA, Star, build_fact_loan
+from creditloom.operators.star import FACT_SCHEMA, Star, StoredStar, build_fact_loan
 from creditloom.sources.feeds import feed_path, read_feed
 from creditloom.sources.storage import EXACT, TableStore, Version, exact_columns
 
@@ -128,10 +129,10 @@ class LayerLoader:
     def stored_star(self, tables: Tables | None = None) -> Star:
         """The star of one moment: all six tables are looked up at once."""
         tables = self.store.current() if tables is None else tables
-        d = {spec.table: self.stored_dimension(spec, tables) for spec in self.dimensions}
-        return Star(d["dim_customer"], d["dim_account"], d["dim_investor_loan"],
-                    d["dim_loan_defaulter"], d["dim_payment"],
-                    self._read_fact(tables[self.silver, FACT].folder))
+        dimensions = {spec.table.removeprefix("dim_"): partial(self.stored_dimension, spec, tables)
+                      for spec in self.dimensions}
+        return StoredStar(dimensions | {
+            "fact": partial(self._read_fact, tables[self.silver, FACT].folder)})
 
     def current_dimensions(self, *names: str) -> list[DataFrame]:
         """Stored dimensions, loaded first where they are missing or older than their feeds."""
