@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import (
     byte_bpe,
+    lexical_search,
     line_crf,
     line_dedup,
     line_rules,
     packing,
+    phrases,
     secret_scan,
     simhash,
+    string_dedup,
     substring_dedup,
     token_totals,
     vector_dedup,
@@ -115,3 +118,24 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in known),
                         F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"),
+                                 read_table(spark, folder, "benchmark"), top=10)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without strings of 50 bytes that an earlier document has, as a digest."""
+    cleaned = string_dedup.remove_repeated_strings(read_table(spark, folder, "documents"), length=50)
+    lengths = F.transform("removed", lambda span: span.end - span.start)
+    return cleaned.select(
+        "doc_id", "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of each language among those found 30 times or more."""
+    return phrases.collocations(read_table(spark, folder, "documents"), least=30, top=2000)
