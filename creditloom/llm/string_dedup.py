@@ -12,6 +12,8 @@ the first document that has them.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ ANCHOR = 16
 SLICE = 1 << 16
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 #: Segment text whose shards are merged at a time, and the most shards for it.
-MERGED_BYTES, SHARDS = 4 << 20, 8
+MERGED_BYTES, SHARDS = 1 << 20, 4
 
 
 def anchor_hashes(text: np.ndarray) -> np.ndarray:
@@ -86,15 +88,16 @@ class Block:
         self.owner = np.searchsorted(self.ends, self.starts, side="right")
         self.numbers = self.rows.column("number").to_numpy()[self.owner]
         self.width = -(-(length + reach - 1) // 8) * 8
-        self._match()
 
-    def _match(self) -> None:
-        """``first`` is, for each segment, the first one of the block with the same text."""
+    @cached_property
+    def first(self) -> np.ndarray:
+        """For each segment, the first one of the block with the same text."""
         cells = padded(self.text, self.starts, self.sizes, self.width)
         order, new = equal_rows(cells)
         lead = order[new]
-        self.first = np.empty(len(order), np.int64)
-        self.first[order] = lead[np.cumsum(new) - 1]
+        first = np.empty(len(order), np.int64)
+        first[order] = lead[np.cumsum(new) - 1]
+        return first
 
 
 def padded(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
@@ -132,7 +135,7 @@ def first_documents(cells: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, l
     return first
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 50, block_bytes: int = 2 << 20) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that a smaller doc_id has as well.
 
     Returns doc_id, n_bytes, ``removed`` (maximal intervals of byte positions,

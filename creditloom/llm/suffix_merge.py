@@ -16,45 +16,77 @@ import numpy as np
 END = 0xFF
 
 
+def _leading(text: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes from each position on (around the end) as one number, in their order."""
+    wrapped = np.resize(text, len(text) + width)
+    value = np.zeros(len(text), np.uint64)
+    for offset in range(width):
+        value <<= np.uint64(8)
+        value |= wrapped[offset:offset + len(text)]
+    return value
+
+
+def stable_order(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of their keys, equal ones as they were, and whether each key is a new one.
+
+    Key and position are sorted as one number, which is far faster than sorting positions.
+    """
+    places = np.uint64(64 - key_bits)
+    both = (keys << places) | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    ordered = both >> places
+    both &= (np.uint64(1) << places) - np.uint64(1)
+    return both.astype(np.int64), np.r_[False, ordered[1:] != ordered[:-1]]
+
+
 class Shard:
     """Strings that each end with ``END``, the order of their suffixes and what stands before each."""
 
     def __init__(self, text: np.ndarray, length: int):
-        self.order = sorted_suffixes(text, length + 2)
-        one = np.roll(text, 1).astype(np.uint16)
-        self.before = {1: one[self.order], 2: (np.roll(one, 1) * 256 + one)[self.order]}
+        self.text = text
+        self.order = sorted_suffixes(text, 2 * length)
+
+    def before(self, width: int) -> np.ndarray:
+        """The ``width`` bytes in front of each suffix, in order of the suffixes."""
+        return np.roll(_leading(self.text, width), width)[self.order]
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the (circular) suffixes in order of at least their first ``depth`` bytes."""
-    wrapped = np.resize(text, len(text) + 8)
-    key = np.zeros(len(text), np.uint64)
-    for offset in range(8):
-        key = key << np.uint64(8) | wrapped[offset:offset + len(text)]
-    known = 8
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        if known >= depth:
-            return order
+    known = (64 - len(text).bit_length()) // 8
+    order, new = stable_order(_leading(text, known), 8 * known)
+    while known < depth and not new[1:].all():
         rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
-        key = rank << np.uint64(32) | np.roll(rank, -known)
+        rank[order] = np.cumsum(new)
+        bits = len(text).bit_length()
+        # Ranks of the second half are put in order first where both do not fit beside the position.
+        if 3 * bits <= 64:
+            order, new = stable_order((rank << np.uint64(bits)) | np.roll(rank, -known), 2 * bits)
+        else:
+            second, _ = stable_order(np.roll(rank, -known), bits)
+            first, _ = stable_order(rank[second], bits)
+            order = second[first]
+            later = np.roll(rank, -known)[order]
+            new = np.r_[False, (rank[order][1:] != rank[order][:-1]) | (later[1:] != later[:-1])]
         known *= 2
+    return order
 
 
 def common_strings(shards: list[Shard], length: int) -> list[np.ndarray]:
     """For each shard, a number per position; equal numbers mark equal strings of ``length`` bytes."""
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.order) for s in shards])
     run = np.zeros(len(source), np.int32)
-    symbols = np.empty(len(source), np.uint16)
-    for width in [1] * (length % 2) + [2] * (length // 2):
-        for number, shard in enumerate(shards):
-            symbols[source == number] = shard.before[width]
-        moved = np.argsort(symbols, kind="stable")
-        source, before, ordered = source[moved], run[moved], symbols[moved]
-        np.cumsum((ordered[1:] != ordered[:-1]) | (before[1:] != before[:-1]), out=run[1:])
-        run[0] = 0
+    most = (64 - len(source).bit_length()) // 8
+    before = {width: [shard.before(width) for shard in shards]
+              for width in {most, length % most} if width}
+    symbols = np.empty(len(source), np.uint64)
+    for width in [length % most] * (length % most > 0) + [most] * (length // most):
+        for number, own in enumerate(before[width]):
+            symbols[source == number] = own
+        moved, new = stable_order(symbols, 8 * width)
+        source, run = source[moved], run[moved]
+        new[1:] |= run[1:] != run[:-1]
+        np.cumsum(new, out=run)
     found = []
     for number, shard in enumerate(shards):
         own = np.empty(len(shard.order), np.int32)
