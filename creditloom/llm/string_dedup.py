@@ -84,7 +84,9 @@ class Block:
         stops = np.flatnonzero(np.r_[new, True] | ~whole)
         self.counts = stops[np.searchsorted(stops, self.starts, side="right")] - self.starts
         self.sizes = self.counts + length - 1
-        self.keys = hashes[anchor[self.starts]] >> np.uint64(64 - bits)
+        # The lowest hashes are all small, so they are mixed again to spread over the ranges.
+        lowest = hashes[anchor[self.starts]] * MIX[1]
+        self.keys = ((lowest ^ lowest >> np.uint64(32)) * MIX[2]) >> np.uint64(64 - bits)
         self.owner = np.searchsorted(self.ends, self.starts, side="right")
         self.numbers = self.rows.column("number").to_numpy()[self.owner]
         self.width = -(-(length + reach - 1) // 8) * 8
