@@ -242,5 +242,6 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
         scored.join(covered, ["lang", "phrase"], "left")
         .where("longer IS NULL OR 100 * longer < 80 * a")
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-        .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+        .join(totals, "lang")
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
