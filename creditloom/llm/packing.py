@@ -10,23 +10,26 @@ plan for pieces by numbering those of each length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from creditloom.llm.tables import materialize, shuffle_width
 
 #: The token that ends each document.
 END = b"\0\0\0\0"
-#: Letters below this one have kept their class and lower case in every version of Unicode.
-SETTLED_LETTERS = "ɐ"
+#: Words of Latin letters, perhaps with a mark behind them.  Lower-cased they keep their length; İ, which
+#: becomes two characters that may join what stands behind them, is left out.
+LETTERED = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
 #: Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 256
 
@@ -35,9 +38,10 @@ class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) of words, remembered up to ``limit`` words.
 
     The tokenizer treats words apart from each other, drops case, and splits
-    a run of letters from the punctuation behind it.  So new words are encoded
-    together, without case and the mark behind them, and told apart by where
-    their tokens start.
+    a run of letters from the punctuation behind it.  So new words of settled
+    letters are encoded together, without case and the mark behind them, and
+    told apart by the tokens that end a word.  All others are encoded as they
+    stand and told apart by where their tokens start.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
@@ -45,23 +49,39 @@ class WordIds(dict):
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.lettered = Tokenizer.from_file(path)
+        self.lettered.normalizer = normalizers.Sequence([])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def learn(self, words: set[str]) -> None:
         """Encode those of the words that are new."""
         if len(self) > self.limit:
             self.clear()
-        composed, plain = [], {".", ","}
-        for word in (word for word in words if word not in self):
-            body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-            if body.isalpha() and max(body) < SETTLED_LETTERS:
-                body = body.lower()
-                composed.append((word, body, mark))
-                plain.add(body)
+        composed, lettered, others = [], set(), set()
+        for word in filterfalse(self.__contains__, words):
+            if match := LETTERED.fullmatch(word):
+                body = match[1].lower()
+                composed.append((word, body, match[2]))
+                lettered.add(body)
             else:
-                plain.add(word)
-        self._encode([word for word in plain if word not in self])
+                others.add(word)
+        self._encode_lettered(list(filterfalse(self.__contains__, lettered)))
+        self._encode(list(others))
+        marks = {mark: self._ids(mark) for mark in ("", ".", ",")}
         for word, body, mark in composed:
-            self[word] = self[body] + self[mark] if mark else self[body]
+            self[word] = self[body] + marks[mark]
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_lettered(self, words: list[str]) -> None:
+        found = self.lettered.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        ends, packed, start = 4 * (np.flatnonzero(self.ends_word[ids]) + 1), ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self[word], start = packed[start:end], end
 
     def _encode(self, words: list[str]) -> None:
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -75,8 +95,17 @@ class WordIds(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        found: list[bytes | None] = []
+        for words in split:
+            try:
+                found.append(b"".join(map(self.__getitem__, words)))
+            except KeyError:
+                found.append(None)
+        missed = [words for words, ids in zip(split, found) if ids is None]
+        if missed:
+            self.learn(set().union(*missed))
+        return [b"".join(map(self.__getitem__, words)) if ids is None else ids
+                for words, ids in zip(split, found)]
 
 
 @lru_cache(maxsize=1)

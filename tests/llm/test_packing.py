@@ -66,3 +66,20 @@ def test_pieces_and_places(spark):
             end += length
         assert end <= 64
     assert packing.pack_documents(frame(spark, []), path).count() == 0
+
+
+def test_words_have_the_ids_of_the_library():
+    """Random strings over many scripts, marks and letters whose lower case is longer."""
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(9)
+    letters = "abcXYZéÉßİıŞǅΣςжЖأ日ख़ﬁ\u0301\u0307 ..,,'-0१\n\t\xa0"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(6000)]
+    texts += ["BELEDİYESİ.", "İ, İ. İ", "don't. STOP,,"]
+    words = packing.WordIds(path, limit=3000)
+    for start in range(0, len(texts), 500):
+        part = texts[start:start + 500]
+        for text, ids in zip(part, words.encode(part)):
+            own = tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids == np.array(own, "<u4").tobytes(), text
