@@ -213,32 +213,39 @@ CAMPAIGN_SUBCOUNTS = ("total_premium_borrowers", "total_late_borrowers", "total_
 CAMPAIGN_GRAIN = ("state", "employment_length", "age_bracket", "year_month")
 
 
-def validate_gold(campaign: DataFrame, score: DataFrame,
-                  score_range: tuple[Decimal, Decimal] = SCORE_RANGE) -> DataFrame:
-    """One violation count per named check; every check is reported, zero or not."""
+def campaign_checks(campaign: DataFrame, grain: tuple[str, ...] = CAMPAIGN_GRAIN,
+                    subcounts: tuple[str, ...] = CAMPAIGN_SUBCOUNTS,
+                    total: str = "total_borrowers") -> DataFrame:
+    """Violations of a campaign table: rows that share their grain, and counts above the total."""
     over = reduce(lambda a, b: a | b,
-                  [F.coalesce(F.col(c) > F.col("total_borrowers"), F.lit(False))
-                   for c in CAMPAIGN_SUBCOUNTS])
+                  [F.coalesce(F.col(c) > F.col(total), F.lit(False)) for c in subcounts])
     # One pass over the campaign table: rows per grain value and rows over their total.
-    per_grain = campaign.groupBy(*CAMPAIGN_GRAIN).agg(
+    per_grain = campaign.groupBy(*grain).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(over).alias("over"))
-    camp = per_grain.agg(
+    return _checks(per_grain.agg(
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
         .alias("campaign_grain_unique"),
-        F.coalesce(F.sum("over"), F.lit(0)).alias("campaign_subcount_le_total"))
+        F.coalesce(F.sum("over"), F.lit(0)).alias("campaign_subcount_le_total")))
+
+
+def score_checks(score: DataFrame, score_range: tuple[Decimal, Decimal] = SCORE_RANGE) -> DataFrame:
+    """Violations of a score table: scores missing, out of range, or not matching their grade."""
     s = F.col("loan_score")
     low, high = F.lit(score_range[0]), F.lit(score_range[1])
-    implied = sc.final_grade(s)
-    scores = score.agg(
+    return _checks(score.agg(
         F.count_if(s.isNull()).alias("score_present"),
         F.count_if(s.isNotNull() & ((s < low) | (s > high))).alias("score_in_range"),
-        F.count_if(s.isNotNull() & ~F.col("loan_final_grade").eqNullSafe(implied))
-        .alias("grade_matches_score"),
-    )
-    def checks(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
-        return df.select(F.inline(F.array(*[
-            F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations"))
-            for n in names])))
-
-    return checks(camp, ("campaign_grain_unique", "campaign_subcount_le_total")).unionByName(
-        checks(scores, ("score_present", "score_in_range", "grade_matches_score")))
+        F.count_if(s.isNotNull() & ~F.col("loan_final_grade").eqNullSafe(sc.final_grade(s)))
+        .alias("grade_matches_score")))
+
+
+def _checks(counts: DataFrame) -> DataFrame:
+    """One row of named counts as a row per check."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations"))
+        for n in counts.columns])))
+
+
+def validate_gold(campaign: DataFrame, score: DataFrame) -> DataFrame:
+    """One violation count per named check; every check is reported, zero or not."""
+    return campaign_checks(campaign).unionByName(score_checks(score))
