@@ -3,10 +3,13 @@
 A string of letters and digits is taken for a value in the narrowest encoding
 that its characters allow.  If it is a key, its symbols are uniform and
 independent.  Four statistics measure how far they are from that: chi-squared
-uniformity over the alphabet, runs above and below its middle, and serial
-correlation at distances one and two.  Strings that a Benjamini-Hochberg
-procedure rejects among those of like length are ordinary text; at most a set
-share of the rejected are keys lost by chance.  The others are reported.
+uniformity over vowels, consonants of either case and the other symbols; how
+often neighbours differ in case; and serial correlation at distances one and
+two.  Names and paths stray in one direction: more vowels, fewer capitals and
+digits and fewer changes of case than a key has.  So these are also added up
+on their own.  Strings that either test finds too unlike a key are left out.
+Where the rest of an encoding and length still can't be mostly keys, judging
+by how few look thoroughly random, the limits are stricter.
 
 A key often follows a name or a path without a break.  So the parts of each
 string between its separators are tested as well, each in its own encoding.
@@ -16,6 +19,10 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +48,30 @@ PARTS = {
 ENCODINGS = {
     r"^([0-9a-f]+|[0-9A-F]+)$": "0123456789abcdef",
     r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    r"^[A-Za-z]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     r"": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+VOWELS = "AEIOUaeiou"
+#: The share of keys that each of the two tests may take for ordinary text.
+LOST_SHARE = 0.01
+#: The share of ordinary strings among the reported ones above which a limit is doubled.
+FALSE_SHARE = 0.1
 MASK = "[secret]"
 
 
+def _sort_of(symbol: str) -> str:
+    return "d" if not symbol.isalpha() else "u" if symbol.isupper() else "l"
+
+
+def _by_alphabet(value: Callable[[dict[str, float]], float], sort: Callable[[str], str]) -> str:
+    """SQL for a number that depends on how the sorts of symbols share each alphabet."""
+    cases = []
+    for alphabet in ENCODINGS.values():
+        shares = {k: n / len(alphabet) for k, n in Counter(map(sort, alphabet)).items()}
+        cases.append(f"WHEN {len(alphabet)} THEN {value(shares)}D")
+    return f"(CASE symbols {' '.join(cases)} END)"
+
+
 def _matches(kinds: dict[str, tuple]) -> list[Column]:
     """For each kind, all its matches in ``text``."""
     return [_matches_of(pattern, group).alias(name) for name, (pattern, group, _) in kinds.items()]
@@ -103,47 +129,73 @@ def randomness(strings: DataFrame) -> DataFrame:
         .withColumn("alphabet", alphabet)
         .withColumn("key", F.when(F.length("alphabet") == 16, F.lower("key")).otherwise(F.col("key")))
         .withColumn("symbols", F.length("alphabet")).withColumn("n", F.length("key")))
+    every = ENCODINGS[""]
+
+    def sorts(sort: Callable[[str], str]) -> str:
+        return f"translate(key, '{every}', '{''.join(map(sort, every))}')"
+
+    def sound(symbol: str) -> str:
+        return "v" if symbol in VOWELS else _sort_of(symbol)
+
+    def strays(kind: str) -> str:
+        expected = _by_alphabet(lambda shares: shares.get(kind, 0), sound)
+        seen = f"(n - length(replace(sounds, '{kind}', '')))"
+        return f"coalesce(pow({seen} - n * {expected}, 2) / nullif(n * {expected}, 0), 0)"
+
+    def excess(sorted_symbols: str, kind: str, sort: Callable[[str], str]) -> str:
+        share = _by_alphabet(lambda shares: shares.get(kind, 0), sort)
+        seen = f"(n - length(replace({sorted_symbols}, '{kind}', '')))"
+        return f"coalesce(({seen} - n * {share}) / nullif(sqrt(n * {share} * (1 - {share})), 0), 0)"
+
+    # Alphabets of one case say nothing by their capitals or by changes of case.
+    both_cases = _by_alphabet(lambda shares: float("u" in shares and "l" in shares), _sort_of)
+    directions = _by_alphabet(
+        lambda shares: 1 + 2 * ("u" in shares and "l" in shares) + ("d" in shares), _sort_of)
+    same = _by_alphabet(lambda shares: sum(p ** 2 for p in shares.values()), _sort_of)
+    thrice = _by_alphabet(lambda shares: sum(p ** 3 for p in shares.values()), _sort_of)
     steps = {
+        "sounds": sorts(sound),
+        "uniform": " + ".join(map(strays, "vuld")),
+        "cases": sorts(_sort_of),
+        "changes": r"length(regexp_replace(cases, '(.)\\1+', '$1')) - 1",
+        "runs": f"(changes - (n - 1) * (1 - {same})) / sqrt((n - 1) * {same} * (1 - {same}) "
+                f"+ 2 * (n - 2) * ({thrice} - {same} * {same}))",
         "v": "transform(split(key, ''), c -> double(instr(alphabet, c) - 1))",
         "middle": "(symbols - 1) / 2D",
-        "squares": "aggregate(transform(split(alphabet, ''), c -> n - length(replace(key, c, ''))), "
-                   "0D, (total, times) -> total + double(times) * times)",
-        "uniform": "(symbols * squares / n - n - (symbols - 1)) "
-                   "/ sqrt(2D * (symbols - 1) * (n - 1) / n)",
-        "changes": "aggregate(zip_with(slice(v, 1, n - 1), slice(v, 2, n - 1), "
-                   "(a, b) -> int((a > middle) != (b > middle))), 0, (a, b) -> a + b)",
-        "runs": "(changes - (n - 1) / 2D) / sqrt((n - 1) / 4D)",
         "spread": "(double(symbols) * symbols - 1) / 12",
         "serial": f"{product.format(1)} / spread / sqrt(n - 1)",
         "second": f"{product.format(2)} / spread / sqrt(n - 2)",
-        "distance": "uniform * uniform + runs * runs + serial * serial + second * second",
-        # The tail of the chi-squared distribution with four degrees of freedom.
-        "p": "exp(-distance / 2) * (1 + distance / 2)",
+        "distance": "uniform + runs * runs + serial * serial + second * second",
+        # Towards ordinary text, in standard deviations; hexadecimal digits have nothing of the kind.
+        "likeness": f"CASE WHEN symbols = 16 THEN 0D ELSE ({excess('sounds', 'v', sound)} "
+                    f"- {excess('cases', 'd', _sort_of)} "
+                    f"- if({both_cases} > 0, {excess('cases', 'u', _sort_of)} + runs, 0D)) / sqrt({directions}) END",
+        # The tail of the chi-squared distribution with six degrees of freedom.
+        "p": "exp(-distance / 2) * (1 + distance / 2 + distance * distance / 8)",
     }
     for name, step in steps.items():
         strings = strings.withColumn(name, F.expr(step))
-    return strings.select("row", "kind", "start", "end", "symbols", "n", "p")
+    return strings.select("row", "kind", "start", "end", "symbols", "n", "p", "likeness")
 
 
 def random_strings(matches: DataFrame, lost_share: float) -> DataFrame:
     """Of the candidate strings, those that the tests cannot tell from random symbols.
 
-    Probabilities are counted in steps of a tenth of a power of ten per
-    encoding and length class, so the procedure's thresholds come from a table
-    whose size does not depend on the number of strings.
+    Each test loses a key in ``lost_share`` of cases, or twice that among
+    strings of an encoding and length of which more than ``FALSE_SHARE`` seem to
+    be ordinary: half of all keys have ``p`` above one half, but hardly any name.
     """
-    tested = (randomness(matches).withColumn("length_class", F.floor(F.log2("n")))
-              .withColumn("step", F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-40))))))
+    def passes(share: float) -> Column:
+        return (F.col("p") >= share) & (F.col("likeness") <= NormalDist().inv_cdf(1 - share))
+
+    tested = randomness(matches).withColumn("length_class", F.floor(F.log2("n")))
     peers = ["symbols", "length_class"]
-    rarest_first = Window.partitionBy(*peers).orderBy(F.desc("step"))
-    limits = (
-        tested.groupBy(*peers, "step").count()
-        .withColumn("rank", F.sum("count").over(rarest_first))
-        .withColumn("all", F.sum("count").over(Window.partitionBy(*peers)))
-        .where(F.pow(F.lit(10.0), -F.col("step") / 10) <= lost_share * F.col("rank") / F.col("all"))
-        .groupBy(*peers).agg(F.min("step").alias("rejected_from")))
-    return (tested.join(F.broadcast(limits), peers, "left")
-            .where(F.col("rejected_from").isNull() | (F.col("step") < F.col("rejected_from")))
+    likely = 2 * F.count_if(passes(lost_share) & (F.col("p") >= 0.5))
+    reported = F.count_if(passes(lost_share))
+    limits = tested.groupBy(*peers).agg((reported - likely > FALSE_SHARE * reported).alias("strict"))
+    # One row for each encoding and power of two of the length.
+    return (tested.join(F.broadcast(limits), peers)
+            .where(passes(lost_share) & (~F.col("strict") | passes(2 * lost_share)))
             .select("row", "kind", "start", "end"))
 
 
@@ -176,7 +228,7 @@ def _named(spans: Column) -> Column:
                                           s["start"].alias("start"), s["end"].alias("end")))
 
 
-def find_secrets(docs: DataFrame, lost_share: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, lost_share: float = LOST_SHARE) -> DataFrame:
     """The secrets of each document: doc_id, spans (kind, start, end in characters).
 
     Kinds are ``assign`` (a value given to a password, secret, token or API
@@ -188,7 +240,7 @@ def find_secrets(docs: DataFrame, lost_share: float = 0.01) -> DataFrame:
     return _spans(docs, lost_share).select("doc_id", _named(F.col("spans")).alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, lost_share: float = 0.01) -> DataFrame:
+def mask_secrets(docs: DataFrame, lost_share: float = LOST_SHARE) -> DataFrame:
     """The same documents with every secret in ``text`` replaced by a mask."""
     names = docs.columns
     found = (_spans(docs, lost_share).where("spans IS NOT NULL")

@@ -14,6 +14,7 @@ than the whole distance never meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,28 +140,9 @@ def _met_tiles(distinct: DataFrame, rotation: np.ndarray, distance: float,
     return placed.select("id", "copies", "vec", F.inline(tile_pairs("id", "at")))
 
 
-def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
-                           vector_column: str = "embedding", min_cosine: float = 0.9,
-                           block_dimensions: int = 16, tile_rows: int = 4096) -> DataFrame:
-    """Link all vectors whose cosine is at least ``min_cosine``.
-
-    Returns for each row its id, ``n_links`` (other vectors linked to it),
-    ``component_id`` (the smallest id reachable, itself included) and ``kept``
-    (whether that is its own).  Vectors that are NULL, zero, or hold a NULL or
-    non-finite component link with nothing, as do vectors of another length
-    than most.  Repeated rows link with each other.
-    """
-    key = F.col(vector_column).cast("array<double>")
-    distinct = _usable(vectors, id_column, vector_column)
-    usual = distinct.groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = usual["n"] if usual else 1
-    distinct = materialize(distinct.where(F.size("vec") == dimensions)
-                           .withColumn("id", F.monotonically_increasing_id()))
-    rows = vectors.select(F.col(id_column).alias("own_id"), key.alias("vec"))
-    if usual is None:
-        return rows.select(F.col("own_id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                           F.col("own_id").alias("component_id"), F.lit(True).alias("kept"))
-
+def _links(distinct: DataFrame, dimensions: int, min_cosine: float, block_dimensions: int,
+           tile_rows: int) -> DataFrame:
+    """Links among vectors of one length: id, links, and the first of its cluster as root."""
     rotation, variances = principal_axes(distinct, dimensions)
     distance = 2 - 2 * min_cosine
     budgets = block_budgets(variances, block_dimensions, distance)
@@ -186,8 +168,31 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
         return pa.table({"id": ids[found], "links": links[found], "root": ids[parent[found]]})
 
     met = _met_tiles(distinct, rotation, distance, tile_rows)
-    linked = materialize(met.groupBy("low", "high").applyInArrow(
-        link, "id long, links long, root long"))
+    return met.groupBy("low", "high").applyInArrow(link, "id long, links long, root long")
+
+
+def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
+                           vector_column: str = "embedding", min_cosine: float = 0.9,
+                           block_dimensions: int = 16, tile_rows: int = 4096) -> DataFrame:
+    """Link all vectors whose cosine is at least ``min_cosine``.
+
+    Returns for each row its id, ``n_links`` (other vectors linked to it),
+    ``component_id`` (the smallest id reachable, itself included) and ``kept``
+    (whether that is its own).  Vectors that are NULL, zero, or hold a NULL or
+    non-finite component link with nothing.  Vectors are compared with those of
+    their own length.  Repeated rows link with each other.
+    """
+    key = F.col(vector_column).cast("array<double>")
+    distinct = _usable(vectors, id_column, vector_column)
+    distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+    rows = vectors.select(F.col(id_column).alias("own_id"), key.alias("vec"))
+    lengths = [r.n for r in distinct.select(F.size("vec").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
+        return rows.select(F.col("own_id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
+                           F.col("own_id").alias("component_id"), F.lit(True).alias("kept"))
+    linked = materialize(reduce(DataFrame.union, (
+        _links(distinct.where(F.size("vec") == n), n, min_cosine, block_dimensions, tile_rows)
+        for n in lengths)))
     reached = connected_components(linked.select("id", "root"))
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
     classes = materialize(

@@ -5,11 +5,13 @@ All credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
+from collections import Counter
 
-from creditloom.llm.secret_scan import find_secrets, mask_secrets
+from creditloom.llm.secret_scan import find_secrets, mask_secrets, randomness
 from tests.llm.corpora import ODD, frame, prose
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -72,6 +74,90 @@ def test_keys_behind_names_and_paths(spark):
     assert sum(masked[i] != texts[i] for i in range(200, 3000)) <= 28
 
 
+def plain_tests(text: str) -> tuple[float, float]:
+    """How likely random symbols are to stray as far as these, and how much these are like text."""
+    text = text.rstrip("=").translate(str.maketrans("-_", "+/"))
+    alphabet = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text):
+        alphabet, text = "0123456789abcdef", text.lower()
+    elif re.fullmatch("[A-Z2-7]+", text):
+        alphabet = string.ascii_uppercase + "234567"
+    elif text.isalpha():
+        alphabet = string.ascii_uppercase + string.ascii_lowercase
+
+    def case(c):
+        return "digit" if not c.isalpha() else "upper" if c.isupper() else "lower"
+
+    def sound(c):
+        return "vowel" if c in "aeiouAEIOU" else case(c)
+
+    size, n = len(alphabet), len(text)
+    seen = Counter(map(sound, text))
+    distance = sum((seen[k] - n * m / size) ** 2 / (n * m / size)
+                   for k, m in Counter(map(sound, alphabet)).items())
+    shares = [m / size for m in Counter(map(case, alphabet)).values()]
+    same, thrice = sum(p ** 2 for p in shares), sum(p ** 3 for p in shares)
+    changes = sum(case(a) != case(b) for a, b in zip(text, text[1:]))
+    distance += (changes - (n - 1) * (1 - same)) ** 2 / (
+        (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same ** 2))
+    values = [alphabet.index(c) - (size - 1) / 2 for c in text]
+    for lag in (1, 2):
+        product = sum(a * b for a, b in zip(values, values[lag:]))
+        distance += (product / ((size ** 2 - 1) / 12)) ** 2 / (n - lag)
+    p = math.exp(-distance / 2) * (1 + distance / 2 + distance ** 2 / 8)
+    if size == 16:
+        return p, 0.0
+
+    def excess(test):
+        share = sum(map(test, alphabet)) / size
+        return (sum(map(test, text)) - n * share) / math.sqrt(n * share * (1 - share))
+
+    signs = [excess(lambda c: c in "aeiouAEIOU")]
+    if size != 52:
+        signs.append(-excess(lambda c: not c.isalpha()))
+    if size > 32:
+        runs = (changes - (n - 1) * (1 - same)) / math.sqrt(
+            (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same ** 2))
+        signs += [-excess(str.isupper), -runs]
+    return p, sum(signs) / math.sqrt(len(signs))
+
+
+def test_statistics_as_reckoned_plainly(spark):
+    rng = random.Random(12)
+    values = ["".join(rng.choices(symbols, k=rng.randint(20, 60))) for _ in range(40) for symbols in (
+        string.ascii_letters + string.digits + "-_", "0123456789abcdef", "ABCDEF0123456789",
+        string.ascii_uppercase + "234567", "aeiou", "Zz")]
+    strings = spark.createDataFrame([(i, 3, 0, 1, v) for i, v in enumerate(values)],
+                                    "row long, kind int, start long, end long, value string")
+    for r in randomness(strings).collect():
+        p, likeness = plain_tests(values[r.row])
+        assert math.isclose(r.p, p, rel_tol=1e-6, abs_tol=1e-30)
+        assert math.isclose(r.likeness, likeness, rel_tol=1e-6, abs_tol=1e-9), values[r.row]
+
+
+def test_class_names_and_url_paths_are_left_alone(spark):
+    rng = random.Random(13)
+    words = """abstract adapter application array async base buffer builder cache channel client codec
+        collection command config connection context controller decoder default delegate descriptor
+        encoder entry event exception executor factory filter function handler http index input
+        interceptor internal iterator key layout listener loader local manager mapper message meta
+        method model node object operation output parser policy pool proxy query queue reader record
+        registry remote request resolver resource result runtime schema security serializer server
+        service session state storage strategy stream task template thread token type utility validator
+        value view visitor worker wrapper writer xml""".split()
+    texts = {}
+    for i in range(3000):
+        name = "".join(word.capitalize() for word in rng.sample(words, 4))
+        path = "/".join(rng.sample(words, 4)) + f"/{rng.randint(1, 9999)}"
+        texts[i] = f"see {name if i % 2 else 'https://example.org/' + path} now"
+    letters = string.ascii_letters + string.digits
+    keys = {i: "".join(rng.choices(letters, k=32)) for i in range(3000, 3100)}
+    rows = find_secrets(frame(spark, texts | {i: f"see {key} now" for i, key in keys.items()})).collect()
+    found = {r.doc_id for r in rows if any(s.kind == "random" for s in r.spans)}
+    assert sum(i in found for i in texts) <= 30
+    assert sum(i in found for i in keys) >= 90
+
+
 def test_masking(spark):
     key = "0123456789abcdef" * 2
     docs = frame(spark, [(1, f'a token = "{key}" b'), (2, "nothing"), (3, None),

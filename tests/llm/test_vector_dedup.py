@@ -42,6 +42,13 @@ def test_links_and_groups(spark, tile_rows, block):
     assert {r.vec_id: tuple(r)[1:] for r in found} == plain(vectors, 0.9)
 
 
+def test_vectors_of_a_rarer_length_link_too(spark):
+    vectors = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [1.0, 0.01], 3: [1.0, 0.0, 0.0], 4: [2.0, 0.0, 0.0]}
+    docs = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], SCHEMA)
+    assert sorted(map(tuple, near_duplicate_vectors(docs).collect())) == [
+        (0, 1, 0, True), (1, 0, 1, True), (2, 1, 0, False), (3, 1, 3, True), (4, 1, 3, False)]
+
+
 def test_no_usable_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     row = near_duplicate_vectors(spark.createDataFrame([(1, None, 0)], SCHEMA)).first()
