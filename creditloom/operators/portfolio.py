@@ -275,5 +275,21 @@ def expected_installments_by_month(loans: DataFrame, snapshot: dt.date) -> DataF
             .agg(F.sum("loans").alias("loans"), F.sum("amount").alias("expected_amount")))
 
 
+def owed_by_running_loans(loans: DataFrame, snapshot: dt.date) -> DataFrame:
+    """What each running loan still owes in the months after the snapshot's: loan_id, owed_amount.
+
+    Adds up to the amounts of ``expected_installments_by_month``.
+    """
+    used_up = F.lit(12 * snapshot.year + snapshot.month) - (
+        12 * F.year("issue_date") + F.month("issue_date"))
+    left = F.greatest(F.col("term_months") - F.greatest(used_up, F.lit(0)), F.lit(0))
+    rows = distinct_rows(loans).where(
+        ~normalized_status(F.col("loan_status")).isin(*SETTLED_STATUSES)
+        & F.col("loan_id").isNotNull() & F.col("installment").isNotNull()
+        & F.col("issue_date").isNotNull() & F.col("term_months").isNotNull())
+    return rows.groupBy("loan_id").agg(
+        F.sum(F.col("installment").cast("double") * left).alias("owed_amount"))
+
+
 def _months(first: Column | str, last: Column | str) -> Column:
     return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))

@@ -170,3 +170,15 @@ EXPECTED_INSTALLMENTS_BY_MONTH_SQL = with_silver("""
 SELECT strftime(month, '%Y%m') AS month, count(DISTINCT loan_id) AS loans,
        sum(installment) AS expected_amount
 FROM owed WHERE month > DATE '2021-03-31' GROUP BY ALL""")
+
+# What each running loan still owes after March 2021.
+OWED_BY_RUNNING_LOANS_SQL = with_silver("""
+SELECT loan_id, sum(CAST(installment AS DOUBLE) * len(list_filter(
+         range(1, term_months + 1),
+         lambda k: date_trunc('month', issue_date) + to_months(CAST(k AS INTEGER)) > DATE '2021-03-31')))
+         AS owed_amount
+FROM (SELECT DISTINCT * FROM clean_loans)
+WHERE lower(trim(loan_status)) NOT IN ('fully paid', 'charged off', 'default')
+  AND loan_id IS NOT NULL AND issue_date IS NOT NULL AND term_months IS NOT NULL
+  AND installment IS NOT NULL
+GROUP BY loan_id""")

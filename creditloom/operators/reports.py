@@ -141,6 +141,40 @@ def borrower_campaign_lineage(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("joined_rows"))
 
 
+def campaign_borrowers(star: Star) -> DataFrame:
+    """Distinct borrowers behind the campaign figures, per state and nationwide, month, year and all time.
+
+    Each borrower's rows meet in one task once, as one row per state and month
+    with the conditions it ever met there.  The wider groups are made of those
+    rows, so neither years nor the whole country count people again.
+    """
+    conditions = {
+        "premium_borrowers": F.col("premium_status") == "TRUE",
+        "late_borrowers": F.col("delinquency_2yrs") > 0,
+        "home_owners": F.col("home_ownership") == "OWN",
+        "derogatory_borrowers": ((F.col("public_records") > 0)
+                                 | (F.col("public_record_bankruptcies") > 0)),
+    }
+    month = F.col("month")
+    groups = F.array(*(
+        F.struct(F.lit(all_states).alias("all_states"),
+                 (F.lit(None).cast("string") if all_states else F.col("state")).alias("state"),
+                 F.lit(kind).alias("period_type"), period.alias("period"))
+        for all_states in (False, True)
+        for kind, period in (("month", month), ("year", F.substring(month, 1, 4)),
+                             ("all", F.lit(None).cast("string")))))
+    met = [F.coalesce(F.bool_or(c), F.lit(False)).alias(name) for name, c in conditions.items()]
+    per_month = (star_rows(star, defaulter=True, account=True, dated=True)
+                 .groupBy("member_id", "state", month_of().alias("month")).agg(*met))
+    per_group = (per_month.repartition("member_id")
+                 .select("member_id", *conditions, F.inline(groups))
+                 .groupBy("member_id", "all_states", "state", "period_type", "period")
+                 .agg(*[F.bool_or(name).alias(name) for name in conditions]))
+    return per_group.groupBy("all_states", "state", "period_type", "period").agg(
+        F.count(F.lit(1)).alias("borrowers"),
+        *[F.count_if(F.col(name)).alias(name) for name in conditions])
+
+
 def premium_by_month(star: Star) -> DataFrame:
     """The defaulter join stays although unused: it drops and repeats rows."""
     rows = star_rows(star, defaulter=True, dated=True)

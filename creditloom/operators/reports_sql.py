@@ -203,3 +203,26 @@ SELECT c.state, a.employment_length, c.age_bracket, {MONTH} AS year_month, a.loa
 {FDC} JOIN dim_account a ON a.account_key = f.account_key
 WHERE f.issue_date IS NOT NULL
 GROUP BY ALL""")
+
+# Distinct borrowers per state and nationwide, for each month, year and all time.
+CAMPAIGN_BORROWERS_ROLLUP_SQL = with_silver(f"""
+, joined AS (
+  SELECT c.member_id, c.state, {MONTH} AS month, c.premium_status = 'TRUE' AS premium,
+         d.delinquency_2yrs > 0 AS late, a.home_ownership = 'OWN' AS owner,
+         d.public_records > 0 OR d.public_record_bankruptcies > 0 AS derogatory
+  {FDC} JOIN dim_account a ON a.account_key = f.account_key
+  WHERE f.issue_date IS NOT NULL
+),
+grouped AS (
+  SELECT j.* EXCLUDE (state), s.all_states, CASE WHEN NOT s.all_states THEN j.state END AS state,
+         p.period_type,
+         CASE p.period_type WHEN 'month' THEN month WHEN 'year' THEN month[:4] END AS period
+  FROM joined j, (VALUES (true), (false)) s(all_states),
+       (VALUES ('month'), ('year'), ('all')) p(period_type)
+)
+SELECT all_states, state, period_type, period, count(DISTINCT member_id) AS borrowers,
+       count(DISTINCT member_id) FILTER (WHERE premium) AS premium_borrowers,
+       count(DISTINCT member_id) FILTER (WHERE late) AS late_borrowers,
+       count(DISTINCT member_id) FILTER (WHERE owner) AS home_owners,
+       count(DISTINCT member_id) FILTER (WHERE derogatory) AS derogatory_borrowers
+FROM grouped GROUP BY ALL""")

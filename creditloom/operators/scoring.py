@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import scorecard as sc
@@ -203,6 +203,41 @@ def charge_off_rate_by_score_grade(star: Star, rules: RuleSet = CODED) -> DataFr
                           F.col("charged_off_loans") / F.col("settled_loans"))
 
 
+def rule_power(star: Star, rules: RuleSet = CODED) -> DataFrame:
+    """How well each rule, and the whole score, tells repaid from charged-off loans.
+
+    ``separation`` is the share of pairs of a repaid and a charged-off loan in
+    which the repaid one has more points, ties counting half: 0.5 says
+    nothing, less ranks the wrong way.  Pairs are never formed.  Loans are
+    counted per rule and value, and since points come in few values, running
+    totals over those counts are all it takes.
+    """
+    names = [*sc.PAYMENT_POINTS, *sc.HISTORY_POINTS, *sc.HEALTH_POINTS, "loan_score"]
+    bad = is_charged_off(F.col("loan_status"))
+    settled = _scored_loans(star, rules).where(
+        bad | (normalized_status(F.col("loan_status")) == "fully paid"))
+    values = F.array(*(F.struct(F.lit(name).alias("rule_name"),
+                                F.col(name).cast("decimal(20,4)").alias("value"))
+                       for name in names))
+    counts = (settled.select("loan_id", bad.alias("bad"), F.inline(values))
+              .where(F.col("value").isNotNull()).distinct()
+              .groupBy("rule_name", "value")
+              .agg(F.count_if(~F.col("bad")).alias("good"), F.count_if(F.col("bad")).alias("bad")))
+    lower = Window.partitionBy("rule_name").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("bad").over(lower), F.lit(0))
+    won = F.col("good") * (below + F.col("bad") / 2)
+    found = counts.withColumn("won", won).groupBy("rule_name").agg(
+        F.sum("good").alias("good_count"), F.sum("bad").alias("bad_count"), F.sum("won").alias("won"))
+    every = star.fact.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, names))).alias("rule_name"))
+    pairs = F.col("good_count").cast("double") * F.col("bad_count")
+    return every.join(found, "rule_name", "left").select(
+        "rule_name", F.coalesce("good_count", F.lit(0)).alias("good_count"),
+        F.coalesce("bad_count", F.lit(0)).alias("bad_count"),
+        F.try_divide("won", pairs).alias("separation"))
+
+
 def score_vs_platform_grade(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """Platform grade of the account row against the scorecard's final grade."""
     return _scored_loans(star, rules).groupBy("grade", "loan_final_grade").agg(

@@ -257,3 +257,29 @@ JOIN (SELECT member_id, CAST(sum(loan_score) AS DOUBLE) / NULLIF(count(loan_scor
       GROUP BY member_id) t ON t.member_id = c.member_id
 WHERE NOT EXISTS (SELECT 1 FROM dim_customer p
                   WHERE p.member_id = c.member_id AND p.premium_status = 'TRUE')""")
+
+# Share of pairs of a repaid and a charged-off loan that each rule ranks the right way.
+SCORECARD_RULE_POWER_SQL = _by_loan("""
+, settled AS (
+  SELECT *, lower(trim(loan_status)) <> 'fully paid' AS bad FROM by_loan_scored
+  WHERE lower(trim(loan_status)) IN ('charged off', 'default', 'fully paid')
+),
+points AS (
+  SELECT DISTINCT rule_name, loan_id, bad, value
+  FROM (SELECT loan_id, bad, CAST(COLUMNS('_pts$|^loan_score$') AS DOUBLE) FROM settled)
+  UNPIVOT (value FOR rule_name IN (COLUMNS('_pts$|^loan_score$')))
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY rule_name ORDER BY value)
+            + (count(*) OVER (PARTITION BY rule_name, value) - 1) / 2 AS place
+  FROM points
+)
+SELECT n.rule_name, count(r.bad) FILTER (WHERE NOT bad) AS good_count,
+       count(r.bad) FILTER (WHERE bad) AS bad_count,
+       (sum(place) FILTER (WHERE NOT bad) - good_count * (good_count + 1) / 2)
+         / nullif(good_count * bad_count, 0) AS separation
+FROM (SELECT unnest(['last_payment_pts', 'total_payment_pts', 'delinquency_pts',
+                     'public_records_pts', 'public_bankruptcies_pts', 'inquiries_6months_pts',
+                     'hardship_pts', 'loan_status_pts', 'home_pts', 'credit_limit_pts',
+                     'grade_pts', 'loan_score']) AS rule_name) n
+LEFT JOIN ranked r ON r.rule_name = n.rule_name GROUP BY n.rule_name""")

@@ -126,6 +126,20 @@ def status_transitions(points: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("loan_id").alias("loans"))
 
 
+def delinquency_alerts(points: DataFrame) -> DataFrame:
+    """Dates on which a loan turned late or was charged off: loan_id, as_of_date, alert.
+
+    Later messages of the same kind in a row raise no further alert.
+    """
+    status = normalized_status(F.col("loan_status"))
+    kind = F.when(is_charged_off(F.col("loan_status")), "charged_off").when(
+        status.startswith("late"), "late")
+    before = F.lag("alert").over(Window.partitionBy("loan_id").orderBy("as_of_date"))
+    return (points.select("loan_id", "as_of_date", kind.alias("alert")).withColumn("before", before)
+            .where(F.col("alert").isNotNull() & ~F.col("alert").eqNullSafe(F.col("before")))
+            .drop("before"))
+
+
 def merge_status_points(stored: DataFrame | None, messages: DataFrame) -> DataFrame:
     """Add new messages to the stored per-date points; the later arrival wins a date."""
     incoming = status_points(messages)

@@ -104,3 +104,20 @@ JOIN months m ON h.valid_from <= m.month_end
              AND (h.valid_to IS NULL OR m.month_end < h.valid_to)
 JOIN issued i ON i.loan_id = h.loan_id
 GROUP BY i.issue_month, m.month_end"""
+
+# Every investor's loans that turned late or were charged off, with the amount at stake.
+INVESTOR_DELINQUENCY_ALERTS_SQL = """
+WITH kept AS (
+  SELECT DISTINCT ON (loan_id, as_of_date) loan_id, as_of_date,
+         CASE WHEN lower(trim(loan_status)) IN ('charged off', 'default') THEN 'charged_off'
+              WHEN lower(trim(loan_status)) LIKE 'late%' THEN 'late' ELSE '' END AS alert
+  FROM loan_status_updates WHERE loan_status IS NOT NULL
+  ORDER BY loan_id, as_of_date, received_at DESC, update_id DESC
+),
+raised AS (
+  SELECT *, lag(alert, 1, '') OVER (PARTITION BY loan_id ORDER BY as_of_date) AS before FROM kept
+)
+SELECT investor_id, loan_id, as_of_date, alert,
+       CAST(coalesce(sum(loan_funded_amt), 0) AS BIGINT) AS funded_amount
+FROM raised JOIN (SELECT DISTINCT * FROM loan_investors) USING (loan_id)
+WHERE alert <> '' AND alert <> before AND investor_id IS NOT NULL GROUP BY ALL"""

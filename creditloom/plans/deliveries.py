@@ -77,6 +77,14 @@ class DeliveryStore:
         """A dimension over all deliveries; ``like`` has its columns."""
         return self._read(spec.table, like.schema, [part for part, _ in self.loaded().values()])
 
+    def rows(self, name: str, parts: list[str]) -> DataFrame:
+        """The rows of a table that came with the deliveries of some parts."""
+        return self.spark.read.parquet(*(f"{self._base}/{name}/part={part}" for part in parts))
+
+    def path(self, layer: str, name: str) -> str:
+        """Where tables made from the deliveries are kept."""
+        return f"{self._base}/{layer}/{name}"
+
     def _write(self, df: DataFrame, name: str, part: str) -> None:
         df.write.mode("errorifexists").parquet(f"{self._base}/{name}/part={part}")
 

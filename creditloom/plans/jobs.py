@@ -8,6 +8,7 @@ folder's table store and return what can be read back from it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,6 +147,11 @@ def borrower_campaign_lineage(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.borrower_campaign_lineage(_star(spark, source_dir))
 
 
+def campaign_borrowers_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct borrowers of both campaigns per month, year and overall, by state and nationwide."""
+    return reports.campaign_borrowers(_star(spark, source_dir))
+
+
 CAMPAIGN_REPORTS = (
     ("late_loans_by_state_month", reports.late_loans),
     ("debt_and_income_by_state_month", reports.debt_and_income),
@@ -299,6 +305,11 @@ def premium_conversion_targets(spark: SparkSession, source_dir: str) -> DataFram
     return scoring.premium_conversion_targets(_star(spark, source_dir))
 
 
+def scorecard_rule_power(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each scorecard rule separates repaid from charged-off loans."""
+    return scoring.rule_power(_star(spark, source_dir))
+
+
 def score_vs_platform_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     """The platform's assigned grade against the scorecard's final grade."""
     return scoring.score_vs_platform_grade(_star(spark, source_dir))
@@ -579,6 +590,17 @@ def daily_status_counts_streaming(spark: SparkSession, source_dir: str) -> DataF
     return status_stream.daily_counts_table(spark, base)
 
 
+def investor_delinquency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the change feed as a stream into alerts to the investors of troubled loans."""
+    loader = _loader(spark, source_dir)
+    base = loader.store.path("stream", "investor_alerts")
+    progress = loader.store.path("_streams", "investor_alerts")
+    status_stream.stream_investor_alerts(
+        spark, feed_path(source_dir, "loan_status_updates"), loader.raw("loan_investors"), base,
+        progress)
+    return status_stream.investor_alerts(spark, base)
+
+
 # --- Model -----------------------------------------------------------------------------
 
 
@@ -593,6 +615,19 @@ def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk_model.score_charge_off(labelled, model_path)
 
 
+def expected_loss_of_running_loans(spark: SparkSession, source_dir: str,
+                                   snapshot: dt.date = dt.date(2021, 3, 31)) -> DataFrame:
+    """Provisions: chance of a charge-off, amount still owed and loss to expect per running loan."""
+    loader = _loader(spark, source_dir)
+    loans, accounts, defaulters = (loader.clean_loans(), loader.build_dimension(dims.ACCOUNT),
+                                   loader.build_dimension(dims.LOAN_DEFAULTER))
+    model_path = loader.store.path("models", f"charge_off_all/{uuid.uuid4().hex}")
+    risk_model.train_charge_off_model(
+        risk_model.labelled_loans(loans, accounts, defaulters), model_path, split=None)
+    return risk_model.expected_losses(portfolio.owed_by_running_loans(loans, snapshot),
+                                      loans, accounts, defaulters, model_path)
+
+
 # --- Operations ------------------------------------------------------------------------
 
 

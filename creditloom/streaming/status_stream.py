@@ -236,3 +236,73 @@ def daily_counts_table(spark: SparkSession, base: str, final_only: bool = False,
             F.date_sub(F.max("as_of_date"), allowed_lateness_days)).scalar()
         out = out.where(F.col("as_of_date") < watermark)
     return out
+
+
+# --- Alerts to investors --------------------------------------------------------------
+
+ALERTS = "investor_id string, loan_id string, as_of_date date, alert string, funded_amount bigint, batch bigint"
+
+
+@dataclass(frozen=True)
+class InvestorAlertsSink:
+    """Tells investors when a loan they funded turns late or is charged off.
+
+    ``funded`` has investor_id, loan_id and funded_amount.  Two tables under
+    ``base`` grow by one partition a batch, which a replay rewrites:
+
+    * ``points``: the messages that counted, per loan and business date;
+    * ``alerts``: what the batch changed.  A late message can raise an alert
+      and disprove others; a withdrawn one is stored with a NULL ``alert``.
+
+    Only loans with a message in the batch are judged again.
+    """
+
+    base: str
+    funded: DataFrame
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_dir(spark)
+        new = status.status_points(batch).checkpoint()
+        stored = read_or_none(spark, f"{self.base}/points")
+        merged, known = new, new.where("false")
+        if stored is not None:
+            earlier = stored.where(F.col("batch") < batch_id).join(
+                new.select("loan_id").distinct(), "loan_id", "left_semi")
+            known = status.merge_status_points(None, earlier)
+            merged = status.merge_status_points(earlier, new)
+        before = status.delinquency_alerts(known).withColumnRenamed("alert", "before")
+        changed = (status.delinquency_alerts(merged)
+                   .join(before, ["loan_id", "as_of_date"], "full")
+                   .where(~F.col("alert").eqNullSafe(F.col("before"))).drop("before"))
+        alerts = changed.join(self.funded, "loan_id").select(
+            "investor_id", "loan_id", "as_of_date", "alert", "funded_amount")
+        for name, rows in (("alerts", alerts), ("points", new)):
+            (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+             .parquet(f"{self.base}/{name}"))
+
+
+def funded_amounts(investor_lines: DataFrame) -> DataFrame:
+    """What each investor put into each loan, repeated feed rows counted once."""
+    return (investor_lines.where(F.col("investor_id").isNotNull()).distinct()
+            .groupBy("investor_id", "loan_id")
+            .agg(F.coalesce(F.sum(F.col("loan_funded_amt").cast("bigint")), F.lit(0))
+                 .alias("funded_amount")))
+
+
+def stream_investor_alerts(spark: SparkSession, source: str, investor_lines: DataFrame, base: str,
+                           checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Bring the stored alerts up to date with all messages available, then stop."""
+    sink = InvestorAlertsSink(base, funded_amounts(investor_lines))
+    return _run(status_stream(spark, source, files_per_batch).writeStream.foreachBatch(sink)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def investor_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts that stand: investor_id, loan_id, as_of_date, alert, funded_amount."""
+    changes = spark.read.schema(ALERTS).parquet(f"{base}/alerts")
+    last = F.max_by(F.struct("alert", "funded_amount"), "batch").alias("last")
+    return (changes.groupBy("investor_id", "loan_id", "as_of_date").agg(last)
+            .where(F.col("last.alert").isNotNull())
+            .select("investor_id", "loan_id", "as_of_date", "last.*"))

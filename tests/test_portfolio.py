@@ -89,3 +89,23 @@ def test_heavy_hitters_cover_every_one_percent_investor(spark, sf01):
             assert abs(got[investor].approx_lines - lines) <= 0.001 * total
         if lines < 0.009 * total:
             assert investor not in got
+
+
+def test_expected_losses(spark, sf01):
+    losses = jobs.expected_loss_of_running_loans(spark, sf01).toPandas()
+    assert assert_same(spark.createDataFrame(losses[["loan_id", "owed_amount"]]),
+                       sql.OWED_BY_RUNNING_LOANS_SQL, sf01, tol=1e-4) == len(losses)
+    forecast = jobs.expected_installments_by_month(spark, sf01).toPandas()
+    assert math.isclose(losses.owed_amount.sum(), forecast.expected_amount.sum(), rel_tol=1e-9)
+    assert (losses.expected_loss == losses.default_probability * losses.owed_amount).all()
+    _, [(charged_off,)] = duck_rows("""
+        SELECT avg(CAST(lower(trim(loan_status)) <> 'fully paid' AS INTEGER)) FROM loan_details
+        WHERE lower(trim(loan_status)) IN ('fully paid', 'charged off', 'default')""", sf01)
+    assert charged_off / 2 < losses.default_probability.mean() < 2 * charged_off
+    _, statuses = duck_rows("""
+        SELECT loan_id, bool_and(lower(trim(loan_status)) <> 'current') FROM loan_details
+        GROUP BY loan_id""", sf01)
+    late = losses.loan_id.map(dict(statuses))
+    ranks = losses.default_probability.rank()
+    pairs = late.sum() * (~late.astype(bool)).sum()
+    assert (ranks[late.astype(bool)].sum() - late.sum() * (late.sum() + 1) / 2) / pairs > 0.58

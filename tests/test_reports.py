@@ -29,6 +29,7 @@ CASES = [
     (jobs.premium_average_age_by_state, sql.PREMIUM_AVERAGE_AGE_BY_STATE_SQL, 1e-6),
     (jobs.recent_two_years_fact, star_sql.RECENT_TWO_YEARS_FACT_SQL, 1e-6),
     (jobs.top_states_on_time, sql.TOP_STATES_ON_TIME_SQL, 1e-9),
+    (jobs.campaign_borrowers_rollup, sql.CAMPAIGN_BORROWERS_ROLLUP_SQL, 1e-6),
     (jobs.top_states_debt_to_income, sql.TOP_STATES_DEBT_TO_INCOME_SQL, 1e-9),
     (jobs.customers_by_employment_length, sql.CUSTOMERS_BY_EMPLOYMENT_LENGTH_SQL, 1e-6),
     (jobs.low_delinquency_customers, sql.LOW_DELINQUENCY_CUSTOMERS_SQL, 1e-6),

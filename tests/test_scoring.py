@@ -132,6 +132,7 @@ EXTRA = [
     (jobs.loan_score_documented_rules, sql.LOAN_SCORE_DOCUMENTED_RULES_SQL),
     (jobs.validate_gold, sql.VALIDATE_GOLD_SQL),
     (jobs.state_risk_summary, sql.STATE_RISK_SUMMARY_SQL),
+    (jobs.scorecard_rule_power, sql.SCORECARD_RULE_POWER_SQL),
     (jobs.charge_off_rate_by_score_grade, sql.CHARGE_OFF_RATE_BY_SCORE_GRADE_SQL),
 ]
 

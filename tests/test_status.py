@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -17,6 +18,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (jobs.status_updates_upsert, sql.STATUS_UPDATES_UPSERT_SQL),
+    (jobs.investor_delinquency_alerts, sql.INVESTOR_DELINQUENCY_ALERTS_SQL),
     (jobs.late_updates, sql.LATE_UPDATES_SQL),
     (jobs.loan_status_history_scd2, sql.LOAN_STATUS_HISTORY_SCD2_SQL),
     (jobs.status_snapshot_drift, sql.STATUS_SNAPSHOT_DRIFT_SQL),
@@ -196,3 +198,37 @@ def test_days_are_emitted_after_a_first_batch_of_one_message(spark, sf001):
     emitted = [_sorted(status_stream.emitted_daily_counts(spark, base).drop("batch"))
                for base in (whole, split)]
     assert emitted[0] == emitted[1] and emitted[0]
+
+
+def test_alerts_over_batches_and_a_replay(spark, sf001):
+    inbox, base, progress = (tempfile.mkdtemp(prefix="alerts-") for _ in range(3))
+    _, parts = _split_feed(spark, sf001, 3)
+    investors = read_feed(spark, sf001, "loan_investors")
+    for part in reversed(parts):
+        _land(spark, [part], inbox)
+        status_stream.stream_investor_alerts(spark, inbox, investors, base, progress)
+    sink = status_stream.InvestorAlertsSink(base, status_stream.funded_amounts(investors))
+    sink(spark.read.parquet(parts[0]), 2)
+    assert assert_same(status_stream.investor_alerts(spark, base),
+                       sql.INVESTOR_DELINQUENCY_ALERTS_SQL, sf001) > 0
+
+
+def test_late_messages_withdraw_alerts(spark):
+    """The messages are made up for the test."""
+    funded = spark.createDataFrame([("I1", "L1", 5)], "investor_id string, loan_id string, funded_amount bigint")
+    sink = status_stream.InvestorAlertsSink(tempfile.mkdtemp(prefix="alerts-"), funded)
+
+    def alerts_after(batch: int, *messages: tuple[int, str]) -> list[tuple[int, str]]:
+        rows = [("L1", dt.date(2021, 1, day), dt.datetime(2021, 2, 1 + batch), batch, status)
+                for day, status in messages]
+        sink(spark.createDataFrame(rows, "loan_id string, as_of_date date, received_at timestamp, "
+                                         "update_id long, loan_status string"), batch)
+        found = status_stream.investor_alerts(spark, sink.base).orderBy("as_of_date").collect()
+        return [(r.as_of_date.day, r.alert) for r in found]
+
+    assert alerts_after(0, (1, "Current"), (2, "Current")) == []
+    assert alerts_after(1, (9, " LATE (16-30 days)")) == [(9, "late")]
+    assert alerts_after(2, (7, "Late (31-120 days)")) == [(7, "late")]
+    assert alerts_after(3, (8, "Default"), (9, "Charged Off")) == [(7, "late"), (8, "charged_off")]
+    assert alerts_after(3, (8, "Default"), (9, "Charged Off")) == [(7, "late"), (8, "charged_off")]
+    assert alerts_after(4, (7, "Current"), (8, "Current")) == [(9, "charged_off")]
