@@ -218,10 +218,8 @@ class TableStore:
 
     @staticmethod
     def _spark() -> SparkSession:
-        spark = SparkSession.getActiveSession()
-        if spark is None:
-            raise RuntimeError("no active Spark session")
-        return spark
+        # A thread of its own has no active session until it runs a query; the session is the same.
+        return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
 
 
 def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:

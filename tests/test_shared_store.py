@@ -100,3 +100,13 @@ def test_single_table_reports_load_one_table(spark):
     assert jobs.premium_average_age_by_state(spark, folder).count() == 1
     stored = store_for_source(spark, folder).current()
     assert set(stored) == {("silver", dims.CUSTOMER.table)}
+
+
+def test_a_new_thread_can_store_and_read(spark, tmp_path):
+    def store_and_count() -> int:
+        store = TableStore(str(tmp_path))
+        store.overwrite(spark.range(3), "silver", "numbers")
+        return store.read("silver", "numbers").count()
+
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(store_and_count).result() == 3
