@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.llm.tables import materialize
+
 #: The split pattern published with the rank files.
 PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -150,7 +152,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunk_chars: int = 32768,
     is_long = F.length("text") > chunk_chars
     short = _encode_column(rows.where(~is_long), ranks_path)
 
-    long_rows = rows.where(is_long).withColumn("row", F.monotonically_increasing_id())
+    # Rows are numbered once and kept: a rerun after a lost executor might number them otherwise.
+    long_rows = materialize(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()))
     chunks = _chunks(long_rows, chunk_chars, overlap_chars).repartition("row", "k")
     pieces = _stitched_pieces(_with_boundaries(chunks, chunk_chars, overlap_chars), chunk_chars)
     encoded = _encode_column(pieces.repartition("row", "piece"), ranks_path)

@@ -119,3 +119,35 @@ def apply_quality_rules(docs: DataFrame, host_column: str = "source", min_words:
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "n_boilerplate_words", failed.alias("base_failed"),
                 (~failed & (left >= min_words)).alias("kept")))
+
+
+def without_boilerplate(docs: DataFrame, host_column: str = "source",
+                        min_documents: int = 10) -> DataFrame:
+    """``docs`` without the lines that ``apply_quality_rules`` takes for boilerplate.
+
+    All rows and columns stay; only ``text`` changes.  Blank lines are kept, a
+    NULL text stays NULL, and copies of a text lose the same lines.
+    """
+    host, version = F.col(host_column).cast("string"), text_version()
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    texts = materialize(
+        docs.where(F.col("text").isNotNull())
+        .select(host.alias("host"), version.alias("version"), F.transform(
+            lines, lambda line: F.struct(F.xxhash64(line_key(line)).alias("hash"))).alias("lines"))
+        .dropDuplicates(["host", "version"]))
+    common = boilerplate_lines(texts, min_documents).select(
+        F.col("host").alias("of"), F.col("hash").alias("common"))
+    found = (texts.select("host", "version", F.explode("lines.hash").alias("hash"))
+             .join(common, (F.col("hash") == F.col("common")) & F.col("host").eqNullSafe(F.col("of")))
+             .groupBy("host", "version").agg(F.collect_set("hash").alias("hashes")))
+
+    row, gone = docs.alias("row"), found.alias("gone")
+    own_text = F.col("row.text")
+    kept = F.filter(F.split(own_text, "\n"), lambda line: (
+        (F.btrim(line, F.lit(SPACES)) == "")
+        | ~F.array_contains("gone.hashes", F.xxhash64(line_key(line)))))
+    text = F.when(F.col("gone.hashes").isNull(), own_text).otherwise(F.array_join(kept, "\n"))
+    same = ((F.xxhash64(F.coalesce(own_text, F.lit(""))) == F.col("gone.version"))
+            & F.col(f"row.{host_column}").cast("string").eqNullSafe(F.col("gone.host")))
+    return row.join(gone, same, "left").select(
+        *(text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

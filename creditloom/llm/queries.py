@@ -6,6 +6,8 @@ row per document, piece or vector, with digests in place of texts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer version."""
-    root = store_for_source(spark, folder).path("corpus", "token_totals")
+    root = store_for_source(spark, folder).path("corpus", f"token_totals/{uuid.uuid4().hex}")
     totals = token_totals.TokenTotals(spark, root)
     totals.apply(1, token_totals.count_tokens(
         read_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE), "byte_bpe_50k"))

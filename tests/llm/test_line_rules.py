@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from creditloom.llm.line_rules import apply_quality_rules
+from pyspark.sql import functions as F
+
+from creditloom.llm.line_rules import apply_quality_rules, without_boilerplate
 from tests.llm.corpora import ODD, SCHEMA, frame, prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -59,3 +61,18 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
 
 def test_no_documents(spark):
     assert apply_quality_rules(frame(spark, [])).count() == 0
+
+
+def test_texts_without_boilerplate(spark):
+    notice = "All Rights reserved"
+    rows = [(i, f" {notice.upper()}\t\n\nown {i}\nown {i}", "en", "a", 0) for i in range(3)]
+    rows += [(10, notice, "en", "a", 0), (11, notice, "en", None, 0), (12, None, "en", "a", 0),
+             (None, f"{notice}\nrest", "en", "a", 0), (None, f"{notice}\nrest", "en", "a", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("hashes", F.lit("extra"))
+    cleaned = without_boilerplate(docs, min_documents=5)
+    assert cleaned.columns == docs.columns
+    found = sorted(((r.doc_id, r.source, r.text) for r in cleaned.collect()), key=repr)
+    assert found == sorted([*((i, "a", f"\nown {i}\nown {i}") for i in range(3)), (10, "a", ""),
+                            (11, None, notice), (12, "a", None), (None, "a", "rest"),
+                            (None, "a", "rest")], key=repr)
+    assert without_boilerplate(docs.where("false")).count() == 0
