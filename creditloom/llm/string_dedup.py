@@ -5,9 +5,9 @@ its anchor: the 16 bytes in it whose hash is lowest.  Neighbouring strings
 mostly have one anchor and travel together, as one segment of text.  Anchors
 that only one document has are dropped first, and a block of documents sends
 equal segments once, so neither ordinary text nor a passage that a third of
-all documents share piles up anywhere.  Where segments meet, Burrows-Wheeler
-transforms of shards of them are merged, and each run of equal strings tells
-the first document that has them.
+all documents share piles up anywhere.  Where segments meet, one suffix array
+is built of all strings in them, and each run of equal strings in it tells the
+first document that has them.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from creditloom.llm.tables import shuffle_width
 ANCHOR = 16
 SLICE = 1 << 16
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
-#: Segment text whose shards are merged at a time, and the most shards for it.
-MERGED_BYTES, SHARDS = 1 << 20, 4
+#: Segment text that shares a suffix array.
+MERGED_BYTES = 1 << 20
 
 
 def anchor_hashes(text: np.ndarray) -> np.ndarray:
@@ -123,17 +123,15 @@ def equal_rows(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def first_documents(cells: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, length: int
                     ) -> np.ndarray:
     """For each row and each string in it, the lowest document number that has the string."""
-    held = np.arange(cells.shape[1] + 1) <= sizes[:, None]
-    ended = np.concatenate([cells, np.full((len(cells), 1), END, np.uint8)], axis=1)
-    borders = np.linspace(0, len(cells), min(SHARDS, len(cells)) + 1).astype(int)
-    shards = [Shard(ended[lo:hi][held[lo:hi]], length) for lo, hi in zip(borders[:-1], borders[1:])]
-    strings = np.arange(held.shape[1]) <= (sizes - length)[:, None]
-    groups = np.concatenate(common_strings(shards, length))[strings[held]]
-    lowest = np.full(int(groups.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(lowest, groups, np.repeat(numbers, sizes - length + 1))
     reach = cells.shape[1] - length + 1
-    first = np.full((len(cells), reach), np.iinfo(np.int64).max)
-    first[strings[:, :reach]] = lowest[groups]
+    strings = np.arange(reach) <= (sizes - length)[:, None]
+    row, offset = np.nonzero(strings)
+    shard = Shard(cells.ravel(), length, row * cells.shape[1] + offset)
+    groups = common_strings([shard], length)[0]
+    lowest = np.full(int(groups.max()) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, groups, numbers[row])
+    first = np.full(strings.shape, np.iinfo(np.int64).max)
+    first[strings] = lowest[groups]
     return first
 
 

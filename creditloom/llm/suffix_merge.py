@@ -1,11 +1,9 @@
-"""Merging the Burrows-Wheeler transforms of several texts, to find strings that they share.
-
-Each shard's suffixes are sorted on their own.  The shards are then merged by
-refining how their sorted suffixes interleave: a pass over the symbols in
-front of all suffixes, in their present order, puts the suffixes that start
-with those symbols in order of one more symbol.  Where two neighbours first
-differ tells how long a prefix they share, so after enough passes each run of
-neighbours is one repeated string, and no suffix has been sorted again.
+"""Sorting the suffixes of several texts together, to find strings that they share.
+
+Only the places where a whole string starts are sorted, and only by the bytes
+of that string: a few bytes at a time, the last ones first, each pass keeping
+the order of the one before.  In the suffix array that results, each run of
+neighbours that agree in all those bytes is one repeated string.
 """
 
 from __future__ import annotations
@@ -16,80 +14,56 @@ import numpy as np
 END = 0xFF
 
 
-def _leading(text: np.ndarray, width: int) -> np.ndarray:
-    """The ``width`` bytes from each position on (around the end) as one number, in their order."""
-    wrapped = np.resize(text, len(text) + width)
-    value = np.zeros(len(text), np.uint64)
-    for offset in range(width):
-        value <<= np.uint64(8)
-        value |= wrapped[offset:offset + len(text)]
+def _leading(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, in their order."""
+    value = np.empty(len(text) - 7, np.uint64)
+    for offset in range(8):
+        value[offset::8] = text[offset:offset + (len(text) - offset) // 8 * 8].view(">u8")
     return value
 
 
-def stable_order(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in order of their keys, equal ones as they were, and whether each key is a new one.
+def stable_order(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """Positions in order of their keys, equal ones as they were.
 
     Key and position are sorted as one number, which is far faster than sorting positions.
     """
     places = np.uint64(64 - key_bits)
     both = (keys << places) | np.arange(len(keys), dtype=np.uint64)
     both.sort()
-    ordered = both >> places
     both &= (np.uint64(1) << places) - np.uint64(1)
-    return both.astype(np.int64), np.r_[False, ordered[1:] != ordered[:-1]]
+    return both.astype(np.int64)
 
 
 class Shard:
-    """Strings that each end with ``END``, the order of their suffixes and what stands before each."""
+    """A text and the places in it where strings of ``length`` bytes start: all, or those given."""
 
-    def __init__(self, text: np.ndarray, length: int):
+    def __init__(self, text: np.ndarray, length: int, starts: np.ndarray | None = None):
         self.text = text
-        self.order = sorted_suffixes(text, 2 * length)
-
-    def before(self, width: int) -> np.ndarray:
-        """The ``width`` bytes in front of each suffix, in order of the suffixes."""
-        return np.roll(_leading(self.text, width), width)[self.order]
-
-
-def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of the (circular) suffixes in order of at least their first ``depth`` bytes."""
-    known = (64 - len(text).bit_length()) // 8
-    order, new = stable_order(_leading(text, known), 8 * known)
-    while known < depth and not new[1:].all():
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(new)
-        bits = len(text).bit_length()
-        # Ranks of the second half are put in order first where both do not fit beside the position.
-        if 3 * bits <= 64:
-            order, new = stable_order((rank << np.uint64(bits)) | np.roll(rank, -known), 2 * bits)
-        else:
-            second, _ = stable_order(np.roll(rank, -known), bits)
-            first, _ = stable_order(rank[second], bits)
-            order = second[first]
-            later = np.roll(rank, -known)[order]
-            new = np.r_[False, (rank[order][1:] != rank[order][:-1]) | (later[1:] != later[:-1])]
-        known *= 2
+        self.starts = np.arange(max(0, len(text) - length + 1)) if starts is None else starts
+
+
+def suffix_array(leading: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """``starts`` in order of the ``length`` bytes from each on, as indices into ``starts``."""
+    order = np.arange(len(starts))
+    most, end = (64 - len(starts).bit_length()) // 8, length
+    while end:
+        begin = max(0, end - most)
+        bits = 8 * (end - begin)
+        symbols = leading[starts[order] + begin] >> np.uint64(64 - bits)
+        order, end = order[stable_order(symbols, bits)], begin
     return order
 
 
 def common_strings(shards: list[Shard], length: int) -> list[np.ndarray]:
-    """For each shard, a number per position; equal numbers mark equal strings of ``length`` bytes."""
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.order) for s in shards])
-    run = np.zeros(len(source), np.int32)
-    most = (64 - len(source).bit_length()) // 8
-    before = {width: [shard.before(width) for shard in shards]
-              for width in {most, length % most} if width}
-    symbols = np.empty(len(source), np.uint64)
-    for width in [length % most] * (length % most > 0) + [most] * (length // most):
-        for number, own in enumerate(before[width]):
-            symbols[source == number] = own
-        moved, new = stable_order(symbols, 8 * width)
-        source, run = source[moved], run[moved]
-        new[1:] |= run[1:] != run[:-1]
-        np.cumsum(new, out=run)
-    found = []
-    for number, shard in enumerate(shards):
-        own = np.empty(len(shard.order), np.int32)
-        own[shard.order] = run[source == number]
-        found.append(own)
-    return found
+    """For each shard, a number per start; equal numbers mark equal strings of ``length`` bytes."""
+    before = np.cumsum([0, *(len(shard.text) for shard in shards)])
+    starts = np.concatenate([shard.starts + offset for shard, offset in zip(shards, before)])
+    leading = _leading(np.concatenate([*(shard.text for shard in shards), np.full(8, END, np.uint8)]))
+    order = suffix_array(leading, starts, length)
+    placed, new = starts[order], np.zeros(len(starts), bool)
+    for offset in range(0, length, 8):
+        symbols = leading[placed + offset] >> np.uint64(8 * max(0, offset + 8 - length))
+        new[1:] |= symbols[1:] != symbols[:-1]
+    run = np.empty(len(starts), np.int64)
+    run[order] = np.cumsum(new)
+    return np.split(run, np.cumsum([len(shard.starts) for shard in shards])[:-1])

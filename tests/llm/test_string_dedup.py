@@ -76,3 +76,14 @@ def test_merged_shards_number_equal_strings_alike():
             string = text[i:i + 7].tobytes()
             assert numbers.setdefault(int(own[i]), string) == string
             assert strings.setdefault(string, int(own[i])) == own[i]
+
+
+def test_only_the_given_starts_are_sorted():
+    text = np.frombuffer(b"abcabcabcabd", np.uint8)
+    starts = np.array([0, 3, 5, 6])
+    order = suffix_merge.suffix_array(suffix_merge._leading(np.r_[text, np.zeros(8, np.uint8)]), starts, 6)
+    assert starts[order].tolist() == [0, 3, 6, 5]
+    first, again = suffix_merge.common_strings(
+        [suffix_merge.Shard(text, 6, starts), suffix_merge.Shard(text[3:], 6, np.array([0, 3]))], 6)
+    assert first[0] == first[1] == again[0] and first[3] == again[1]
+    assert len({*first, *again}) == 3
