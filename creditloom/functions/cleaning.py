@@ -50,6 +50,19 @@ def surrogate_key(*cols: str | Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def packed_key(key: Column) -> Column:
+    """A surrogate key in half the bytes, for shuffles; any other text is kept behind 33 zero bytes."""
+    plain = F.concat(F.unhex(F.lit("00" * 33)), key.cast("binary"))
+    hex_digits = (F.length(key) == 64) & (F.translate(key, "0123456789abcdef", "") == "")
+    return F.when(hex_digits, F.unhex(key)).otherwise(plain)
+
+
+def unpacked_key(packed: Column) -> Column:
+    """The text that ``packed_key`` was given."""
+    return F.when(F.octet_length(packed) == 32, F.lower(F.hex(packed))).otherwise(
+        F.substring(packed, 34, 2**31 - 1).cast("string"))
+
+
 def hash_text(c: Column) -> Column:
     """Lower-case hex SHA-256 of a text value; NULL stays NULL."""
     return F.sha2(c.cast("string"), 256)

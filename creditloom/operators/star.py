@@ -25,13 +25,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from creditloom.functions.cleaning import issue_month
+from creditloom.functions.cleaning import issue_month, packed_key, unpacked_key
 from creditloom.operators import dimensions as dims
 from creditloom.sources.feeds import read_feed
 
+FACT_KEYS = ("investor_loan_key", "payment_key", "loan_defaulter_key", "account_key", "customer_key")
 FACT_SCHEMA = StructType([
-    *[StructField(name, StringType()) for name in (
-        "investor_loan_key", "payment_key", "loan_defaulter_key", "account_key", "customer_key")],
+    *[StructField(name, StringType()) for name in FACT_KEYS],
     *[StructField(name, IntegerType()) for name in ("loan_amount", "funded_amount", "term_months")],
     *[StructField(name, FloatType()) for name in ("interest", "installment")],
     StructField("issue_date", DateType()),
@@ -49,25 +49,55 @@ def build_fact_loan(
     loan_defaulter: DataFrame,
     payment: DataFrame,
 ) -> DataFrame:
-    """One fact row per loan row and one matching row of each dimension.
+    """One fact row per loan row and one matching row of each dimension."""
+    return unpacked_keys(join_fact_loan(loans, customer, account, investor_loan, loan_defaulter,
+                                        payment))
+
 
-    The payment and defaulter joins share the keys (loan_id, member_id), so the
-    loans are shuffled once for both.  The investor join comes last: it is
-    the one that adds rows (about 1.8 lines per loan), so every earlier
-    shuffle moves one row per loan instead.  Inner joins make the order
-    irrelevant to the result.
+def join_fact_loan(
+    loans: DataFrame,
+    customer: DataFrame,
+    account: DataFrame,
+    investor_loan: DataFrame,
+    loan_defaulter: DataFrame,
+    payment: DataFrame,
+) -> DataFrame:
+    """The rows of ``build_fact_loan`` with packed keys, for a further shuffle.
+
+    Loans meet their customers first.  All other dimensions hold the loan id,
+    so the rows are shuffled on it once and for all four.  Their other ids are
+    compared with ``between``: as a second equality they would be part of the
+    join keys, and each join would shuffle all rows anew.  Surrogate keys
+    travel in half their length.  Inner joins make the order irrelevant to
+    the result.
     """
-    fact = (
-        loans
-        .join(payment.select("payment_key", "loan_id", "member_id"), ["loan_id", "member_id"])
-        .join(loan_defaulter.select("loan_defaulter_key", "loan_id", "member_id"),
-              ["loan_id", "member_id"])
-        .join(account.select("account_key", "loan_id", "member_id", "account_id"),
-              ["loan_id", "member_id", "account_id"])
-        .join(customer.select("customer_key", "member_id"), "member_id")
-        .join(investor_loan.select("investor_loan_key", "loan_id"), "loan_id")
-    )
-    return fact.select(*FACT_COLUMNS)
+    def keyed(dimension: DataFrame, key: str, *ids: str) -> DataFrame:
+        return dimension.select(packed_key(F.col(key)).alias(key), "loan_id",
+                                *(F.col(c).alias(f"{key}_{c}") for c in ids))
+
+    rows = loans.join(customer.select(packed_key(F.col("customer_key")).alias("customer_key"),
+                                      "member_id"), "member_id")
+    for dimension, key, ids in (
+        (payment, "payment_key", ("member_id",)),
+        (loan_defaulter, "loan_defaulter_key", ("member_id",)),
+        (account, "account_key", ("member_id", "account_id")),
+        (investor_loan, "investor_loan_key", ()),
+    ):
+        other = keyed(dimension, key, *ids)
+        same = [rows[c].between(other[f"{key}_{c}"], other[f"{key}_{c}"]) for c in ids]
+        rows = rows.join(other, [rows["loan_id"] == other["loan_id"], *same]).drop(
+            other["loan_id"], *(f"{key}_{c}" for c in ids))
+    return rows.select(*FACT_COLUMNS)
+
+
+def packed_keys(table: DataFrame) -> DataFrame:
+    """A star table with its surrogate keys in half their length, for joins and shuffles."""
+    return table.withColumns({c: packed_key(F.col(c)) for c in FACT_KEYS if c in table.columns})
+
+
+def unpacked_keys(rows: DataFrame) -> DataFrame:
+    """Rows with their surrogate keys as text again."""
+    return rows.withColumns({c: unpacked_key(F.col(c)) for c in FACT_KEYS if c in rows.columns})
 
 
 @dataclass(frozen=True)
@@ -162,15 +192,18 @@ def star_rows(
     rows = star.fact
     if dated:
         rows = rows.where(F.col("issue_date").isNotNull())
+    rows = packed_keys(rows)
     if defaulter:
         rows = rows.join(
-            star.loan_defaulter.select("loan_defaulter_key", *DEFAULTER_COLUMNS),
+            packed_keys(star.loan_defaulter.select("loan_defaulter_key", *DEFAULTER_COLUMNS)),
             "loan_defaulter_key")
     if customer:
-        rows = rows.join(star.customer.select("customer_key", *CUSTOMER_COLUMNS), "customer_key")
+        rows = rows.join(packed_keys(star.customer.select("customer_key", *CUSTOMER_COLUMNS)),
+                         "customer_key")
     if account:
-        rows = rows.join(star.account.select("account_key", *ACCOUNT_COLUMNS), "account_key")
-    return rows
+        rows = rows.join(packed_keys(star.account.select("account_key", *ACCOUNT_COLUMNS)),
+                         "account_key")
+    return unpacked_keys(rows)
 
 
 # View names under which the star is exposed to SQL; two dimensions get shorter names.

@@ -22,9 +22,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.cleaning import surrogate_key
 from creditloom.operators import dimensions as dims
 from creditloom.operators import reports, scoring
-from creditloom.operators.star import FACT_SCHEMA, Star, StoredStar, build_fact_loan
+from creditloom.operators.star import (
+    FACT_SCHEMA,
+    Star,
+    StoredStar,
+    join_fact_loan,
+    unpacked_keys,
+)
 from creditloom.sources.feeds import feed_path, read_feed
 from creditloom.sources.storage import EXACT, TableStore, Version, exact_columns
 
@@ -96,7 +103,8 @@ class LayerLoader:
         df = self.build_dimension(spec)
         state = state or self.feed_states(spec.feed)[spec.feed]
         folder = self.store.overwrite(df, self.silver, spec.table, spec.partition_by,
-                                      loaded_from=state)
+                                      loaded_from=state,
+                                      derived={spec.key_name: surrogate_key(*spec.key)})
         return self.read(self.silver, spec.table, df, spec.partition_by, folder)
 
     def stored_dimension(self, spec: dims.DimensionSpec, tables: Tables | None = None) -> DataFrame:
@@ -112,13 +120,14 @@ class LayerLoader:
         tables = self.store.current() if tables is None else tables
         loans = loans or self.feed_states("loan_details")["loan_details"]
         stored = {spec.table: self.stored_dimension(spec, tables) for spec in self.dimensions}
-        fact = build_fact_loan(
+        fact = join_fact_loan(
             self.clean_loans(), stored["dim_customer"], stored["dim_account"],
             stored["dim_investor_loan"], stored["dim_loan_defaulter"], stored["dim_payment"])
         # Files hold few months each, in order of dates, so that reports on some years skip the rest.
-        fact = (fact.withColumn("issue_month", F.trunc("issue_date", "month"))
-                .hint("rebalance", "issue_month").sortWithinPartitions("issue_date")
-                .drop("issue_month"))
+        fact = unpacked_keys(
+            fact.withColumn("issue_month", F.trunc("issue_date", "month"))
+            .hint("rebalance", "issue_month").sortWithinPartitions("issue_date")
+            .drop("issue_month"))
         folder = self.store.overwrite(fact, self.silver, FACT,
                                       loaded_from=self._fact_origin(tables, loans))
         return self._read_fact(folder)

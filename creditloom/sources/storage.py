@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -145,6 +145,7 @@ class TableStore:
         partition_by: tuple[str, ...] | list[str] = (),
         many_small_folders: bool = False,
         loaded_from: str | None = None,
+        derived: dict[str, Column] | None = None,
     ) -> str:
         """Store a whole new version of a table, optionally laid out by ``partition_by``.
 
@@ -156,14 +157,17 @@ class TableStore:
         the session's shuffle partition count instead, because adaptive
         coalescing would otherwise write thousands of folders from one task.
         ``loaded_from`` is kept with the version, to tell later what it holds.
+        ``derived`` says how columns follow from others, so that they are
+        computed after that shuffle instead of moved by it.
         """
-        folder = self.write(df, layer, name, partition_by, many_small_folders)
+        folder = self.write(df, layer, name, partition_by, many_small_folders, derived)
         self.accept(layer, name, folder, loaded_from)
         return folder
 
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: tuple[str, ...] | list[str] = (),
-              many_small_folders: bool = False) -> str:
+              many_small_folders: bool = False,
+              derived: dict[str, Column] | None = None) -> str:
         """Write a candidate version that nobody reads until it is accepted; returns its folder."""
         folder = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
         cols = list(partition_by)
@@ -173,8 +177,13 @@ class TableStore:
             n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             out = out.repartition(n, *cols)
         elif cols:
-            out = out.hint("rebalance", *cols)
+            derived = derived or {}
+            out = (out.drop(*derived).hint("rebalance", *cols).withColumns(derived)
+                   .select(*out.columns))
         writer = out.write.format(self.fmt).mode("errorifexists")
+        if self.fmt == "parquet":
+            # Surrogate keys are hex digits, which only a codec with entropy coding makes shorter.
+            writer = writer.option("compression", "zstd")
         (writer.partitionBy(*cols) if cols else writer).save(folder)
         return folder
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from creditloom.functions.cleaning import packed_key, unpacked_key
+from creditloom.operators.star import FACT_COLUMNS, Star, build_fact_loan
 from creditloom.plans import jobs
+from creditloom.sources.storage import TableStore
 
 COMPUTED = [
     jobs.late_loans_by_state_month, jobs.debt_and_income_by_state_month,
@@ -48,3 +52,52 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
                   if "issue_date" in s]
     assert loans_scan and all("title" not in s and "purpose" not in s for s in loans_scan)
     assert "isnotnull(issue_date" in plan
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Plans as they are where no side of a join is small enough to be broadcast."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield lambda df: _plan(df).count("Exchange hashpartitioning(")
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def _table(spark, *columns):
+    return spark.createDataFrame([("1",) * len(columns)], list(columns))
+
+
+def test_fact_build_shuffles_loans_once_for_all_tables_that_hold_the_loan_id(spark, shuffled):
+    fact = build_fact_loan(
+        _table(spark, "loan_id", "member_id", "account_id", *FACT_COLUMNS[5:]),
+        _table(spark, "customer_key", "member_id"),
+        _table(spark, "account_key", "loan_id", "member_id", "account_id"),
+        _table(spark, "investor_loan_key", "loan_id"),
+        _table(spark, "loan_defaulter_key", "loan_id", "member_id"),
+        _table(spark, "payment_key", "loan_id", "member_id"))
+    # The five dimensions and the loans once each, and the loans again after their customers.
+    assert shuffled(fact) == 7
+    assert [r.payment_key for r in fact.collect()] == ["1"]
+
+
+def test_packed_keys_return_as_they_were(spark):
+    keys = ["ab" * 32, "AB" * 32, "a" * 32, "", "é", "ab" * 33, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "key string").select(
+        "key", packed_key(F.col("key")).alias("packed"))
+    found = rows.select("key", F.octet_length("packed").alias("size"),
+                        unpacked_key(F.col("packed")).alias("again")).collect()
+    assert [r.again for r in found] == keys
+    assert found[0].size == 32
+
+
+def test_derived_columns_are_computed_after_the_layout(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", None)], "name string, state string")
+    store = TableStore(str(tmp_path))
+    df = rows.select(F.sha2("name", 256).alias("key"), "name", "state")
+    folder = store.write(df, "silver", "people", ("state",), derived={"key": F.upper("name")})
+    back = store.read("silver", "people", folder=folder, schema=df.schema, columns=df.columns)
+    assert sorted(map(tuple, back.collect()), key=str) == [
+        ("A", "a", "x"), ("B", "b", "y"), ("C", "c", None)]
