@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 
 def left_join(left: DataFrame, right: DataFrame, key: str, right_key: str,
-              spread_by: str) -> DataFrame:
+              spread_by: str, only: Column | None = None) -> DataFrame:
     """Left join on ``key`` = ``right_key`` whose NULL keys do not share one partition.
 
     All rows with a NULL key would be shuffled to one task.  A second equality
     key sends them apart by ``spread_by``; for all other rows it is 0 on both
     sides.  On the right it is computed from the key, since Spark would drop a
-    constant from the shuffle.
+    constant from the shuffle.  ``only`` says which rows of the left may match
+    at all; joins that differ in it alone share one shuffle of the left.
     """
     apart = F.when(F.col(key).isNull(), F.hash(spread_by)).otherwise(0)
-    return left.join(right, (F.col(key) == F.col(right_key)) & (apart == _zero(F.col(right_key))),
-                     "left")
+    on = (F.col(key) == F.col(right_key)) & (apart == _zero(F.col(right_key)))
+    return left.join(right, on if only is None else on & only, "left")
 
 
 def _zero(key: Column) -> Column:

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from creditloom.functions import scorecard as sc
 from creditloom.functions.cleaning import is_charged_off, normalized_status
 from creditloom.operators.joins import left_join
-from creditloom.operators.star import FACT_COLUMNS, Star, latest_issue_year
+from creditloom.operators.star import (
+    FACT_COLUMNS,
+    Star,
+    latest_issue_year,
+    packed_keys,
+    unpacked_keys,
+)
 
 PERSON = ("member_id", "first_name", "last_name", "state", "country")
 
@@ -83,9 +89,9 @@ _ACCOUNT_INPUTS = ("home_ownership", "total_high_credit_limit", "grade", "sub_gr
 def payment_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """Fact rows with their borrower and payment: last-payment and total-paid points."""
     rows = (
-        star.fact.select("customer_key", "payment_key", "installment")
-        .join(star.customer.select("customer_key", *PERSON), "customer_key")
-        .join(star.payment.select(*_PAYMENT_INPUTS), "payment_key")
+        packed_keys(star.fact.select("customer_key", "payment_key", "installment"))
+        .join(packed_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
+        .join(packed_keys(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
     )
     return rows.select(*PERSON, *_payment_cols(rules))
 
@@ -96,31 +102,37 @@ def default_history_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     A defaulter row whose member has no payment points is kept once with
     NULL person and payment columns.
     """
-    return _linked_history(star, rules).drop("history_loan_id")
+    return _with_payment_points(_history(star), star, rules).select(*_HISTORY_OUTPUT)
 
 
-def _linked_history(star: Star, rules: RuleSet) -> DataFrame:
-    points = payment_points(star, rules).withColumnRenamed("member_id", "pp_member_id")
-    defaulters = star.loan_defaulter.select(
-        "loan_defaulter_key", "member_id", F.col("loan_id").alias("history_loan_id"),
-        *_HISTORY_INPUTS)
-    rows = left_join(defaulters, points, "member_id", "pp_member_id", "history_loan_id")
-    return rows.select(
-        F.col("pp_member_id").alias("member_id"), *PERSON[1:], *sc.PAYMENT_POINTS,
-        "loan_defaulter_key", *_history_cols(), "history_loan_id")
+def _history(star: Star) -> DataFrame:
+    return star.loan_defaulter.select(
+        "loan_defaulter_key", F.col("member_id").alias("h_member_id"),
+        F.col("loan_id").alias("history_loan_id"), *_history_cols())
+
+
+def _with_payment_points(history: DataFrame, star: Star, rules: RuleSet) -> DataFrame:
+    return left_join(history, payment_points(star, rules), "h_member_id", "member_id",
+                     "history_loan_id")
 
 
 _HISTORY_OUTPUT = (*PERSON, *sc.PAYMENT_POINTS, "loan_defaulter_key", *sc.HISTORY_POINTS)
 
 
 def financial_health_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    """History rows linked to the fact by defaulter key and to accounts by member."""
+    """History rows linked to the fact by defaulter key and to accounts by member.
+
+    The fact comes first.  Payment points and accounts, which multiply the rows
+    of a member, are then joined where its history already is, so that
+    multiplied rows are never shuffled.
+    """
     fact = star.fact.select(F.col("loan_defaulter_key").alias("f_key"), "loan_status",
                             "funded_amount")
     accounts = star.account.select(F.col("member_id").alias("a_member_id"), *_ACCOUNT_INPUTS)
-    rows = left_join(_linked_history(star, rules), fact, "loan_defaulter_key", "f_key",
-                     "history_loan_id")
-    rows = left_join(rows, accounts, "member_id", "a_member_id", "history_loan_id")
+    rows = left_join(_history(star), fact, "loan_defaulter_key", "f_key", "history_loan_id")
+    rows = _with_payment_points(rows, star, rules)
+    rows = left_join(rows, accounts, "h_member_id", "a_member_id", "history_loan_id",
+                     only=F.col("member_id").isNotNull())
     return rows.select(*_HISTORY_OUTPUT, *_health_cols())
 
 
@@ -144,15 +156,18 @@ BY_LOAN_KEYS = ("payment_key", "loan_defaulter_key", "account_key", "customer_ke
 
 
 def _scored_loans(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    loans = star.fact.select(*[c for c in FACT_COLUMNS if c != "investor_loan_key"]).distinct()
+    loans = packed_keys(
+        star.fact.select(*[c for c in FACT_COLUMNS if c != "investor_loan_key"])).distinct()
     rows = (
         loans
-        .join(star.payment.select(*_PAYMENT_INPUTS), "payment_key")
-        .join(star.loan_defaulter.select("loan_defaulter_key", *_HISTORY_INPUTS),
+        .join(packed_keys(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
+        .join(packed_keys(star.loan_defaulter.select("loan_defaulter_key", *_HISTORY_INPUTS)),
               "loan_defaulter_key")
-        .join(star.account.select("account_key", "loan_id", *_ACCOUNT_INPUTS), "account_key")
-        .join(star.customer.select("customer_key", *PERSON), "customer_key")
+        .join(packed_keys(star.account.select("account_key", "loan_id", *_ACCOUNT_INPUTS)),
+              "account_key")
+        .join(packed_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
     )
+    rows = unpacked_keys(rows)
     points = rows.select(*PERSON, *BY_LOAN_KEYS, "loan_id", "issue_date", "grade", "loan_status",
                          *_payment_cols(rules), *_history_cols(), *_health_cols())
     return points.select("*", *_score_cols(rules))

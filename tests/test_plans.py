@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import packed_key, unpacked_key
+from creditloom.operators import scoring
 from creditloom.operators.star import FACT_COLUMNS, Star, build_fact_loan
 from creditloom.plans import jobs
 from creditloom.sources.storage import TableStore
@@ -83,6 +84,17 @@ def test_fact_build_shuffles_loans_once_for_all_tables_that_hold_the_loan_id(spa
     assert [r.payment_key for r in fact.collect()] == ["1"]
 
 
+def test_scorecard_rows_multiplied_by_member_are_not_shuffled(spark, shuffled):
+    star = Star(
+        _table(spark, "customer_key", *scoring.PERSON),
+        _table(spark, "account_key", "member_id", *scoring._ACCOUNT_INPUTS),
+        _table(spark, "investor_loan_key"),
+        _table(spark, "loan_defaulter_key", "member_id", "loan_id", *scoring._HISTORY_INPUTS),
+        _table(spark, *scoring._PAYMENT_INPUTS), _table(spark, *FACT_COLUMNS))
+    # Both sides of each join, but for the last one only the accounts.
+    assert shuffled(scoring.financial_health_points(star)) == 9
+
+
 def test_packed_keys_return_as_they_were(spark):
     keys = ["ab" * 32, "AB" * 32, "a" * 32, "", "é", "ab" * 33, None]
     rows = spark.createDataFrame([(k,) for k in keys], "key string").select(
