@@ -72,32 +72,35 @@ def join_fact_loan(
     the result.
     """
     def keyed(dimension: DataFrame, key: str, *ids: str) -> DataFrame:
-        return dimension.select(packed_key(F.col(key)).alias(key), "loan_id",
-                                *(F.col(c).alias(f"{key}_{c}") for c in ids))
+        return packed_keys(dimension.select(
+            key, *(F.col(c).alias(f"{key}_{c}") for c in ("loan_id", *ids))))
 
-    rows = loans.join(customer.select(packed_key(F.col("customer_key")).alias("customer_key"),
-                                      "member_id"), "member_id")
+    rows = loans.join(packed_keys(customer.select("customer_key", "member_id")), "member_id")
     for dimension, key, ids in (
         (payment, "payment_key", ("member_id",)),
         (loan_defaulter, "loan_defaulter_key", ("member_id",)),
         (account, "account_key", ("member_id", "account_id")),
         (investor_loan, "investor_loan_key", ()),
     ):
-        other = keyed(dimension, key, *ids)
-        same = [rows[c].between(other[f"{key}_{c}"], other[f"{key}_{c}"]) for c in ids]
-        rows = rows.join(other, [rows["loan_id"] == other["loan_id"], *same]).drop(
-            other["loan_id"], *(f"{key}_{c}" for c in ids))
+        same = [F.col(c).between(F.col(f"{key}_{c}"), F.col(f"{key}_{c}")) for c in ids]
+        rows = rows.join(keyed(dimension, key, *ids),
+                         [F.col("loan_id") == F.col(f"{key}_loan_id"), *same])
     return rows.select(*FACT_COLUMNS)
 
 
 def packed_keys(table: DataFrame) -> DataFrame:
-    """A star table with its surrogate keys in half their length, for joins and shuffles."""
-    return table.withColumns({c: packed_key(F.col(c)) for c in FACT_KEYS if c in table.columns})
+    """A star table with its surrogate keys in half their length, for joins and shuffles.
+
+    Keys that are not text, such as those that carry a delivery with them, stay as they are.
+    """
+    return table.withColumns({c: packed_key(F.col(c)) for c in FACT_KEYS
+                              if (c, "string") in table.dtypes})
 
 
 def unpacked_keys(rows: DataFrame) -> DataFrame:
     """Rows with their surrogate keys as text again."""
-    return rows.withColumns({c: unpacked_key(F.col(c)) for c in FACT_KEYS if c in rows.columns})
+    return rows.withColumns({c: unpacked_key(F.col(c)) for c in FACT_KEYS
+                             if (c, "binary") in rows.dtypes})
 
 
 @dataclass(frozen=True)
