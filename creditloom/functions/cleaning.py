@@ -46,15 +46,32 @@ def surrogate_key(*cols: str | Column) -> Column:
     Any NULL part gives a NULL key, and because there is no separator,
     (``ab``, ``c``) and (``a``, ``bc``) give the same key.
     """
+    return F.sha2(key_source(*cols), 256)
+
+
+def key_source(*cols: str | Column) -> Column:
+    """The bytes that a surrogate key is the hash of; unlike the hash, they compress well."""
     parts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
-    return F.sha2(F.concat(*parts), 256)
+    return F.concat(*parts).cast("binary")
 
 
 def packed_key(key: Column) -> Column:
     """A surrogate key in half the bytes, for shuffles; any other text is kept behind 33 zero bytes."""
+    return _packed(key, 64)
+
+
+def join_key(key: Column) -> Column:
+    """What tells surrogate keys apart in a join: 128 bits of the hash, or any other text in full.
+
+    Even among billions of keys, two hashes that agree in 128 bits are not to be expected.
+    """
+    return _packed(key, 32)
+
+
+def _packed(key: Column, digits: int) -> Column:
     plain = F.concat(F.unhex(F.lit("00" * 33)), key.cast("binary"))
     hex_digits = (F.length(key) == 64) & (F.translate(key, "0123456789abcdef", "") == "")
-    return F.when(hex_digits, F.unhex(key)).otherwise(plain)
+    return F.when(hex_digits, F.unhex(F.substring(key, 1, digits))).otherwise(plain)
 
 
 def unpacked_key(packed: Column) -> Column:

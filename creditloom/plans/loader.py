@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import surrogate_key
+from creditloom.functions.cleaning import key_source, surrogate_key
 from creditloom.operators import dimensions as dims
 from creditloom.operators import reports, scoring
 from creditloom.operators.star import (
@@ -30,7 +30,6 @@ from creditloom.operators.star import (
     Star,
     StoredStar,
     join_fact_loan,
-    unpacked_keys,
 )
 from creditloom.sources.feeds import feed_path, read_feed
 from creditloom.sources.storage import EXACT, TableStore, Version, exact_columns
@@ -119,15 +118,17 @@ class LayerLoader:
         """Build the fact from the stored dimensions and store it as a new version."""
         tables = self.store.current() if tables is None else tables
         loans = loans or self.feed_states("loan_details")["loan_details"]
-        stored = {spec.table: self.stored_dimension(spec, tables) for spec in self.dimensions}
+        # Ids compress well and hashes don't, so keys are hashed once the rows are where they stay.
+        stored = {spec.table: self.stored_dimension(spec, tables)
+                  .withColumn(spec.key_name, key_source(*spec.key)) for spec in self.dimensions}
         fact = join_fact_loan(
             self.clean_loans(), stored["dim_customer"], stored["dim_account"],
             stored["dim_investor_loan"], stored["dim_loan_defaulter"], stored["dim_payment"])
         # Files hold few months each, in order of dates, so that reports on some years skip the rest.
-        fact = unpacked_keys(
-            fact.withColumn("issue_month", F.trunc("issue_date", "month"))
-            .hint("rebalance", "issue_month").sortWithinPartitions("issue_date")
-            .drop("issue_month"))
+        fact = (fact.withColumn("issue_month", F.trunc("issue_date", "month"))
+                .hint("rebalance", "issue_month").sortWithinPartitions("issue_date")
+                .drop("issue_month")
+                .withColumns({spec.key_name: F.sha2(spec.key_name, 256) for spec in self.dimensions}))
         folder = self.store.overwrite(fact, self.silver, FACT,
                                       loaded_from=self._fact_origin(tables, loans))
         return self._read_fact(folder)

@@ -105,6 +105,22 @@ def test_packed_keys_return_as_they_were(spark):
     assert found[0].size == 32
 
 
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fact_load_hashes_its_keys_after_the_last_shuffle(spark, sf001, tmp_path, monkeypatch):
+    written = {}
+    monkeypatch.setattr(TableStore, "overwrite", lambda self, df, layer, name, *args, **kwargs:
+                        written.setdefault(name, df) and str(tmp_path))
+    loader = jobs._loader(spark, sf001)
+    loader.current_dimensions(*(spec.table for spec in loader.dimensions))
+    monkeypatch.setattr(type(loader), "_read_fact", lambda self, folder: None)
+    loader.load_fact()
+    above, below = _optimized(written["fact_loan"]).split("RebalancePartitions")
+    assert above.count("sha2(") == 5 and "sha2(" not in below
+
+
 def test_derived_columns_are_computed_after_the_layout(spark, tmp_path):
     rows = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", None)], "name string, state string")
     store = TableStore(str(tmp_path))
