@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from creditloom.functions.cleaning import issue_month, packed_key, unpacked_key
+from creditloom.functions.cleaning import issue_month, join_key, packed_key, unpacked_key
 from creditloom.operators import dimensions as dims
 from creditloom.sources.feeds import read_feed
 
@@ -97,6 +97,12 @@ def packed_keys(table: DataFrame) -> DataFrame:
                               if (c, "string") in table.dtypes})
 
 
+def join_keys(table: DataFrame) -> DataFrame:
+    """A star table with its surrogate keys cut to what a join needs, for rows that lose them after it."""
+    return table.withColumns({c: join_key(F.col(c)) for c in FACT_KEYS
+                              if (c, "string") in table.dtypes})
+
+
 def unpacked_keys(rows: DataFrame) -> DataFrame:
     """Rows with their surrogate keys as text again."""
     return rows.withColumns({c: unpacked_key(F.col(c)) for c in FACT_KEYS
@@ -190,23 +196,22 @@ def star_rows(
 
     A NULL key drops a row; a key held by several dimension rows repeats it.
     ``dated`` drops rows without an issue date before any join, so the filter
-    reaches the scan side of the fact.
+    reaches the scan side of the fact.  Rows meet on short forms of the keys,
+    so whole keys are moved only for those who read them afterwards.
     """
     rows = star.fact
     if dated:
         rows = rows.where(F.col("issue_date").isNotNull())
-    rows = packed_keys(rows)
-    if defaulter:
-        rows = rows.join(
-            packed_keys(star.loan_defaulter.select("loan_defaulter_key", *DEFAULTER_COLUMNS)),
-            "loan_defaulter_key")
-    if customer:
-        rows = rows.join(packed_keys(star.customer.select("customer_key", *CUSTOMER_COLUMNS)),
-                         "customer_key")
-    if account:
-        rows = rows.join(packed_keys(star.account.select("account_key", *ACCOUNT_COLUMNS)),
-                         "account_key")
-    return unpacked_keys(rows)
+    joined = [(key, name, columns) for chosen, key, name, columns in (
+        (defaulter, "loan_defaulter_key", "loan_defaulter", DEFAULTER_COLUMNS),
+        (customer, "customer_key", "customer", CUSTOMER_COLUMNS),
+        (account, "account_key", "account", ACCOUNT_COLUMNS)) if chosen]
+    short = {key: f"{key}_short" for key, *_ in joined}
+    rows = packed_keys(rows.withColumns({short[key]: join_key(F.col(key)) for key in short}))
+    for key, name, columns in joined:
+        dimension = getattr(star, name).select(join_key(F.col(key)).alias(short[key]), *columns)
+        rows = rows.join(dimension, short[key])
+    return unpacked_keys(rows.drop(*short.values()))
 
 
 # View names under which the star is exposed to SQL; two dimensions get shorter names.

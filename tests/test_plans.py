@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import packed_key, unpacked_key
-from creditloom.operators import scoring
+from creditloom.functions.cleaning import join_key, packed_key, unpacked_key
+from creditloom.operators import reports, scoring
 from creditloom.operators.star import FACT_COLUMNS, Star, build_fact_loan
 from creditloom.plans import jobs
 from creditloom.sources.storage import TableStore
@@ -105,10 +105,26 @@ def test_packed_keys_return_as_they_were(spark):
     assert found[0].size == 32
 
 
+def test_join_keys_tell_keys_apart_in_few_bytes(spark):
+    keys = ["ab" * 32, "ac" * 32, "AB" * 32, "ab" * 16, "", "é", None]
+    found = spark.createDataFrame([(k,) for k in keys], "key string").select(
+        join_key(F.col("key")).alias("short")).collect()
+    assert len({None if r.short is None else bytes(r.short) for r in found}) == len(keys)
+    assert len(found[0].short) == 16 and found[-1].short is None
+
+
 def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_reports_do_not_move_whole_surrogate_keys(spark, sf001):
+    star = jobs._star(spark, sf001)
+    for report in (reports.derogatory_percentage(star), reports.late_loans(star)):
+        plan = _optimized(report)
+        assert "unhex(substring(" in plan
+        assert not re.search(r"unhex\(\w+_key#", plan)
+
+
 def test_fact_load_hashes_its_keys_after_the_last_shuffle(spark, sf001, tmp_path, monkeypatch):
     written = {}
     monkeypatch.setattr(TableStore, "overwrite", lambda self, df, layer, name, *args, **kwargs:
