@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import scorecard as sc
-from creditloom.functions.cleaning import is_charged_off, normalized_status
+from creditloom.functions.cleaning import is_charged_off, join_key, normalized_status
 from creditloom.operators.joins import left_join
 from creditloom.operators.star import (
     FACT_COLUMNS,
     Star,
+    join_keys,
     latest_issue_year,
     packed_keys,
     unpacked_keys,
@@ -89,9 +90,9 @@ _ACCOUNT_INPUTS = ("home_ownership", "total_high_credit_limit", "grade", "sub_gr
 def payment_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     """Fact rows with their borrower and payment: last-payment and total-paid points."""
     rows = (
-        packed_keys(star.fact.select("customer_key", "payment_key", "installment"))
-        .join(packed_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
-        .join(packed_keys(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
+        join_keys(star.fact.select("customer_key", "payment_key", "installment"))
+        .join(join_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
+        .join(join_keys(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
     )
     return rows.select(*PERSON, *_payment_cols(rules))
 
@@ -102,13 +103,15 @@ def default_history_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     A defaulter row whose member has no payment points is kept once with
     NULL person and payment columns.
     """
-    return _with_payment_points(_history(star), star, rules).select(*_HISTORY_OUTPUT)
+    rows = _with_payment_points(_history(star), star, rules)
+    return unpacked_keys(rows).select(*_HISTORY_OUTPUT)
 
 
 def _history(star: Star) -> DataFrame:
-    return star.loan_defaulter.select(
-        "loan_defaulter_key", F.col("member_id").alias("h_member_id"),
-        F.col("loan_id").alias("history_loan_id"), *_history_cols())
+    return packed_keys(star.loan_defaulter.select(
+        "loan_defaulter_key", join_key(F.col("loan_defaulter_key")).alias("h_key"),
+        F.col("member_id").alias("h_member_id"), F.col("loan_id").alias("history_loan_id"),
+        *_history_cols()))
 
 
 def _with_payment_points(history: DataFrame, star: Star, rules: RuleSet) -> DataFrame:
@@ -126,14 +129,14 @@ def financial_health_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
     of a member, are then joined where its history already is, so that
     multiplied rows are never shuffled.
     """
-    fact = star.fact.select(F.col("loan_defaulter_key").alias("f_key"), "loan_status",
+    fact = star.fact.select(join_key(F.col("loan_defaulter_key")).alias("f_key"), "loan_status",
                             "funded_amount")
     accounts = star.account.select(F.col("member_id").alias("a_member_id"), *_ACCOUNT_INPUTS)
-    rows = left_join(_history(star), fact, "loan_defaulter_key", "f_key", "history_loan_id")
+    rows = left_join(_history(star), fact, "h_key", "f_key", "history_loan_id")
     rows = _with_payment_points(rows, star, rules)
     rows = left_join(rows, accounts, "h_member_id", "a_member_id", "history_loan_id",
                      only=F.col("member_id").isNotNull())
-    return rows.select(*_HISTORY_OUTPUT, *_health_cols())
+    return unpacked_keys(rows).select(*_HISTORY_OUTPUT, *_health_cols())
 
 
 def loan_score(star: Star, rules: RuleSet = CODED, linkage: str = "member") -> DataFrame:
@@ -144,7 +147,8 @@ def loan_score(star: Star, rules: RuleSet = CODED, linkage: str = "member") -> D
     against its own rows.
     """
     if linkage == "loan":
-        return loan_score_by_loan(star, rules).select(*PERSON, "loan_score", "loan_final_grade")
+        return loan_score_by_loan(star, rules, keys=False).select(
+            *PERSON, "loan_score", "loan_final_grade")
     if linkage != "member":
         raise ValueError(f"unknown linkage {linkage!r}; use 'member' or 'loan'")
     return financial_health_points(star, rules).select(*PERSON, *_score_cols(rules))
@@ -155,20 +159,21 @@ def loan_score(star: Star, rules: RuleSet = CODED, linkage: str = "member") -> D
 BY_LOAN_KEYS = ("payment_key", "loan_defaulter_key", "account_key", "customer_key")
 
 
-def _scored_loans(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    loans = packed_keys(
+def _scored_loans(star: Star, rules: RuleSet = CODED, keys: bool = False) -> DataFrame:
+    packed = packed_keys if keys else join_keys
+    loans = packed(
         star.fact.select(*[c for c in FACT_COLUMNS if c != "investor_loan_key"])).distinct()
     rows = (
         loans
-        .join(packed_keys(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
-        .join(packed_keys(star.loan_defaulter.select("loan_defaulter_key", *_HISTORY_INPUTS)),
+        .join(packed(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
+        .join(packed(star.loan_defaulter.select("loan_defaulter_key", *_HISTORY_INPUTS)),
               "loan_defaulter_key")
-        .join(packed_keys(star.account.select("account_key", "loan_id", *_ACCOUNT_INPUTS)),
+        .join(packed(star.account.select("account_key", "loan_id", *_ACCOUNT_INPUTS)),
               "account_key")
-        .join(packed_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
+        .join(packed(star.customer.select("customer_key", *PERSON)), "customer_key")
     )
-    rows = unpacked_keys(rows)
-    points = rows.select(*PERSON, *BY_LOAN_KEYS, "loan_id", "issue_date", "grade", "loan_status",
+    rows = unpacked_keys(rows) if keys else rows.drop(*BY_LOAN_KEYS)
+    points = rows.select(*PERSON, *(BY_LOAN_KEYS if keys else ()), "loan_id", "issue_date", "grade", "loan_status",
                          *_payment_cols(rules), *_history_cols(), *_health_cols())
     return points.select("*", *_score_cols(rules))
 
@@ -177,15 +182,19 @@ BY_LOAN_COLUMNS = (*PERSON, *BY_LOAN_KEYS, "issue_date", *sc.PAYMENT_POINTS, *sc
                    *sc.HEALTH_POINTS, "loan_score", "loan_final_grade")
 
 
-def loan_score_by_loan(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    """One scored row per distinct loan of the fact and its own dimension rows."""
-    return _scored_loans(star, rules).select(*BY_LOAN_COLUMNS)
+def loan_score_by_loan(star: Star, rules: RuleSet = CODED, keys: bool = True) -> DataFrame:
+    """One scored row per distinct loan of the fact and its own dimension rows.
+
+    Without ``keys`` the rows lack their surrogate keys, which are most of what a shuffle moves.
+    """
+    return _scored_loans(star, rules, keys).select(
+        *(c for c in BY_LOAN_COLUMNS if keys or c not in BY_LOAN_KEYS))
 
 
 def customer_total_score(star: Star, years: int = 2, rules: RuleSet = CODED) -> DataFrame:
     """Sum of loan scores per borrower over loans of the latest ``years`` issue years."""
     latest = latest_issue_year(star.fact)
-    rows = loan_score_by_loan(star, rules).where(
+    rows = loan_score_by_loan(star, rules, keys=False).where(
         (F.year("issue_date") > latest - F.lit(years)) & F.col("member_id").isNotNull())
     return rows.groupBy("member_id").agg(
         F.sum("loan_score").cast("decimal(30,4)").alias("total_loan_score"),
@@ -195,7 +204,7 @@ def customer_total_score(star: Star, years: int = 2, rules: RuleSet = CODED) ->
 
 
 def grade_distribution_by_state(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    return loan_score_by_loan(star, rules).groupBy("state", "loan_final_grade").agg(
+    return loan_score_by_loan(star, rules, keys=False).groupBy("state", "loan_final_grade").agg(
         F.count(F.lit(1)).alias("scored_rows"),
         F.avg(F.col("loan_score").cast("double")).alias("average_score"),
     )

@@ -408,7 +408,7 @@ def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One risk line per state: late share, premium share and mean loan score."""
     star = _star(spark, source_dir)
     return portfolio.state_risk_summary(reports.late_loans(star), reports.premium_by_month(star),
-                                        scoring.loan_score_by_loan(star))
+                                        scoring.loan_score_by_loan(star, keys=False))
 
 
 def pii_masked_customers(spark: SparkSession, source_dir: str) -> DataFrame:

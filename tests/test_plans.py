@@ -119,7 +119,8 @@ def _optimized(df) -> str:
 
 def test_reports_do_not_move_whole_surrogate_keys(spark, sf001):
     star = jobs._star(spark, sf001)
-    for report in (reports.derogatory_percentage(star), reports.late_loans(star)):
+    for report in (reports.derogatory_percentage(star), scoring.payment_points(star),
+                   scoring.customer_total_score(star)):
         plan = _optimized(report)
         assert "unhex(substring(" in plan
         assert not re.search(r"unhex\(\w+_key#", plan)
