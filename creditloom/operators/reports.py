@@ -10,6 +10,7 @@ and so do its income and debt.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,17 +42,61 @@ def by_month(report: DataFrame, col: str = "month") -> DataFrame:
     return report.orderBy(F.col(col).asc_nulls_first())
 
 
-def late_loans(star: Star) -> DataFrame:
+@dataclass(frozen=True)
+class CampaignTotals:
+    """The two joins behind most campaign reports, added up once for all who read them.
+
+    ``history`` has the dated rows of borrowers with their credit history per
+    state, age bracket and month.  Its sums are counts and whole numbers, so
+    those of wider groups follow from them exactly.  ``accounts`` has the
+    finished measures of borrowers with their accounts per state and month.
+    """
+
+    history: DataFrame
+    accounts: DataFrame
+
+
+#: Sums over borrowers with their credit history, all of them whole numbers.
+HISTORY_SUMS: dict[str, Callable[[], Column]] = {
+    "delinquency": lambda: F.sum("delinquency_2yrs"),
+    **{name: MEASURES[name] for name in ("premium", "rows", "late", "derogatory", "fees")},
+}
+
+
+def campaign_totals(star: Star) -> CampaignTotals:
+    """Totals for several reports; keep both tables, or each report joins its rows again."""
+    return CampaignTotals(_history_totals(star, "state", "age_bracket"), _account_totals(star))
+
+
+def _history_totals(star: Star, *grain: str) -> DataFrame:
     rows = star_rows(star, defaulter=True, dated=True)
-    out = rows.groupBy("state", month_of().alias("month")).agg(
-        _measure("late", "total_late_loans"), _measure("rows", "total_loans"))
-    return by_month(out.select("state", "total_late_loans", "total_loans", "month"))
+    return rows.groupBy(*grain, month_of().alias("month")).agg(
+        *[total().alias(name) for name, total in HISTORY_SUMS.items()])
 
 
-def debt_and_income(star: Star) -> DataFrame:
+def _account_totals(star: Star) -> DataFrame:
     rows = star_rows(star, account=True)
-    return rows.groupBy("state", month_of().alias("year_month")).agg(
-        _measure("income", "total_income"), _measure("debt", "total_debt"))
+    return rows.groupBy("state", month_of().alias("month")).agg(
+        *[_measure(name, name) for name in ("income", "debt", "owners", "rows")])
+
+
+def _history_report(star: Star, totals: CampaignTotals | None, *grain: str,
+                    **measures: str) -> DataFrame:
+    """Totals per group and month, each under the name given for it."""
+    history = totals.history if totals else _history_totals(star, *grain)
+    return history.groupBy(*grain, "month").agg(
+        *[F.sum(name).alias(alias) for name, alias in measures.items()])
+
+
+def late_loans(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
+    out = _history_report(star, totals, "state", late="total_late_loans", rows="total_loans")
+    return by_month(out.select("state", "total_late_loans", "total_loans", "month"))
+
+
+def debt_and_income(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
+    accounts = totals.accounts if totals else _account_totals(star)
+    return accounts.select("state", F.col("month").alias("year_month"),
+                           F.col("income").alias("total_income"), F.col("debt").alias("total_debt"))
 
 
 def employment_distribution(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -64,33 +109,27 @@ def employment_distribution(customers: DataFrame, accounts: DataFrame) -> DataFr
     return out.select("total_customers", "state", "employment_length")
 
 
-def home_owners(star: Star, with_month: bool = False) -> DataFrame:
+def home_owners(star: Star, totals: CampaignTotals | None = None,
+                with_month: bool = False) -> DataFrame:
     """Grouped by state and month; the month is shown only when asked for."""
-    rows = star_rows(star, account=True)
-    out = rows.groupBy("state", month_of().alias("month")).agg(
-        _measure("owners", "total_home_owners"), _measure("rows", "total_customers"))
-    cols = ["state", "total_home_owners", "total_customers"]
-    return out.select(*(cols + ["month"] if with_month else cols))
+    accounts = totals.accounts if totals else _account_totals(star)
+    return accounts.select("state", F.col("owners").alias("total_home_owners"),
+                           F.col("rows").alias("total_customers"), *["month"] * with_month)
 
 
-def delinquency_rate(star: Star) -> DataFrame:
-    rows = star_rows(star, defaulter=True, dated=True)
-    out = rows.groupBy("state", month_of().alias("month")).agg(
-        _measure("delinquency", "total_delinquency"))
-    return by_month(out.select("state", "total_delinquency", "month"))
+def delinquency_rate(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
+    out = _history_report(star, totals, "state", delinquency="incidences")
+    return by_month(out.select(
+        "state", F.round(F.col("incidences") / 24, 2).alias("total_delinquency"), "month"))
 
 
-def derogatory_borrowers(star: Star) -> DataFrame:
-    rows = star_rows(star, defaulter=True, dated=True)
-    out = rows.groupBy("state", month_of().alias("month")).agg(
-        _measure("derogatory", "total_derogatory_borrowers"))
+def derogatory_borrowers(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
+    out = _history_report(star, totals, "state", derogatory="total_derogatory_borrowers")
     return by_month(out.select("state", "total_derogatory_borrowers", "month"))
 
 
-def late_fees(star: Star) -> DataFrame:
-    rows = star_rows(star, defaulter=True, dated=True)
-    out = rows.groupBy("state", month_of().alias("month")).agg(
-        _measure("fees", "total_received_late_fee"))
+def late_fees(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
+    out = _history_report(star, totals, "state", fees="total_received_late_fee")
     return out.select("state", "total_received_late_fee", "month").orderBy(
         F.col("total_received_late_fee").desc_nulls_last())
 
@@ -175,20 +214,16 @@ def campaign_borrowers(star: Star) -> DataFrame:
         *[F.count_if(F.col(name)).alias(name) for name in conditions])
 
 
-def premium_by_month(star: Star) -> DataFrame:
+def premium_by_month(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
     """The defaulter join stays although unused: it drops and repeats rows."""
-    rows = star_rows(star, defaulter=True, dated=True)
-    out = rows.groupBy("state", month_of().alias("month")).agg(
-        _measure("premium", "total_premium_customers"), _measure("rows", "total_customers"))
-    return by_month(out)
+    return by_month(_history_report(star, totals, "state", premium="total_premium_customers",
+                                    rows="total_customers"))
 
 
-def premium_campaign(star: Star) -> DataFrame:
+def premium_campaign(star: Star, totals: CampaignTotals | None = None) -> DataFrame:
     """Premium campaign gold table: as ``premium_by_month`` with age bracket."""
-    rows = star_rows(star, defaulter=True, dated=True)
-    out = rows.groupBy("state", "age_bracket", month_of().alias("month")).agg(
-        _measure("premium", "total_premium_customers"), _measure("rows", "total_customers"))
-    return by_month(out)
+    return by_month(_history_report(star, totals, "state", "age_bracket",
+                                    premium="total_premium_customers", rows="total_customers"))
 
 
 def premium_customers(customers: DataFrame) -> DataFrame:

@@ -156,24 +156,30 @@ CAMPAIGN_REPORTS = (
     ("late_loans_by_state_month", reports.late_loans),
     ("debt_and_income_by_state_month", reports.debt_and_income),
     ("employment_length_distribution",
-     lambda star: reports.employment_distribution(star.customer, star.account)),
+     lambda star, _: reports.employment_distribution(star.customer, star.account)),
     ("home_owners_by_state", reports.home_owners),
     ("delinquency_by_state_month", reports.delinquency_rate),
     ("derogatory_borrowers_by_state_month", reports.derogatory_borrowers),
     ("late_fees_by_state_month", reports.late_fees),
     ("premium_by_state_month", reports.premium_by_month),
     ("premium_campaign_gold", reports.premium_campaign),
-    ("premium_average_age_by_state", lambda star: reports.premium_average_age(star.customer)),
+    ("premium_average_age_by_state", lambda star, _: reports.premium_average_age(star.customer)),
 )
 
 
 def campaign_reports_from_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write all reports of both campaigns from the stored silver tables; rows per report."""
+    """Write all reports of both campaigns from the stored silver tables; rows per report.
+
+    Reports over the same joined rows share one join: its totals are kept while they are written.
+    """
     loader = _loader(spark, source_dir)
     star = loader.current_star()
+    checkpoint_dir(spark)
+    joined = reports.campaign_totals(star)
+    totals = reports.CampaignTotals(joined.history.checkpoint(), joined.accounts.checkpoint())
     counts = []
     for name, report in CAMPAIGN_REPORTS:
-        folder = loader.store.overwrite(report(star), "reports", name)
+        folder = loader.store.overwrite(report(star, totals), "reports", name)
         counts.append((name, loader.store.read("reports", name, folder=folder).count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 

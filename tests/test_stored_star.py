@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from creditloom.operators import reports
 from creditloom.plans import jobs
 from creditloom.plans.loader import GOLD_TABLES, LayerLoader
 from creditloom.sources.feeds import CUSTOMERS, FEEDS
@@ -124,3 +125,19 @@ def test_reports_on_one_borrower_with_two_loans(spark):
         (2020, "B", 2, 0)]
     trend = jobs.monthly_delinquency_trend(spark, folder).collect()
     assert [tuple(r) for r in trend] == [("202003", "202003", 1, 0, 0, 0.0)]
+
+
+def test_campaign_reports_join_their_rows_once(spark, monkeypatch):
+    folder = _write_feeds(spark, loans=2, investors_per_loan=2)
+    star_rows, joins = reports.star_rows, []
+    monkeypatch.setattr(reports, "star_rows",
+                        lambda star, **joined: joins.append(joined) or star_rows(star, **joined))
+    jobs.campaign_reports_from_silver(spark, folder)
+    assert joins == [{"defaulter": True, "dated": True}, {"account": True}]
+    store = store_for_source(spark, folder)
+    for name, query in (("late_loans_by_state_month", jobs.late_loans_by_state_month),
+                        ("delinquency_by_state_month", jobs.delinquency_by_state_month),
+                        ("home_owners_by_state", jobs.home_owners_by_state),
+                        ("premium_campaign_gold", jobs.premium_campaign_gold)):
+        expected = query(spark, folder)
+        assert store.read("reports", name).select(expected.columns).collect() == expected.collect()
