@@ -157,25 +157,37 @@ def loan_score(star: Star, rules: RuleSet = CODED, linkage: str = "member") -> D
 # --- Loan linkage ---------------------------------------------------------------------
 
 BY_LOAN_KEYS = ("payment_key", "loan_defaulter_key", "account_key", "customer_key")
+# Columns of a loan that its score and the reports on it need, and those that only tell loans apart.
+_SCORED = ("funded_amount", "installment", "issue_date", "loan_status")
+_UNSCORED = tuple(c for c in FACT_COLUMNS if c not in (*BY_LOAN_KEYS, *_SCORED, "investor_loan_key"))
 
 
 def _scored_loans(star: Star, rules: RuleSet = CODED, keys: bool = False) -> DataFrame:
+    """Distinct loans of the fact with their points and score.
+
+    Loans are told apart by their keys, what the score needs of them, and a
+    hash of the rest, so that the rest isn't moved.  Points take the place of
+    their inputs as soon as those are there: the joins that follow move less.
+    """
     packed = packed_keys if keys else join_keys
-    loans = packed(
-        star.fact.select(*[c for c in FACT_COLUMNS if c != "investor_loan_key"])).distinct()
+    rest = [part for c in _UNSCORED for part in (F.col(c), F.col(c).isNull())]
+    loans = packed(star.fact.select(*BY_LOAN_KEYS, *_SCORED, F.xxhash64(*rest).alias("rest"))).distinct()
+    payments = packed(star.payment.select(*_PAYMENT_INPUTS))
+    history = packed(star.loan_defaulter.select("loan_defaulter_key", *_history_cols()))
     rows = (
-        loans
-        .join(packed(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
-        .join(packed(star.loan_defaulter.select("loan_defaulter_key", *_HISTORY_INPUTS)),
-              "loan_defaulter_key")
+        loans.join(payments, "payment_key")
+        .select(*BY_LOAN_KEYS, *_SCORED, *_payment_cols(rules))
+        .join(history, "loan_defaulter_key")
         .join(packed(star.account.select("account_key", "loan_id", *_ACCOUNT_INPUTS)),
               "account_key")
+        .select(*BY_LOAN_KEYS, "loan_id", "issue_date", "grade", "loan_status",
+                *sc.PAYMENT_POINTS, *sc.HISTORY_POINTS, *_health_cols())
         .join(packed(star.customer.select("customer_key", *PERSON)), "customer_key")
     )
     rows = unpacked_keys(rows) if keys else rows.drop(*BY_LOAN_KEYS)
-    points = rows.select(*PERSON, *(BY_LOAN_KEYS if keys else ()), "loan_id", "issue_date", "grade", "loan_status",
-                         *_payment_cols(rules), *_history_cols(), *_health_cols())
-    return points.select("*", *_score_cols(rules))
+    return rows.select(*PERSON, *(BY_LOAN_KEYS if keys else ()), "loan_id", "issue_date", "grade",
+                       "loan_status", *sc.PAYMENT_POINTS, *sc.HISTORY_POINTS, *sc.HEALTH_POINTS,
+                       *_score_cols(rules))
 
 
 BY_LOAN_COLUMNS = (*PERSON, *BY_LOAN_KEYS, "issue_date", *sc.PAYMENT_POINTS, *sc.HISTORY_POINTS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import join_key, packed_key, unpacked_key
 from creditloom.operators import reports, scoring
-from creditloom.operators.star import FACT_COLUMNS, Star, build_fact_loan
+from creditloom.operators.star import FACT_COLUMNS, FACT_SCHEMA, Star, build_fact_loan
 from creditloom.plans import jobs
 from creditloom.sources.storage import TableStore
 
@@ -146,3 +146,18 @@ def test_derived_columns_are_computed_after_the_layout(spark, tmp_path):
     back = store.read("silver", "people", folder=folder, schema=df.schema, columns=df.columns)
     assert sorted(map(tuple, back.collect()), key=str) == [
         ("A", "a", "x"), ("B", "b", "y"), ("C", "c", None)]
+
+
+def test_scored_loans_are_told_apart_without_moving_their_texts(spark):
+    loans = [("k",) * 5 + (1, 1, 36, 1.0, 1.0, None, "Current", purpose, title, "CASH")
+             for purpose, title in (("car", None), (None, "car"), ("car", None))]
+    star = Star(
+        _table(spark, "customer_key", *scoring.PERSON).withColumn("customer_key", F.lit("k")),
+        _table(spark, "account_key", "loan_id", *scoring._ACCOUNT_INPUTS).withColumn("account_key", F.lit("k")),
+        _table(spark, "investor_loan_key"),
+        _table(spark, "loan_defaulter_key", *scoring._HISTORY_INPUTS).withColumn("loan_defaulter_key", F.lit("k")),
+        _table(spark, *scoring._PAYMENT_INPUTS).withColumn("payment_key", F.lit("k")),
+        spark.createDataFrame(loans, FACT_SCHEMA))
+    scores = scoring.loan_score_by_loan(star)
+    assert scores.count() == 2
+    assert not [line for line in _optimized(scores).splitlines() if "Aggregate [" in line and "title#" in line]
