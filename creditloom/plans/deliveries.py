@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from creditloom.functions.cleaning import key_source
 from creditloom.operators import dimensions as dims
 from creditloom.operators.star import FACT_COLUMNS, FACT_SCHEMA, build_fact_loan
 from creditloom.sources.storage import append_record, read_record
@@ -86,7 +87,8 @@ class DeliveryStore:
         return f"{self._base}/{layer}/{name}"
 
     def _write(self, df: DataFrame, name: str, part: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self._base}/{name}/part={part}")
+        # Surrogate keys are hex digits, which only a codec with entropy coding makes shorter.
+        df.write.mode("errorifexists").parquet(f"{self._base}/{name}/part={part}", compression="zstd")
 
     def _read(self, name: str, schema: StructType, parts: list[str]) -> DataFrame:
         with_part = StructType([*schema.fields, StructField("part", StringType())])
@@ -100,7 +102,8 @@ def completed_facts(tables: dict[str, DataFrame], number: int) -> DataFrame:
     Only loans that share a loan or member id with a row of the delivery can
     be among them, so the joins start from those.  Keys travel together with
     the delivery of their row; the latest one tells when a combination became
-    complete, which keeps equal rows of different deliveries apart.
+    complete, which keeps equal rows of different deliveries apart.  Ids compress
+    well and hashes don't, so keys are hashed only after the last join.
     """
     new = {name: rows.where(F.col(NUMBER) == number) for name, rows in tables.items()}
     by_loan = [new[name].select("loan_id") for name in (
@@ -118,11 +121,13 @@ def completed_facts(tables: dict[str, DataFrame], number: int) -> DataFrame:
     def dated(rows: DataFrame, column: str) -> DataFrame:
         return rows.withColumn(column, F.struct(F.col(column).alias("value"), F.col(NUMBER)))
 
+    sources = {spec.table: tables[spec.table].withColumn(spec.key_name, key_source(*spec.key))
+               for spec in dims.DIMENSIONS}
     found = build_fact_loan(dated(touched, "loan_amount"), *(
-        dated(tables[name], keys[name]) for name in (
+        dated(sources[name], keys[name]) for name in (
             "dim_customer", "dim_account", "dim_investor_loan", "dim_loan_defaulter", "dim_payment")))
     carried = ["loan_amount", *keys.values()]
     latest = F.greatest(*(F.col(f"{column}.{NUMBER}") for column in carried))
-    return found.where(latest == number).select(*(
-        F.col(f"{column}.value").alias(column) if column in carried else column
-        for column in FACT_COLUMNS))
+    completed = found.where(latest == number).withColumns(
+        {column: F.col(f"{column}.value") for column in carried})
+    return completed.withColumns({key: F.sha2(key, 256) for key in keys.values()}).select(*FACT_COLUMNS)

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import join_key, packed_key, unpacked_key
+from creditloom.operators import dimensions as dims
 from creditloom.operators import reports, scoring
 from creditloom.operators.star import FACT_COLUMNS, FACT_SCHEMA, Star, build_fact_loan
 from creditloom.plans import jobs
+from creditloom.plans.deliveries import NUMBER, completed_facts
+from creditloom.sources.feeds import read_feed
 from creditloom.sources.storage import TableStore
+from tests.test_cardinality import _write_feeds
 
 COMPUTED = [
     jobs.late_loans_by_state_month, jobs.debt_and_income_by_state_month,
@@ -161,3 +165,12 @@ def test_scored_loans_are_told_apart_without_moving_their_texts(spark):
     scores = scoring.loan_score_by_loan(star)
     assert scores.count() == 2
     assert not [line for line in _optimized(scores).splitlines() if "Aggregate [" in line and "title#" in line]
+
+
+def test_loads_by_delivery_hash_keys_after_the_last_join(spark):
+    folder = _write_feeds(spark, loans=2)
+    tables = {spec.table: dims.build_dimension(read_feed(spark, folder, spec.feed), spec)
+              for spec in (*dims.DIMENSIONS, dims.LOAN)}
+    tables = {name: rows.withColumn(NUMBER, F.lit(1)) for name, rows in tables.items()}
+    above, *below = _optimized(completed_facts(tables, 1)).split("Join Inner")
+    assert above.count("sha2(") == 5 and not any("sha2(" in part for part in below)
