@@ -413,7 +413,11 @@ def installment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 def state_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One risk line per state: late share, premium share and mean loan score."""
     star = _star(spark, source_dir)
-    return portfolio.state_risk_summary(reports.late_loans(star), reports.premium_by_month(star),
+    checkpoint_dir(spark)
+    joined = reports.campaign_totals(star)
+    totals = replace(joined, history=joined.history.checkpoint())
+    return portfolio.state_risk_summary(reports.late_loans(star, totals),
+                                        reports.premium_by_month(star, totals),
                                         scoring.loan_score_by_loan(star, keys=False))
 
 
