@@ -88,13 +88,17 @@ _ACCOUNT_INPUTS = ("home_ownership", "total_high_credit_limit", "grade", "sub_gr
 
 
 def payment_points(star: Star, rules: RuleSet = CODED) -> DataFrame:
-    """Fact rows with their borrower and payment: last-payment and total-paid points."""
+    """Fact rows with their borrower and payment: last-payment and total-paid points.
+
+    Payments come first: their points are all that the join with the borrowers has to move.
+    """
     rows = (
         join_keys(star.fact.select("customer_key", "payment_key", "installment"))
-        .join(join_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
         .join(join_keys(star.payment.select(*_PAYMENT_INPUTS)), "payment_key")
+        .select("customer_key", *_payment_cols(rules))
+        .join(join_keys(star.customer.select("customer_key", *PERSON)), "customer_key")
     )
-    return rows.select(*PERSON, *_payment_cols(rules))
+    return rows.select(*PERSON, *sc.PAYMENT_POINTS)
 
 
 def default_history_points(star: Star, rules: RuleSet = CODED) -> DataFrame:

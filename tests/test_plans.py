@@ -99,6 +99,16 @@ def test_scorecard_rows_multiplied_by_member_are_not_shuffled(spark, shuffled):
     assert shuffled(scoring.financial_health_points(star)) == 9
 
 
+def test_borrowers_join_finished_payment_points(spark):
+    star = Star(_table(spark, "customer_key", *scoring.PERSON), _table(spark, "account_key"),
+                _table(spark, "investor_loan_key"), _table(spark, "loan_defaulter_key"),
+                _table(spark, *scoring._PAYMENT_INPUTS), _table(spark, *FACT_COLUMNS))
+    points = scoring.payment_points(star)
+    # From the last join to the first.
+    assert re.findall(r"Join Inner, \((\w+)_key#", _optimized(points)) == ["customer", "payment"]
+    assert [tuple(r) for r in points.collect()] == [("1",) * 5 + (500, 100)]
+
+
 def test_packed_keys_return_as_they_were(spark):
     keys = ["ab" * 32, "AB" * 32, "a" * 32, "", "é", "ab" * 33, None]
     rows = spark.createDataFrame([(k,) for k in keys], "key string").select(
